@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A JSON string literal, escapes included.
-_STRING_LITERAL = r'"(?:[^"\\]|\\.)*"'
+# A JSON string literal, escapes included, written as an unrolled loop with possessive
+# quantifiers so that matching a long string does not recurse once per character.
+_STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
 def _col(column: Column | str) -> Column:

@@ -80,12 +80,21 @@ def click_summary(
     Columns: campaign_button_name, total_links, total_clicks, unique_mobiles, last_click.
     Links without a button form the group ``(no campaign button)``.
     """
-    kept = select_links(links, mobile, button).select("id", "mobile_number", "campaign_button_name")
     per_link = (
         clicks_in_range(clicks, start, end, ["link_id", "clicked_at"])
         .groupBy("link_id")
         .agg(F.count(F.lit(1)).alias("n"), F.max("clicked_at").alias("last"))
     )
+    return summary_from_link_totals(select_links(links, mobile, button), per_link)
+
+
+def summary_from_link_totals(links: DataFrame, per_link: DataFrame) -> DataFrame:
+    """The button summary from links and per-link click totals (link_id, n, last).
+
+    Both inputs hold at most one row per link, so the join has no hot key; the
+    per-button aggregate combines map-side before its shuffle.
+    """
+    kept = links.select("id", "mobile_number", "campaign_button_name")
     joined = kept.join(per_link, kept["id"] == per_link["link_id"], "left")
     return joined.groupBy(
         F.coalesce(F.col("campaign_button_name"), F.lit(NO_BUTTON_LABEL)).alias("campaign_button_name")

@@ -23,3 +23,23 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, base_dir, name) for name in names]
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return bool(fs.getFileStatus(jvm_path).isDirectory())
+
+
+def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Read a table as a file stream, in file order, with its declared schema.
+
+    A table stored as a folder streams that folder; a table stored as one file
+    streams its parent folder filtered to that file name.  New files appended to the
+    folder are picked up by later micro-batches.
+    """
+    path = table_path(base_dir, name)
+    reader = spark.readStream.schema(schemas.TABLES[name]).option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir.rstrip("/"))
