@@ -16,8 +16,16 @@ from clicktrail.functions.times import in_range
 
 
 def one_per_id(events: DataFrame, key: str = "id") -> DataFrame:
-    """One row per ``key``; rows sharing it are copies, so any of them will do."""
-    return events.dropDuplicates([key])
+    """One row per ``key``; rows sharing it are exact copies.
+
+    Rows are first hash-partitioned on ``key``, which has no hot values, and then
+    deduplicated inside each partition.  Deduplicating on mostly unique keys gains
+    nothing from a map-side partial aggregate, so this skips it; and ``distinct``
+    over whole rows is a hash aggregate, whereas ``dropDuplicates`` on a key with
+    string columns falls back to a sort-based aggregate.  Callers project to the
+    columns they need (including ``key``) first.
+    """
+    return events.repartition(key).distinct()
 
 
 def clicks_in_range(clicks: DataFrame, start=None, end=None, columns: list[str] | None = None) -> DataFrame:

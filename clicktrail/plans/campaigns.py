@@ -19,6 +19,7 @@ from clicktrail.functions.keys import uuid_from
 from clicktrail.functions.text import contains_term, is_blank_term, percent_decode
 from clicktrail.functions.times import BUTTON_STAMP, in_range
 from clicktrail.operators import paging
+from clicktrail.operators.events import one_per_id
 from clicktrail.sources import sinks
 from clicktrail.sources.tables import read_table
 
@@ -154,7 +155,7 @@ def validate_campaign_requests(requests: DataFrame) -> DataFrame:
     A body that is not one JSON object is invalid with a NULL list.  Absent, null,
     empty, ``false`` and ``0`` values are missing; a blank string is present.
     """
-    reqs = requests.dropDuplicates(["request_id"])
+    reqs = one_per_id(requests, "request_id")
     obj = J.parse_object("body")
     parsed = reqs.select("request_id", obj.alias("obj"))
     present = {f: ~J.is_falsy(F.col("obj"), f) for f in CAMPAIGN_FIELDS}
@@ -205,7 +206,7 @@ def _claim_names(candidates: DataFrame, campaigns: DataFrame) -> tuple[DataFrame
 
 def create_campaigns(requests: DataFrame, campaigns: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Accepted new campaigns and rejected requests (request_id, reason, message)."""
-    reqs = requests.dropDuplicates(["request_id"])
+    reqs = one_per_id(requests, "request_id")
     obj = F.col("obj")
     parsed = reqs.select("request_id", "received_at", "account_id", J.parse_object("body").alias("obj"))
     present = {f: ~J.is_falsy(obj, f) for f in CAMPAIGN_FIELDS}
@@ -258,7 +259,7 @@ def clone_campaigns(requests: DataFrame, campaigns: DataFrame) -> tuple[DataFram
     source's flow, media, bodies, CTA fields and bridge name and its tenant; a NULL or
     empty field counts as missing.  Sources are not changed.
     """
-    reqs = requests.dropDuplicates(["request_id"])
+    reqs = one_per_id(requests, "request_id")
     sources = _newest_per(campaigns, "button_name").select(
         F.col("button_name").alias("source_button"), *[F.col(f).alias(f"src_{f}") for f in CAMPAIGN_FIELDS],
         F.col("account_id").alias("src_account_id"),

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from clicktrail import session
 from clicktrail.functions.text import contains_term, is_blank_term
 from clicktrail.operators import paging
-from clicktrail.operators.events import clicks_in_range, link_click_stats
+from clicktrail.operators.events import clicks_in_range, link_click_stats, one_per_id
 from clicktrail.operators.ranking import number_rows
+from clicktrail.sources import sinks
 from clicktrail.sources.tables import read_tables
 
 NO_BUTTON_LABEL = "(no campaign button)"
@@ -214,12 +215,8 @@ def link_click_log(links: DataFrame, clicks: DataFrame, code: str) -> DataFrame:
     time once it has measured it, so the click scan streams past without a shuffle.
     """
     ids = links.where(F.col("code") == F.lit(code)).select(F.col("id").alias("link_id"))
-    return (
-        clicks.select("id", "link_id", "clicked_at", "ip", "city", "country", "referrer", "user_agent")
-        .join(ids, "link_id", "left_semi")
-        .dropDuplicates(["id"])
-        .select("id", "clicked_at", "ip", "city", "country", "referrer", "user_agent")
-    )
+    columns = ["id", "clicked_at", "ip", "city", "country", "referrer", "user_agent"]
+    return one_per_id(clicks.select("link_id", *columns).join(ids, "link_id", "left_semi").select(*columns))
 
 
 def link_click_log_page(links, clicks, *, code: str, page=1, page_size=50) -> DataFrame:
@@ -241,13 +238,17 @@ def _click_detail(kept: DataFrame, clicks: DataFrame, start, end, keep_button: b
     Clicked rows come from an inner join, which adaptive execution may split when one
     link holds a large share of clicks; unclicked links come from the per-link
     statistics, which have exactly one row per link.  The two parts are disjoint.
+    The distinct in-range clicks of the kept links feed both the statistics and the
+    rows, so they are checkpointed once instead of being deduplicated twice.
     """
     link_cols = ["id", "mobile_number", "code", "long_url", "created_at"] + (
         ["campaign_button_name"] if keep_button else []
     )
     kept = kept.select(*link_cols)
-    in_range_clicks = clicks_in_range(clicks, start, end, ["link_id", *DETAIL_CLICK_COLUMNS]).join(
-        kept.select(F.col("id").alias("link_id")), "link_id", "left_semi"
+    in_range_clicks = sinks.materialize(
+        clicks_in_range(clicks, start, end, ["link_id", *DETAIL_CLICK_COLUMNS]).join(
+            kept.select(F.col("id").alias("link_id")), "link_id", "left_semi"
+        )
     )
     stats = link_click_stats(in_range_clicks)
     with_stats = kept.join(stats, kept["id"] == stats["link_id"], "left").select(
@@ -328,7 +329,7 @@ def busiest_button(links: DataFrame) -> str | None:
 
 def most_clicked_code(links: DataFrame, clicks: DataFrame) -> str | None:
     """Code of the link with the most distinct clicks (ties: smallest code)."""
-    per_link = clicks.select("id", "link_id").dropDuplicates(["id"]).groupBy("link_id").count()
+    per_link = one_per_id(clicks.select("id", "link_id"), "id").groupBy("link_id").count()
     row = (
         per_link.join(links.select(F.col("id").alias("link_id"), "code"), "link_id")
         .orderBy(F.col("count").desc(), F.col("code").asc())

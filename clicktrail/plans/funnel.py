@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from clicktrail import session
 from clicktrail.functions.text import contains_term
 from clicktrail.operators import paging
-from clicktrail.operators.events import clicks_in_range, link_click_times, taps_in_range
+from clicktrail.operators.events import clicks_in_range, link_click_times, one_per_id, taps_in_range
 from clicktrail.plans.clicks import for_tenant
 from clicktrail.sources.tables import read_tables
 
@@ -292,8 +292,7 @@ def all_buttons_not_url_detail(taps, links, clicks, *, start=None, end=None) ->
 def busiest_tap_button(taps: DataFrame) -> str | None:
     """The button with the most distinct taps (ties: smallest name); default for one-button reports."""
     row = (
-        taps.select("id", "button_name")
-        .dropDuplicates(["id"])
+        one_per_id(taps.select("id", "button_name"))
         .groupBy("button_name")
         .count()
         .orderBy(F.col("count").desc(), F.col("button_name").asc())
@@ -306,9 +305,7 @@ def busiest_tap_button(taps: DataFrame) -> str | None:
 def busiest_tap_tenant(taps: DataFrame) -> str | None:
     """The tenant with the most distinct taps (ties: smallest id)."""
     row = (
-        taps.where(F.col("account_id").isNotNull())
-        .select("id", "account_id")
-        .dropDuplicates(["id"])
+        one_per_id(taps.where(F.col("account_id").isNotNull()).select("id", "account_id"))
         .groupBy("account_id")
         .count()
         .orderBy(F.col("count").desc(), F.col("account_id").asc())

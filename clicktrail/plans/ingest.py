@@ -16,6 +16,7 @@ from clicktrail.functions import json as J
 from clicktrail.functions.keys import CODE_LENGTH, code_candidate, uuid_from
 from clicktrail.functions.text import empty_to_null
 from clicktrail.functions.web import client_ip, header, is_absolute_url, query_param
+from clicktrail.operators.events import one_per_id
 from clicktrail.sources import sinks
 from clicktrail.sources.tables import read_table
 
@@ -45,7 +46,7 @@ LOGGED_TAP_COLUMNS = ["request_id", "id", "button_name", "mobile_number", "click
 
 
 def _link_request_fields(requests: DataFrame) -> DataFrame:
-    reqs = requests.dropDuplicates(["request_id"])
+    reqs = one_per_id(requests, "request_id")
     obj = F.col("obj")
     parsed = reqs.select("request_id", "received_at", "account_id", J.parse_object("body").alias("obj"))
     long_url = J.string_field(obj, "long_url")
@@ -162,7 +163,7 @@ def resolve_redirect_hits(hits: DataFrame, links: DataFrame) -> DataFrame:
     keep NULLs.  A code hit very often is a skewed key on the hit side of the join;
     adaptive execution splits that partition.
     """
-    distinct_hits = hits.select("request_id", "code").dropDuplicates(["request_id"])
+    distinct_hits = one_per_id(hits.select("request_id", "code"), "request_id")
     targets = links.select(F.col("code"), F.col("id").alias("link_id"), "long_url")
     return distinct_hits.join(targets, "code", "left").select("request_id", "code", "link_id", "long_url")
 
@@ -180,35 +181,53 @@ def click_context(headers: Column, country_header: str = COUNTRY_HEADER, city_he
 
 def extract_click_context(hits: DataFrame, *, country_header: str = COUNTRY_HEADER, city_header: str = CITY_HEADER) -> DataFrame:
     """Per distinct hit: the click context read from its headers (names ignore case)."""
-    distinct_hits = hits.dropDuplicates(["request_id"])
+    distinct_hits = one_per_id(hits, "request_id")
     return distinct_hits.select("request_id", *click_context(F.col("headers"), country_header, city_header))
 
 
-def log_link_clicks(
+def classify_hits(
     hits: DataFrame, links: DataFrame, *, country_header: str = COUNTRY_HEADER, city_header: str = CITY_HEADER
-) -> tuple[DataFrame, DataFrame]:
-    """Clicks for hits on known codes, and the unknown-code hits.
+) -> DataFrame:
+    """Every distinct hit with its click columns, or NULL ``link_id`` for an unknown code.
 
-    A click takes its link's id and tenant, the hit's arrival time, and the context
-    from headers; its id is derived from the hit's request id.
+    One row per hit carries both what a click needs and what a rejected hit keeps, so
+    a job can store it once and split it without resolving the codes twice.
     """
-    distinct_hits = hits.dropDuplicates(["request_id"])
+    distinct_hits = one_per_id(hits, "request_id")
     targets = links.select("code", F.col("id").alias("link_id"), F.col("account_id").alias("link_account_id"))
-    resolved = distinct_hits.join(targets, "code", "left")
-    clicks = resolved.where(F.col("link_id").isNotNull()).select(
+    return distinct_hits.join(targets, "code", "left").select(
         "request_id",
         uuid_from(F.lit("click"), F.col("request_id")).alias("id"),
         "link_id",
         F.col("received_at").alias("clicked_at"),
         *click_context(F.col("headers"), country_header, city_header),
         F.col("link_account_id").alias("account_id"),
+        "received_at",
+        "code",
+        "headers",
     )
-    unknown = resolved.where(F.col("link_id").isNull()).select(
+
+
+def split_hits(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Clicks of known codes, and unknown-code hits with their reason."""
+    clicks = classified.where(F.col("link_id").isNotNull()).select(*LOGGED_CLICK_COLUMNS)
+    unknown = classified.where(F.col("link_id").isNull()).select(
         "request_id", "received_at", "code", "headers", F.lit("unknown_code").alias("reason")
     )
     return clicks, unknown
 
 
+def log_link_clicks(
+    hits: DataFrame, links: DataFrame, *, country_header: str = COUNTRY_HEADER, city_header: str = CITY_HEADER
+) -> tuple[DataFrame, DataFrame]:
+    """Clicks for hits on known codes, and the unknown-code hits.
+
+    A click takes its link's id and tenant, the hit's arrival time, and the context
+    from headers; its id is derived from the hit's request id.
+    """
+    return split_hits(classify_hits(hits, links, country_header=country_header, city_header=city_header))
+
+
 # --------------------------------------------------------------------------- taps
 
 
@@ -220,7 +239,7 @@ def parse_tap_requests(requests: DataFrame) -> DataFrame:
     are JSON strings.  Reasons: ``invalid_json`` for an unreadable body,
     ``button_required`` for a missing or empty button.  An empty mobile is NULL.
     """
-    reqs = requests.dropDuplicates(["request_id"])
+    reqs = one_per_id(requests, "request_id")
     method = F.upper(F.col("method"))
     is_get = method == F.lit("GET")
     is_post = method == F.lit("POST")
@@ -255,32 +274,40 @@ def known_buttons(campaigns: DataFrame) -> DataFrame:
     return campaigns.groupBy("button_name").agg(F.min_by("account_id", order).alias("campaign_account_id"))
 
 
-def log_button_taps(requests: DataFrame, campaigns: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Accepted taps of known buttons, and rejected requests with a reason.
+def classify_taps(requests: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Every distinct tap request with its tap columns and a reason, NULL when accepted.
 
     The button must equal a stored campaign button byte for byte; the tap takes that
     campaign's tenant.  The button list joins like any table: adaptive execution
     broadcasts it once it has measured it small, and shuffles otherwise.
     """
     parsed = parse_tap_requests(requests)
-    readable = parsed.where(F.col("reason").isNull())
-    matched = readable.join(
-        known_buttons(campaigns).withColumn("_known", F.lit(True)), "button_name", "left"
-    )
-    accepted = matched.where(F.col("_known")).select(
+    matched = parsed.join(known_buttons(campaigns).withColumn("_known", F.lit(True)), "button_name", "left")
+    reason = F.coalesce(F.col("reason"), F.when(F.col("_known").isNull(), F.lit("unknown_button")))
+    return matched.select(
         "request_id",
         uuid_from(F.lit("tap"), F.col("request_id")).alias("id"),
         "button_name",
         "mobile_number",
         F.col("received_at").alias("clicked_at"),
         F.col("campaign_account_id").alias("account_id"),
+        reason.alias("reason"),
+        "received_at",
     )
-    rejected = parsed.where(F.col("reason").isNotNull()).select("request_id", "reason").unionByName(
-        matched.where(F.col("_known").isNull()).select("request_id", F.lit("unknown_button").alias("reason"))
-    )
+
+
+def split_taps(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accepted taps, and rejected requests with their reason and arrival time."""
+    accepted = classified.where(F.col("reason").isNull()).select(*LOGGED_TAP_COLUMNS)
+    rejected = classified.where(F.col("reason").isNotNull()).select("request_id", "reason", "received_at")
     return accepted, rejected
 
 
+def log_button_taps(requests: DataFrame, campaigns: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accepted taps of known buttons, and rejected requests (request_id, reason, received_at)."""
+    return split_taps(classify_taps(requests, campaigns))
+
+
 # --------------------------------------------------------------------------- jobs
 
 
@@ -346,21 +373,21 @@ def log_link_clicks_job(spark: SparkSession, base_dir: str, store_dir: str | Non
 
     Clicks are appended to ``store_dir``/link_clicks partitioned by UTC day; hits on
     unknown codes go to ``store_dir``/redirect_hits_rejected.  Hits whose click is
-    already stored are skipped, so reruns add nothing.
+    already stored are skipped, so reruns add nothing.  The classified hits are
+    checkpointed once and both outputs are split from them.
     """
     session.prepare(spark)
     store = store_dir or session.run_folder(spark, "log_link_clicks")
-    clicks, unknown = log_link_clicks(
+    classified = classify_hits(
         read_table(spark, base_dir, "redirect_hits"), read_table(spark, base_dir, "links"), **headers
     )
     stored = sinks.read_if_exists(spark, f"{store}/link_clicks", None)
     if stored is not None:
-        clicks = clicks.join(stored.select("request_id"), "request_id", "left_anti")
-        unknown = unknown.join(stored.select("request_id"), "request_id", "left_anti")
-    fresh = sinks.materialize(clicks)
-    sinks.append_by_day(fresh, f"{store}/link_clicks", "clicked_at")
+        classified = classified.join(stored.select("request_id"), "request_id", "left_anti")
+    clicks, unknown = split_hits(sinks.materialize(classified))
+    sinks.append_by_day(clicks, f"{store}/link_clicks", "clicked_at")
     sinks.append(unknown, f"{store}/redirect_hits_rejected")
-    return fresh.select(*LOGGED_CLICK_COLUMNS)
+    return clicks
 
 
 def parse_tap_requests_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -377,11 +404,11 @@ def log_button_taps_job(spark: SparkSession, base_dir: str, store_dir: str | Non
     """
     session.prepare(spark)
     store = store_dir or session.run_folder(spark, "log_button_taps")
-    taps, rejected = log_button_taps(read_table(spark, base_dir, "tap_requests"), read_table(spark, base_dir, "campaigns"))
+    classified = classify_taps(read_table(spark, base_dir, "tap_requests"), read_table(spark, base_dir, "campaigns"))
     stored = sinks.read_if_exists(spark, f"{store}/button_clicks", None)
     if stored is not None:
-        taps = taps.join(stored.select("request_id"), "request_id", "left_anti")
-    fresh = sinks.materialize(taps)
-    sinks.append_by_day(fresh, f"{store}/button_clicks", "clicked_at")
+        classified = classified.join(stored.select("request_id"), "request_id", "left_anti")
+    taps, rejected = split_taps(sinks.materialize(classified))
+    sinks.append_by_day(taps, f"{store}/button_clicks", "clicked_at")
     sinks.append(rejected, f"{store}/tap_requests_rejected")
-    return fresh.select(*LOGGED_TAP_COLUMNS)
+    return taps

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from clicktrail import schemas, session
 from clicktrail.functions.keys import uuid_from
+from clicktrail.operators.events import one_per_id
 from clicktrail.sources import sinks
 from clicktrail.sources.tables import read_table
 
@@ -56,7 +57,7 @@ def register_accounts(requests: DataFrame, accounts: DataFrame) -> tuple[DataFra
     """
     from pyspark.sql import Window
 
-    reqs = requests.dropDuplicates(["request_id"])
+    reqs = one_per_id(requests, "request_id")
     stored = accounts.select(F.col("account_name").alias("stored_name")).distinct()
     first = F.row_number().over(Window.partitionBy("account_name").orderBy("received_at", "request_id"))
     ranked = (
@@ -95,7 +96,7 @@ def backfill_tenant(accounts: DataFrame, tables: dict[str, DataFrame]) -> DataFr
     """(table_name, id, account_id) for every distinct row of the given tables after backfill."""
     default_id = default_account_id(accounts)
     parts = [
-        backfill(df.select("id", "account_id").dropDuplicates(["id"]), default_id).select(
+        backfill(one_per_id(df.select("id", "account_id"), "id"), default_id).select(
             F.lit(name).alias("table_name"), "id", "account_id"
         )
         for name, df in tables.items()
@@ -129,7 +130,7 @@ def with_inherited_tenant(clicks: DataFrame, links: DataFrame) -> DataFrame:
 
 def inherit_click_tenant(clicks: DataFrame, links: DataFrame) -> DataFrame:
     """Per distinct click: its own tenant, else its link's, else NULL."""
-    distinct_clicks = clicks.select("id", "link_id", "account_id").dropDuplicates(["id"])
+    distinct_clicks = one_per_id(clicks.select("id", "link_id", "account_id"), "id")
     return with_inherited_tenant(distinct_clicks, links).select("id", "link_id", "account_id")
 
 
@@ -157,7 +158,7 @@ def migrate_tenants(
         return (
             before.where(F.col("account_id").isNull())
             .select("id")
-            .dropDuplicates(["id"])
+            .distinct()
             .where(F.lit(default_id).isNotNull())
             .select(F.lit(name).alias("table_name"), "id", F.lit(default_id).cast("string").alias("account_id"))
         )
@@ -165,7 +166,8 @@ def migrate_tenants(
     inherited = (
         with_inherited_tenant(clicks.where(F.col("account_id").isNull()).select("id", "link_id", "account_id"), migrated_links)
         .where(F.col("account_id").isNotNull())
-        .dropDuplicates(["id"])
+        .select("id", "account_id")
+        .distinct()
         .select(F.lit("link_clicks").alias("table_name"), "id", "account_id")
     )
     changes = (

@@ -47,8 +47,14 @@ def read_if_exists(spark: SparkSession, folder: str | None, schema) -> DataFrame
 
 
 def append_by_day(df: DataFrame, folder: str, time_column: str) -> None:
-    """Append rows partitioned by the UTC day of ``time_column``."""
-    df.withColumn("day", F.to_date(F.col(time_column))).write.mode("append").partitionBy("day").parquet(folder)
+    """Append rows partitioned by the UTC day of ``time_column``.
+
+    A ``rebalance`` on the day lets adaptive execution size the write tasks: each
+    day's rows go to few files, and a day holding a large share of rows is split
+    across several tasks instead of landing on one.
+    """
+    with_day = df.withColumn("day", F.to_date(F.col(time_column)))
+    with_day.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(folder)
 
 
 def append(df: DataFrame, folder: str) -> None:

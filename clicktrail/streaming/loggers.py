@@ -59,13 +59,15 @@ def start_click_logger(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         days = _batch_days(batch, "received_at")
-        clicks, unknown = ingest.log_link_clicks(batch, load_links())
+        classified = ingest.classify_hits(batch, load_links()).persist()
+        clicks, unknown = ingest.split_hits(classified)
         sinks.append_by_day(_not_stored(clicks, f"{store_dir}/link_clicks", days), f"{store_dir}/link_clicks", "clicked_at")
         sinks.append_by_day(
             _not_stored(unknown, f"{store_dir}/redirect_hits_rejected", days),
             f"{store_dir}/redirect_hits_rejected",
             "received_at",
         )
+        classified.unpersist()
         batch.unpersist()
 
     return _run(hits, handle, f"{store_dir}/_checkpoints/clicks", available_now)
@@ -87,15 +89,15 @@ def start_tap_logger(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         days = _batch_days(batch, "received_at")
-        taps, rejected = ingest.log_button_taps(batch, load_campaigns())
+        classified = ingest.classify_taps(batch, load_campaigns()).persist()
+        taps, rejected = ingest.split_taps(classified)
         sinks.append_by_day(_not_stored(taps, f"{store_dir}/button_clicks", days), f"{store_dir}/button_clicks", "clicked_at")
-        arrivals = batch.select("request_id", "received_at").dropDuplicates(["request_id"])
-        rejected = rejected.join(arrivals, "request_id")
         sinks.append_by_day(
             _not_stored(rejected, f"{store_dir}/tap_requests_rejected", days),
             f"{store_dir}/tap_requests_rejected",
             "received_at",
         )
+        classified.unpersist()
         batch.unpersist()
 
     return _run(requests, handle, f"{store_dir}/_checkpoints/taps", available_now)
