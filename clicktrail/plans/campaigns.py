@@ -19,6 +19,7 @@ from clicktrail.functions.keys import uuid_from
 from clicktrail.functions.text import contains_term, is_blank_term, percent_decode
 from clicktrail.functions.times import BUTTON_STAMP, in_range
 from clicktrail.operators import paging
+from clicktrail.operators.claims import first_claims
 from clicktrail.operators.events import one_per_id
 from clicktrail.sources import sinks
 from clicktrail.sources.tables import read_table
@@ -189,52 +190,58 @@ def _claim_names(candidates: DataFrame, campaigns: DataFrame) -> tuple[DataFrame
     """Split named candidates into winners and losers of their button name.
 
     A name already stored is lost; among candidates wanting one name, the earliest
-    (received_at, request_id) wins.  The window partitions by button name, which at
-    most a handful of same-second requests share.
+    (received_at, request_id) wins.
     """
-    from pyspark.sql import Window
-
     taken = campaigns.select(F.col("button_name").alias("taken_name")).distinct()
-    rank = F.row_number().over(Window.partitionBy("button_name").orderBy("received_at", "request_id"))
-    ranked = candidates.withColumn("_rank", rank).join(
+    firsts = first_claims(candidates, "button_name").withColumn("_first", F.lit(True))
+    marked = candidates.join(firsts, "request_id", "left").join(
         taken, F.col("button_name") == F.col("taken_name"), "left"
     )
-    lost = ranked.where(F.col("taken_name").isNotNull() | (F.col("_rank") > 1))
-    won = ranked.where(F.col("taken_name").isNull() & (F.col("_rank") == 1))
-    return won.drop("_rank", "taken_name"), lost.drop("_rank", "taken_name")
+    won_cond = F.col("taken_name").isNull() & F.col("_first").isNotNull()
+    won = marked.where(won_cond).drop("_first", "taken_name")
+    lost = marked.where(~won_cond).drop("_first", "taken_name")
+    return won, lost
 
 
-def create_campaigns(requests: DataFrame, campaigns: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Accepted new campaigns and rejected requests (request_id, reason, message)."""
+def classify_campaign_requests(requests: DataFrame) -> DataFrame:
+    """Every distinct campaign request as plain columns: fields, button name and verdict.
+
+    ``reason`` and ``message`` are NULL for a complete request, which also gets its
+    flow's fields (the other flow's set to NULL) and its button name.  The parsed
+    body is only referenced inside this one projection.
+    """
     reqs = one_per_id(requests, "request_id")
     obj = F.col("obj")
     parsed = reqs.select("request_id", "received_at", "account_id", J.parse_object("body").alias("obj"))
     present = {f: ~J.is_falsy(obj, f) for f in CAMPAIGN_FIELDS}
     flow = J.string_field(obj, "flow_type")
-    checked = parsed.select(
-        "request_id",
-        "received_at",
-        "account_id",
-        "obj",
-        F.when(obj.isNotNull(), _missing_list(present, flow)).alias("missing"),
-    )
-    invalid = checked.where(obj.isNull()).select(
-        "request_id", F.lit("invalid_json").alias("reason"), F.lit("Request body must be valid JSON").alias("message")
-    )
-    incomplete = checked.where(obj.isNotNull() & (F.size("missing") > 0)).select(
-        "request_id",
-        F.lit("missing_fields").alias("reason"),
-        F.concat(F.lit("Missing required fields: "), F.array_join("missing", ", ")).alias("message"),
+    missing = _missing_list(present, flow)
+    complete = obj.isNotNull() & (F.size(missing) == 0)
+    reason = F.when(obj.isNull(), F.lit("invalid_json")).when(~complete, F.lit("missing_fields"))
+    message = F.when(obj.isNull(), F.lit("Request body must be valid JSON")).when(
+        ~complete, F.concat(F.lit("Missing required fields: "), F.array_join(missing, ", "))
     )
-    complete = checked.where(obj.isNotNull() & (F.size("missing") == 0))
-    flow_value = J.string_field(obj, "flow_type")
-    candidates = complete.select(
+    fields = _flow_fields(flow, {f: F.when(complete, J.field_as_text(obj, f)) for f in CAMPAIGN_FIELDS})
+    return parsed.select(
         "request_id",
         "received_at",
         "account_id",
-        *_flow_fields(flow_value, {f: J.field_as_text(obj, f) for f in CAMPAIGN_FIELDS}),
-    ).withColumn("button_name", button_name_for(F.col("flow_type"), F.col("received_at")))
-    won, lost = _claim_names(candidates, campaigns)
+        *fields,
+        F.when(complete, button_name_for(flow, F.col("received_at"))).alias("button_name"),
+        reason.alias("reason"),
+        message.alias("message"),
+    )
+
+
+def create_campaigns(requests: DataFrame, campaigns: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accepted new campaigns and rejected requests (request_id, reason, message).
+
+    The classified requests are checkpointed before they are split: filters on
+    values computed from the parsed body would otherwise be pushed below the
+    projection with the whole parse copied into every condition.
+    """
+    classified = sinks.materialize(classify_campaign_requests(requests))
+    won, lost = _claim_names(classified.where(F.col("reason").isNull()), campaigns)
     accepted = won.select(
         "request_id",
         uuid_from(F.lit("campaign"), F.col("request_id")).alias("id"),
@@ -249,7 +256,8 @@ def create_campaigns(requests: DataFrame, campaigns: DataFrame) -> tuple[DataFra
         F.lit("button_name_taken").alias("reason"),
         F.concat(F.lit("Button name already exists: "), F.col("button_name")).alias("message"),
     )
-    return accepted, invalid.unionByName(incomplete).unionByName(taken)
+    invalid = classified.where(F.col("reason").isNotNull()).select("request_id", "reason", "message")
+    return accepted, invalid.unionByName(taken)
 
 
 def clone_campaigns(requests: DataFrame, campaigns: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -129,9 +129,11 @@ def create_links(
     """Accepted links (with ``id`` and ``short_url``) and rejected requests with a reason.
 
     The URL and mobile are stored exactly as given; an empty label or button is
-    stored as NULL; ``created_at`` is the request's arrival time.
+    stored as NULL; ``created_at`` is the request's arrival time.  The parsed
+    requests are checkpointed before filtering, so the JSON parse runs once per
+    request instead of being copied into every pushed-down condition.
     """
-    fields = _link_request_fields(requests)
+    fields = sinks.materialize(_link_request_fields(requests))
     valid = fields.where(F.col("reason").isNull())
     codes = allocate_codes(valid.select("request_id"), links, seed=seed, length=length)
     with_codes = valid.join(codes, "request_id")
@@ -321,7 +323,7 @@ def allocate_link_codes_job(
 ) -> DataFrame:
     """Codes for the valid stored link requests."""
     session.prepare(spark)
-    fields = _link_request_fields(read_table(spark, base_dir, "link_requests"))
+    fields = sinks.materialize(_link_request_fields(read_table(spark, base_dir, "link_requests")))
     valid = fields.where(F.col("reason").isNull()).select("request_id")
     return allocate_codes(valid, read_table(spark, base_dir, "links"), seed=seed, length=length)
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from clicktrail import schemas, session
 from clicktrail.functions.keys import uuid_from
+from clicktrail.operators.claims import first_claims
 from clicktrail.operators.events import one_per_id
 from clicktrail.sources import sinks
 from clicktrail.sources.tables import read_table
@@ -55,14 +56,13 @@ def register_accounts(requests: DataFrame, accounts: DataFrame) -> tuple[DataFra
     wanted by an earlier request of the batch (smaller received_at, then request_id).
     Accepted rows get an id derived from the request id.
     """
-    from pyspark.sql import Window
-
     reqs = one_per_id(requests, "request_id")
     stored = accounts.select(F.col("account_name").alias("stored_name")).distinct()
-    first = F.row_number().over(Window.partitionBy("account_name").orderBy("received_at", "request_id"))
+    named = reqs.where(F.col("account_name").isNotNull())
+    firsts = first_claims(named, "account_name").select("request_id", F.lit(1).alias("_rank"))
     ranked = (
-        reqs.where(F.col("account_name").isNotNull())
-        .withColumn("_rank", first)
+        named.join(firsts, "request_id", "left")
+        .withColumn("_rank", F.coalesce("_rank", F.lit(2)))
         .join(stored, F.col("account_name") == F.col("stored_name"), "left")
     )
     accepted = ranked.where(F.col("stored_name").isNull() & (F.col("_rank") == 1)).select(
@@ -235,15 +235,35 @@ UNIQUE = {"links": "code", "campaigns": "button_name", "accounts": "account_name
 FLOW_TYPES = ["CTA", "QR"]
 
 
+def _row_rules(name: str, df: DataFrame) -> DataFrame:
+    """Not-null and check violations of one table in a single scan.
+
+    Each row yields the names of the rules it breaks; rows breaking none yield
+    nothing, so the output is as small as the violations.
+    """
+    rules = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in NOT_NULL[name]]
+    if name == "campaigns":
+        rules.append(
+            F.when(F.col("flow_type").isNotNull() & ~F.col("flow_type").isin(*FLOW_TYPES), F.lit("check:flow_type"))
+        )
+    broken = F.array_compact(F.array(*rules))
+    return (
+        df.select(F.col("id").alias("key"), broken.alias("_broken"))
+        .where(F.size("_broken") > 0)
+        .select(F.lit(name).alias("table_name"), F.explode("_broken").alias("rule"), F.col("key").cast("string"))
+    )
+
+
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """Every (table_name, rule, key) that breaks a key, unique, not-null, check or reference rule.
 
-    Key and uniqueness checks are aggregates with map-side partial counts; reference
-    checks are anti-joins against the referenced keys, reduced to distinct values
-    first.  The result is distinct.
+    Row-level rules (not-null, check) take one scan per table.  Key and uniqueness
+    checks are aggregates with map-side partial counts; reference checks are
+    anti-joins against the distinct referenced keys.  The result is distinct.
     """
     parts: list[DataFrame] = []
     for name, df in tables.items():
+        parts.append(_row_rules(name, df))
         parts.append(
             _violations(
                 name,
@@ -253,10 +273,6 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
                 ),
             )
         )
-        for column in NOT_NULL[name]:
-            parts.append(
-                _violations(name, f"not_null:{column}", df.where(F.col(column).isNull()).select(F.col("id").alias("key")))
-            )
         if name in UNIQUE:
             column = UNIQUE[name]
             parts.append(
@@ -270,17 +286,6 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
                     .select(F.col(column).alias("key")),
                 )
             )
-    if "campaigns" in tables:
-        camp = tables["campaigns"]
-        parts.append(
-            _violations(
-                "campaigns",
-                "check:flow_type",
-                camp.where(F.col("flow_type").isNotNull() & ~F.col("flow_type").isin(*FLOW_TYPES)).select(
-                    F.col("id").alias("key")
-                ),
-            )
-        )
     if "link_clicks" in tables and "links" in tables:
         link_ids = tables["links"].select(F.col("id").alias("link_id")).distinct()
         parts.append(
