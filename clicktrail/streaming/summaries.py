@@ -4,10 +4,11 @@ A click or tap of any age can change a summary (a late click can even convert an
 tap), so no watermark could keep these exact.  Instead each stream keeps exact,
 compact state in Spark's state store: ``dropDuplicates`` on the event id (so a
 repeated row counts once, even across batches and restarts) feeding a per-key
-aggregate in update mode.  Each micro-batch writes the changed keys to a versioned
-folder and then rebuilds the stored summary from the newest value of every key.
-Versions are named by batch id and overwritten on replay, so a batch re-run after a
-restart writes the same files again.
+aggregate in update mode.  Each micro-batch merges the changed keys into the
+previous version of the per-key state, writes that as a new version, and rebuilds
+the stored summary from it.  Versions are named by batch id and overwritten on
+replay, so a batch re-run after a restart writes the same files again.  Older
+versions are left in place for a retention policy to remove.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from clicktrail import session
 from clicktrail.plans.clicks import summary_from_link_totals
@@ -22,16 +24,39 @@ from clicktrail.plans.funnel import FUNNEL_COLUMNS, _funnel_from_activity
 from clicktrail.sources.tables import read_table, stream_table
 
 
-def _newest_per_key(changes: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """For each key, the values written by the latest batch that changed it."""
-    latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("batch"))
-    return changes.groupBy(*keys).agg(latest.alias("v")).select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
-
-
 def _write_version(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
 
 
+def _version_before(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
+    """The newest version written under ``folder`` by an earlier batch, if any."""
+    try:
+        versions = spark.read.parquet(folder)
+    except AnalysisException:
+        return None
+    previous = versions.where(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
+    return None if previous is None else versions.where(F.col("batch") == previous).drop("batch")
+
+
+def merge_state(changed: DataFrame, folder: str, batch_id: int, keys: list[str], values: list[str]) -> DataFrame:
+    """Write the current value of every key as version ``batch_id`` and return it.
+
+    ``changed`` holds the full current values of the keys this batch touched (the
+    update-mode output of a streaming aggregate).  They replace the same keys of the
+    previous version; keys may be NULL, so rows are matched by grouping rather than
+    by an equi-join.  Each batch reads one version, not the whole history.
+    """
+    spark = changed.sparkSession
+    rows = changed.select(*keys, *values, F.lit(1).alias("_newer"))
+    previous = _version_before(spark, folder, batch_id)
+    if previous is not None:
+        rows = rows.unionByName(previous.select(*keys, *values, F.lit(0).alias("_newer")))
+    newest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("_newer"))
+    merged = rows.groupBy(*keys).agg(newest.alias("v")).select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
+    _write_version(merged, folder, batch_id)
+    return spark.read.parquet(f"{folder}/batch={batch_id}")
+
+
 def latest_version(spark: SparkSession, folder: str) -> DataFrame:
     """The newest version written under ``folder``."""
     versions = spark.read.parquet(folder)
@@ -48,10 +73,7 @@ def start_click_summary(
     )
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        _write_version(changed, f"{store_dir}/link_totals", batch_id)
-        totals = F.col("batch") <= batch_id
-        history = changed.sparkSession.read.parquet(f"{store_dir}/link_totals").where(totals)
-        current = _newest_per_key(history, ["link_id"], ["n", "last"])
+        current = merge_state(changed, f"{store_dir}/link_totals", batch_id, ["link_id"], ["n", "last"])
         _write_version(summary_from_link_totals(load_links(), current), f"{store_dir}/summary", batch_id)
 
     writer = (
@@ -92,9 +114,7 @@ def start_button_funnel(
     values = ["taps", "last_tap", "clicks", "last_click"]
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        _write_version(changed, f"{store_dir}/activity", batch_id)
-        history = changed.sparkSession.read.parquet(f"{store_dir}/activity").where(F.col("batch") <= batch_id)
-        current = _newest_per_key(history, ["button_name", "mobile_number"], values)
+        current = merge_state(changed, f"{store_dir}/activity", batch_id, ["button_name", "mobile_number"], values)
         _write_version(_funnel_from_activity(current).select(*FUNNEL_COLUMNS), f"{store_dir}/funnel", batch_id)
 
     writer = (
