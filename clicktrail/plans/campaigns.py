@@ -116,7 +116,8 @@ def campaign_lookup_batch(lookups: DataFrame, campaigns: DataFrame) -> DataFrame
     """Answer a table of lookups (lookup_id, button_name, campaign_name) in one pass.
 
     Lookups are split by mode and each part is joined with a keyed one-row-per-key
-    view of campaigns; the "newest of all" mode joins a single row.
+    view of campaigns; the "newest of all" mode takes the single newest campaign,
+    fetched once as a top-1.
     """
     button = F.nullif(F.col("button_name"), F.lit(""))
     name = F.nullif(F.col("campaign_name"), F.lit(""))
@@ -129,9 +130,14 @@ def campaign_lookup_batch(lookups: DataFrame, campaigns: DataFrame) -> DataFrame
     by_name = modes.where(F.col("want_button").isNull() & F.col("want_name").isNotNull()).join(
         _newest_per(campaigns, "campaign_name").select(*cols), F.col("want_name") == F.col("campaign_name")
     )
-    newest = campaigns.orderBy(*_newest_first()).limit(1).select(*cols)
-    overall = modes.where(F.col("want_button").isNull() & F.col("want_name").isNull()).crossJoin(F.broadcast(newest))
-    return by_button.unionByName(by_name).unionByName(overall).select("lookup_id", *cols)
+    schema = {f.name: f.dataType for f in campaigns.schema.fields}
+    newest = campaigns.orderBy(*_newest_first()).limit(1).select(*cols).first()
+    overall = modes.where(F.col("want_button").isNull() & F.col("want_name").isNull() & F.lit(newest is not None))
+    overall = overall.select(
+        "lookup_id", *[F.lit(newest[c] if newest else None).cast(schema[c]).alias(c) for c in cols]
+    )
+    parts = [part.select("lookup_id", *cols) for part in (by_button, by_name, overall)]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 # --------------------------------------------------------------------------- creation
