@@ -427,3 +427,38 @@ def campaign_click_detail_page_job(spark: SparkSession, base_dir: str, button: s
 def all_buttons_click_detail_job(spark: SparkSession, base_dir: str, **filters) -> DataFrame:
     links, clicks = _load(spark, base_dir)
     return all_buttons_click_detail(links, clicks, **filters)
+
+
+# --------------------------------------------------------------------------- trends
+
+
+def click_trend_by_day(links: DataFrame, clicks: DataFrame, *, start=None, end=None, button: str | None = None) -> DataFrame:
+    """Per button and UTC day: distinct clicks, distinct clicked links and distinct IPs.
+
+    Links without a button fall under ``(no campaign button)``.  Clicks are reduced to
+    per-(link, day, ip) counts before the join with links, so the heavily clicked
+    link contributes one row per day and address rather than one per click.
+    """
+    per_link_day = (
+        clicks_in_range(clicks, start, end, ["link_id", "clicked_at", "ip"])
+        .groupBy("link_id", F.to_date("clicked_at").alias("day"), "ip")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    kept = select_links(links, None, button).select(
+        F.col("id").alias("link_id"),
+        F.coalesce(F.col("campaign_button_name"), F.lit(NO_BUTTON_LABEL)).alias("campaign_button_name"),
+    )
+    return (
+        per_link_day.join(kept, "link_id")
+        .groupBy("campaign_button_name", "day")
+        .agg(
+            F.sum("n").cast("bigint").alias("clicks"),
+            F.count_distinct("link_id").alias("clicked_links"),
+            F.count_distinct("ip").alias("unique_ips"),
+        )
+    )
+
+
+def click_trend_by_day_job(spark: SparkSession, base_dir: str, **filters) -> DataFrame:
+    links, clicks = _load(spark, base_dir)
+    return click_trend_by_day(links, clicks, **filters)

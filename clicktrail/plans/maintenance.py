@@ -410,3 +410,39 @@ def register_accounts_job(spark: SparkSession, base_dir: str, requests: DataFram
     session.prepare(spark)
     accepted, _ = register_accounts(requests, read_table(spark, base_dir, "accounts"))
     return accepted
+
+
+# --------------------------------------------------------------------------- usage
+
+
+def tenant_usage(accounts: DataFrame, campaigns: DataFrame, links: DataFrame, taps: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Per account: campaigns, links, distinct taps and distinct clicks it owns.
+
+    Every account appears, with zeros when it owns nothing; rows without a tenant
+    are counted under a NULL account.  All tables are unioned as one-hot rows and
+    counted in a single grouped sum, which combines map-side to one row per tenant
+    and task before its shuffle.
+    """
+    measures = ["campaigns", "links", "taps", "clicks"]
+
+    def one_hot(df: DataFrame, measure: str | None) -> DataFrame:
+        return df.select(
+            "account_id", *[F.lit(1 if m == measure else 0).cast("bigint").alias(m) for m in measures]
+        )
+
+    rows = (
+        one_hot(accounts.select(F.col("id").alias("account_id")), None)
+        .unionByName(one_hot(campaigns, "campaigns"))
+        .unionByName(one_hot(links, "links"))
+        .unionByName(one_hot(one_per_id(taps.select("id", "account_id")), "taps"))
+        .unionByName(one_hot(one_per_id(clicks.select("id", "account_id")), "clicks"))
+    )
+    usage = rows.groupBy("account_id").agg(*[F.sum(m).alias(m) for m in measures])
+    names = accounts.select(F.col("id").alias("account_id"), "account_name")
+    return usage.join(names, "account_id", "left").select("account_id", "account_name", *measures)
+
+
+def tenant_usage_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    session.prepare(spark)
+    names = ["accounts", "campaigns", "links", "button_clicks", "link_clicks"]
+    return tenant_usage(*[read_table(spark, base_dir, n) for n in names])
