@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from clicktrail import schemas, session
 from clicktrail.functions import json as J
 from clicktrail.functions.keys import uuid_from
-from clicktrail.functions.text import contains_term, is_blank_term, percent_decode
+from clicktrail.functions.text import contains_term, is_blank_term, js_trim, percent_decode
+from clicktrail.functions.web import is_absolute_url
 from clicktrail.functions.times import BUTTON_STAMP, in_range
 from clicktrail.operators import paging
 from clicktrail.operators.claims import first_claims
@@ -156,21 +157,52 @@ def _missing_list(present: dict[str, Column], flow: Column) -> Column:
     return F.array_compact(F.array(*items))
 
 
-def validate_campaign_requests(requests: DataFrame) -> DataFrame:
+# Button labels the campaign form limits to 20 characters, and the URLs it checks.
+FORM_LABELS = ["l1_cta_name", "l12_button_bridge_name", "l2_cta_name"]
+FORM_LABEL_MAX = 20
+FORM_URLS = ["l1_cta_url", "l2_cta_url"]
+# Text fields the campaign form trims before sending (media URLs are sent as picked).
+FORM_TRIMMED = [f for f in CAMPAIGN_FIELDS if f not in ("flow_type", "l1_media_url", "l2_media_url")]
+
+
+def validate_campaign_requests(requests: DataFrame, *, strict: bool = False) -> DataFrame:
     """Per distinct request: whether it is valid and which required fields it lacks.
 
     A body that is not one JSON object is invalid with a NULL list.  Absent, null,
     empty, ``false`` and ``0`` values are missing; a blank string is present.
+
+    With ``strict`` the request is also held to the campaign form's rules: text fields
+    are trimmed first (so a blank one is missing), and ``invalid_fields`` lists button
+    labels over 20 characters and CTA URLs that are not absolute URLs; a request is
+    valid only when both lists are empty.
     """
     reqs = one_per_id(requests, "request_id")
-    obj = J.parse_object("body")
-    parsed = reqs.select("request_id", obj.alias("obj"))
-    present = {f: ~J.is_falsy(F.col("obj"), f) for f in CAMPAIGN_FIELDS}
-    missing = F.when(F.col("obj").isNotNull(), _missing_list(present, J.string_field(F.col("obj"), "flow_type")))
+    obj = F.col("obj")
+    parsed = reqs.select("request_id", J.parse_object("body").alias("obj"))
+    flow = J.string_field(obj, "flow_type")
+    if not strict:
+        present = {f: ~J.is_falsy(obj, f) for f in CAMPAIGN_FIELDS}
+        missing = F.when(obj.isNotNull(), _missing_list(present, flow))
+        return parsed.select(
+            "request_id", F.coalesce(F.size(missing) == 0, F.lit(False)).alias("valid"), missing.alias("missing_fields")
+        )
+    text = {f: (js_trim(J.field_as_text(obj, f)) if f in FORM_TRIMMED else J.field_as_text(obj, f)) for f in CAMPAIGN_FIELDS}
+    present = {f: ~J.is_falsy(obj, f) & F.coalesce(text[f] != F.lit(""), F.lit(True)) for f in CAMPAIGN_FIELDS}
+    missing = F.when(obj.isNotNull(), _missing_list(present, flow))
+    in_flow = {"l1_cta_name": flow == "CTA", "l1_cta_url": flow == "CTA", "l12_button_bridge_name": flow == "QR",
+               "l2_cta_name": flow == "QR", "l2_cta_url": flow == "QR"}
+    invalid = F.array_compact(
+        F.array(
+            *[F.when(in_flow[f] & present[f] & (F.char_length(text[f]) > FORM_LABEL_MAX), F.lit(f)) for f in FORM_LABELS],
+            *[F.when(in_flow[f] & present[f] & ~is_absolute_url(text[f]), F.lit(f)) for f in FORM_URLS],
+        )
+    )
+    invalid = F.when(obj.isNotNull(), invalid)
     return parsed.select(
         "request_id",
-        F.coalesce(F.size(missing) == 0, F.lit(False)).alias("valid"),
+        F.coalesce((F.size(missing) == 0) & (F.size(invalid) == 0), F.lit(False)).alias("valid"),
         missing.alias("missing_fields"),
+        invalid.alias("invalid_fields"),
     )
 
 

@@ -215,3 +215,14 @@ def test_media_audit_limits(spark):
     assert got["noext"] == ("noext", 0.0, False, "bad_extension")
     assert got["d%20e.tar.MP4"] == ("mp4", 0.0, True, None)
     assert got["f%2Ejpg"] == ("jpg", 1.0, True, None)
+
+
+def test_strict_campaign_rules(spark):
+    qr = '{"campaign_name": " n ", "flow_type": "QR", "l1_media_url": "m", "l1_message_body": "   ", "l2_media_url": "m2", "l2_message_body": "b2", "l2_cta_url": "shop.example.com", "l2_cta_name": "a label longer than twenty", "l12_button_bridge_name": "More"}'
+    reqs = campaign_requests(spark, [("s", T0, qr)])
+    loose = P.validate_campaign_requests(reqs).first()
+    assert loose.valid and loose.missing_fields == []
+    strict = P.validate_campaign_requests(reqs, strict=True).first()
+    assert not strict.valid
+    assert strict.missing_fields == ["l1_message_body"]
+    assert strict.invalid_fields == ["l2_cta_name", "l2_cta_url"]
