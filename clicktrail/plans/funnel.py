@@ -281,6 +281,17 @@ def button_not_url_detail(taps, links, clicks, *, button: str, start=None, end=N
     )
 
 
+def button_not_url_page(taps, links, clicks, *, button: str, page=1, page_size=1000, **filters) -> DataFrame:
+    """One page of the never-clicked tappers, latest tap first; default size 1,000, no maximum."""
+    report = button_not_url_detail(taps, links, clicks, button=button, **filters)
+    return paging.paginate(
+        report,
+        [F.col("last_button_click").desc(), F.col("mobile_number").asc()],
+        paging.clamp_page(page),
+        paging.clamp_page_size(page_size, 1000, None),
+    )
+
+
 def all_buttons_not_url_detail(taps, links, clicks, *, start=None, end=None) -> DataFrame:
     """For every button, in-range tappers who never clicked one of its links."""
     return _not_url(taps, links, clicks, start, end, None)

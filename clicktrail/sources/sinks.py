@@ -72,3 +72,12 @@ def write_csv(df: DataFrame, folder: str, headers: list[str]) -> None:
     for key, value in CSV_OPTIONS.items():
         writer = writer.option(key, value)
     writer.csv(folder)
+
+
+def write_page_json(page: DataFrame, folder: str) -> None:
+    """Write a page (rows carrying their page figures) as JSON lines, in page order.
+
+    A page is bounded by its page size, so it is written as a single part file.
+    """
+    position = "serial" if "serial" in page.columns else "row_number"
+    page.orderBy(position).coalesce(1).write.mode("errorifexists").json(folder)

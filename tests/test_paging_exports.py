@@ -101,3 +101,19 @@ def test_click_detail_export_name_and_location(spark, mid_dir):
     assert glob.glob(f"{out}/clicker-detail-L1_campaign_CTA_2025_odd_name-*")
     loc = spark.createDataFrame([("", "IN"), (None, None), ("Pune", "")], "city string, country string")
     assert [r[0] for r in loc.select(X.location(F.col("city"), F.col("country"))).collect()] == ["IN", "", "Pune"]
+
+
+def test_page_json_and_not_clicked_page(spark, mid_dir):
+    from clicktrail.plans import funnel as U
+
+    taps, links, clicks = read_tables(spark, mid_dir, "button_clicks", "links", "link_clicks")
+    button = U.busiest_tap_button(taps)
+    page = U.button_not_url_page(taps, links, clicks, button=button, page_size=-1)
+    whole = U.button_not_url_detail(taps, links, clicks, button=button).count()
+    rows = page.collect()
+    assert len(rows) == min(whole, 1000) and {r.page_size for r in rows} == {1000}
+    folder = os.path.join(tempfile.mkdtemp(prefix="json-"), "page")
+    sinks.write_page_json(page, folder)
+    back = spark.read.json(folder)
+    assert back.count() == len(rows)
+    assert [r.row_number for r in back.collect()] == list(range(1, len(rows) + 1))
