@@ -53,3 +53,21 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{checkpoint_root(spark)}/{purpose}/{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session's configuration names a provider.
+
+    The live summaries remember every event id they have seen, so their state grows
+    with the data; RocksDB keeps it on the executors' local disks (checkpointed with
+    the stream) instead of in executor memory.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if not spark.sparkContext.getConf().contains(key) and spark.conf.get(key, None) in (None, "", _MEMORY_STATE_STORE):
+        spark.conf.set(key, ROCKSDB_STATE_STORE)
+
+
+_MEMORY_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"

@@ -68,6 +68,7 @@ def start_click_summary(
     clicks: DataFrame, load_links, store_dir: str, *, available_now: bool = True
 ) -> StreamingQuery:
     """Keep ``store_dir``/summary equal to the all-time button click summary."""
+    session.use_disk_backed_state(clicks.sparkSession)
     per_link = clicks.dropDuplicates(["id"]).groupBy("link_id").agg(
         F.count(F.lit(1)).alias("n"), F.max("clicked_at").alias("last")
     )
@@ -94,6 +95,7 @@ def start_button_funnel(
     links that name a button; both streams then share one deduplicated per-(button,
     mobile) state.
     """
+    session.use_disk_backed_state(taps.sparkSession)
     links = load_links().where(F.col("campaign_button_name").isNotNull()).select(
         F.col("id").alias("link_id"), F.col("campaign_button_name").alias("button_name"), "mobile_number"
     )
