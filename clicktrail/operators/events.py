@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.functions.times import in_range
+from clicktrail.functions.times import day_bounds, in_range
 
 
 def one_per_id(events: DataFrame, key: str = "id") -> DataFrame:
@@ -28,15 +28,33 @@ def one_per_id(events: DataFrame, key: str = "id") -> DataFrame:
     return events.repartition(key).distinct()
 
 
+def restrict_to_range(events: DataFrame, time_column: str, start=None, end=None) -> DataFrame:
+    """Events whose ``time_column`` lies in the closed day range.
+
+    When the table is stored partitioned by UTC ``day``, the same bounds are also
+    applied to that column, which Spark cannot infer from the timestamp predicate,
+    so that whole day folders outside the range are never listed or read.
+    """
+    cond = in_range(time_column, start, end)
+    if cond is None:
+        return events
+    events = events.where(cond)
+    if "day" in events.columns:
+        lo, hi = day_bounds(start, end)
+        if lo is not None:
+            events = events.where(F.col("day") >= F.lit(lo.date()))
+        if hi is not None:
+            events = events.where(F.col("day") <= F.lit(hi.date()))
+    return events
+
+
 def clicks_in_range(clicks: DataFrame, start=None, end=None, columns: list[str] | None = None) -> DataFrame:
     """Distinct clicks, restricted to a closed day range and to ``columns``.
 
     The range filter is applied before deduplication so that it reaches the Parquet
     scan as a pushed filter.
     """
-    cond = in_range("clicked_at", start, end)
-    if cond is not None:
-        clicks = clicks.where(cond)
+    clicks = restrict_to_range(clicks, "clicked_at", start, end)
     if columns is not None:
         clicks = clicks.select(*dict.fromkeys(["id", *columns]))
     return one_per_id(clicks)
@@ -44,9 +62,7 @@ def clicks_in_range(clicks: DataFrame, start=None, end=None, columns: list[str]
 
 def taps_in_range(taps: DataFrame, start=None, end=None, columns: list[str] | None = None) -> DataFrame:
     """Distinct button taps in a closed day range."""
-    cond = in_range("clicked_at", start, end)
-    if cond is not None:
-        taps = taps.where(cond)
+    taps = restrict_to_range(taps, "clicked_at", start, end)
     if columns is not None:
         taps = taps.select(*dict.fromkeys(["id", *columns]))
     return one_per_id(taps)

@@ -47,3 +47,22 @@ def test_filters_reach_the_scan(spark, small_dir):
     plan = executed_plan(C.click_summary_job(spark, small_dir, start="2025-03-01", end="2025-03-31", mobile="99"))
     assert "PushedFilters: [IsNotNull(clicked_at), GreaterThanOrEqual(clicked_at" in plan
     assert "ReadSchema: struct<id:string,link_id:string,clicked_at:timestamp>" in plan
+
+
+def test_day_partitions_are_pruned(spark, small_dir):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from clicktrail.sources.tables import read_table
+
+    folder = tempfile.mkdtemp(prefix="by-day-")
+    clicks = read_table(spark, small_dir, "link_clicks")
+    clicks.withColumn("day", F.to_date("clicked_at")).write.partitionBy("day").parquet(f"{folder}/link_clicks.parquet")
+    stored = spark.read.parquet(f"{folder}/link_clicks.parquet")
+    links = read_table(spark, small_dir, "links")
+    report = C.click_summary(links, stored, start="2025-03-01", end="2025-03-02")
+    plan = executed_plan(report)
+    assert "PartitionFilters: [isnotnull(day" in plan and "(day#" in plan
+    expected = C.click_summary(links, clicks, start="2025-03-01", end="2025-03-02")
+    assert sorted(map(tuple, report.collect())) == sorted(map(tuple, expected.collect()))
