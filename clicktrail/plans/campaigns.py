@@ -8,8 +8,6 @@ gets it and the other is rejected, as is any request whose name is already store
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -437,6 +435,3 @@ def audit_media_files_job(spark: SparkSession, base_dir: str) -> DataFrame:
     session.prepare(spark)
     return audit_media_files(read_table(spark, base_dir, "media_files"))
 
-
-def now_utc() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc)

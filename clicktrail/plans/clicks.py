@@ -25,7 +25,6 @@ from clicktrail.sources.tables import read_tables
 NO_BUTTON_LABEL = "(no campaign button)"
 
 LINK_COLUMNS = ["id", "code", "long_url", "mobile_number", "campaign_button_name", "label", "created_at"]
-STAT_COLUMNS = ["total_clicks", "unique_clicks", "last_clicked_at"]
 DETAIL_CLICK_COLUMNS = ["clicked_at", "ip", "city", "country", "user_agent"]
 DETAIL_COLUMNS = [
     "mobile_number",

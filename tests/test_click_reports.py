@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from clicktrail.plans import clicks as C
 from tests.oracle import assert_same_rows, sql_of
