@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from clicktrail import session
 from clicktrail.functions.text import contains_term, is_blank_term
 from clicktrail.operators import paging
+from clicktrail.operators.filters import where_all
 from clicktrail.operators.events import clicks_in_range, link_click_stats, one_per_id
 from clicktrail.operators.ranking import number_rows
 from clicktrail.sources import sinks
@@ -42,20 +43,13 @@ DETAIL_COLUMNS = [
 ]
 
 
-def _where_all(df: DataFrame, *conds: Column | None) -> DataFrame:
-    for cond in conds:
-        if cond is not None:
-            df = df.where(cond)
-    return df
-
-
 def select_links(links: DataFrame, mobile: str | None = None, button: str | None = None, exact: bool = False) -> DataFrame:
     """Links matching the optional mobile term and button (term, or exact name)."""
     if exact and not is_blank_term(button):
         button_cond = F.col("campaign_button_name") == F.lit(button)
     else:
         button_cond = contains_term("campaign_button_name", button)
-    return _where_all(links, contains_term("mobile_number", mobile), button_cond)
+    return where_all(links, contains_term("mobile_number", mobile), button_cond)
 
 
 def for_tenant(df: DataFrame, account_id: str) -> DataFrame:
@@ -269,7 +263,7 @@ def _click_detail(kept: DataFrame, clicks: DataFrame, start, end, keep_button: b
 
 def campaign_click_detail_with_key(links, clicks, *, button: str, start=None, end=None, mobile=None) -> DataFrame:
     """:func:`campaign_click_detail` plus the internal ``click_id`` used to order pages."""
-    kept = _where_all(
+    kept = where_all(
         links.where(F.col("campaign_button_name") == F.lit(button)), contains_term("mobile_number", mobile)
     )
     return _click_detail(kept, clicks, start, end, keep_button=False)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from clicktrail import session
 from clicktrail.functions.text import contains_term
 from clicktrail.operators import paging
+from clicktrail.operators.filters import where_all
 from clicktrail.operators.events import clicks_in_range, link_click_times, one_per_id, taps_in_range
 from clicktrail.plans.clicks import for_tenant
 from clicktrail.sources.tables import read_tables
@@ -39,13 +40,6 @@ FUNNEL_COLUMNS = [
 ]
 
 
-def _where_all(df: DataFrame, *conds: Column | None) -> DataFrame:
-    for cond in conds:
-        if cond is not None:
-            df = df.where(cond)
-    return df
-
-
 def activity(
     taps: DataFrame,
     links: DataFrame,
@@ -79,7 +73,7 @@ def activity(
         tap_conds.append(F.col("mobile_number").isNotNull())
         link_conds.append(F.col("mobile_number").isNotNull())
 
-    tap_rows = _where_all(
+    tap_rows = where_all(
         taps_in_range(taps, start, end, ["button_name", "mobile_number", "clicked_at"]), *tap_conds
     ).select(
         "button_name",
@@ -92,7 +86,7 @@ def activity(
         F.lit(None).cast("timestamp").alias("last_click"),
     )
 
-    kept_links = _where_all(links, *link_conds).select(
+    kept_links = where_all(links, *link_conds).select(
         F.col("id").alias("link_id"), F.col("campaign_button_name").alias("button_name"), "mobile_number"
     )
     per_link = link_click_times(clicks_in_range(clicks, start, end, ["link_id", "clicked_at"]))
@@ -196,7 +190,7 @@ def _recipients(act: DataFrame, only_not_clicked: bool, search_mobile: str | Non
         F.col("last_tap").alias("button_click"),
         F.col("last_click").alias("url_click"),
     )
-    return _where_all(
+    return where_all(
         rows,
         F.col("url_click").isNull() if only_not_clicked else None,
         contains_term("mobile_number", search_mobile),
