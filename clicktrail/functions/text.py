@@ -27,8 +27,14 @@ def like_pattern(term: str) -> str:
     is what a database with ``\\`` as the escape character does, whereas Spark rejects
     such a pattern.
     """
-    out = re.sub(r"\\(.)|\\$", lambda m: ("\\" + m.group(1)) if m.group(1) in "%_\\" else (m.group(1) or ""), term, flags=re.S)
-    return f"%{out}%"
+
+    def unescape(match: re.Match) -> str:
+        escaped = match.group(1)
+        if escaped is None:
+            return ""
+        return "\\" + escaped if escaped in "%_\\" else escaped
+
+    return "%" + re.sub(r"\\(.)|\\$", unescape, term, flags=re.S) + "%"
 
 
 def contains_term(column: Column | str, term: str | None) -> Column | None:
