@@ -8,7 +8,7 @@ All of this stays in the JVM: no Python runs per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A JSON string literal, escapes included, written as an unrolled loop with possessive
@@ -47,13 +47,48 @@ def single_json_value(body: Column | str) -> Column:
     )
 
 
+def parsed_columns(body: Column | str) -> list[Column]:
+    """``_json`` (the parsed value or NULL) and ``_single`` (nothing trails it), to project once.
+
+    Projecting these as columns, and deriving :func:`object_of` and :func:`is_json`
+    from them, keeps the parse and the trailing-content scan to one evaluation per
+    row however many fields are read afterwards.
+    """
+    return [F.try_parse_json(_col(body)).alias("_json"), single_json_value(body).alias("_single")]
+
+
+def object_of(parsed: Column, single: Column) -> Column:
+    """The parsed value when it is exactly one JSON object, else NULL."""
+    ok = F.startswith(F.schema_of_variant(parsed), F.lit("OBJECT")) & single
+    return F.when(F.coalesce(ok, F.lit(False)), parsed)
+
+
+def is_json(parsed: Column, single: Column) -> Column:
+    """True when the body was exactly one well-formed JSON value."""
+    return F.coalesce(parsed.isNotNull() & single, F.lit(False))
+
+
 def parse_object(body: Column | str) -> Column:
-    """The body as a VARIANT when it is exactly one JSON object, else NULL."""
+    """The body as a VARIANT when it is exactly one JSON object, else NULL.
+
+    For a single expression; when several columns come from one body, project
+    :func:`parsed_columns` first and use :func:`object_of`.
+    """
     v = F.try_parse_json(_col(body))
     ok = F.startswith(F.schema_of_variant(v), F.lit("OBJECT")) & single_json_value(body)
     return F.when(F.coalesce(ok, F.lit(False)), v)
 
 
+def with_object(df: DataFrame, body: str, name: str = "obj") -> DataFrame:
+    """``df`` without ``body`` but with ``name``: the body as a JSON object or NULL.
+
+    The body is parsed and scanned once per row, in its own projection.
+    """
+    keep = [c for c in df.columns if c != body]
+    staged = df.select(*keep, *parsed_columns(body))
+    return staged.select(*keep, object_of(F.col("_json"), F.col("_single")).alias(name))
+
+
 def parses(body: Column | str) -> Column:
     """True when the body is exactly one well-formed JSON value of any kind."""
     v = F.try_parse_json(_col(body))

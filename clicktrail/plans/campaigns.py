@@ -176,7 +176,7 @@ def validate_campaign_requests(requests: DataFrame, *, strict: bool = False) ->
     """
     reqs = one_per_id(requests, "request_id")
     obj = F.col("obj")
-    parsed = reqs.select("request_id", J.parse_object("body").alias("obj"))
+    parsed = J.with_object(reqs.select("request_id", "body"), "body")
     flow = J.string_field(obj, "flow_type")
     if not strict:
         present = {f: ~J.is_falsy(obj, f) for f in CAMPAIGN_FIELDS}
@@ -248,7 +248,7 @@ def classify_campaign_requests(requests: DataFrame) -> DataFrame:
     """
     reqs = one_per_id(requests, "request_id")
     obj = F.col("obj")
-    parsed = reqs.select("request_id", "received_at", "account_id", J.parse_object("body").alias("obj"))
+    parsed = J.with_object(reqs.select("request_id", "received_at", "account_id", "body"), "body")
     present = {f: ~J.is_falsy(obj, f) for f in CAMPAIGN_FIELDS}
     flow = J.string_field(obj, "flow_type")
     missing = _missing_list(present, flow)

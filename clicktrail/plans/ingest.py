@@ -48,7 +48,7 @@ LOGGED_TAP_COLUMNS = ["request_id", "id", "button_name", "mobile_number", "click
 def _link_request_fields(requests: DataFrame) -> DataFrame:
     reqs = one_per_id(requests, "request_id")
     obj = F.col("obj")
-    parsed = reqs.select("request_id", "received_at", "account_id", J.parse_object("body").alias("obj"))
+    parsed = J.with_object(reqs.select("request_id", "received_at", "account_id", "body"), "body")
     long_url = J.string_field(obj, "long_url")
     mobile = J.string_field(obj, "mobile_number")
     reason = (
@@ -242,18 +242,32 @@ def parse_tap_requests(requests: DataFrame) -> DataFrame:
     ``button_required`` for a missing or empty button.  An empty mobile is NULL.
     """
     reqs = one_per_id(requests, "request_id")
-    method = F.upper(F.col("method"))
-    is_get = method == F.lit("GET")
-    is_post = method == F.lit("POST")
-    obj = J.parse_object("body")
-    body_ok = J.parses("body")
+    staged = reqs.select(
+        "request_id",
+        "method",
+        "received_at",
+        "query",
+        F.upper(F.col("method")).alias("_method"),
+        *J.parsed_columns("body"),
+    ).select(
+        "request_id",
+        "method",
+        "received_at",
+        "query",
+        "_method",
+        J.object_of(F.col("_json"), F.col("_single")).alias("_obj"),
+        J.is_json(F.col("_json"), F.col("_single")).alias("_body_ok"),
+    )
+    is_get = F.col("_method") == F.lit("GET")
+    is_post = F.col("_method") == F.lit("POST")
+    obj, body_ok = F.col("_obj"), F.col("_body_ok")
     button = F.when(is_get, query_param("query", "button_name")).when(
         is_post & body_ok, J.string_field(obj, "button_name")
     )
     mobile = F.when(is_get, query_param("query", "mobile_number")).when(
         is_post & body_ok, J.string_field(obj, "mobile_number")
     )
-    parsed = reqs.select(
+    parsed = staged.select(
         "request_id", "method", "received_at", button.alias("button_name"), empty_to_null(mobile).alias("mobile_number"),
         (is_post & ~body_ok).alias("_bad_json"),
     )
