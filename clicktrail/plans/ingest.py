@@ -94,8 +94,9 @@ def allocate_codes(
     Round ``k`` then settles, among requests still without a code, candidate ``k``:
     it loses when already handed out in an earlier round or wanted by another request
     in this round.  Between rounds the assignments are checkpointed, which keeps the
-    plan short and the rounds stable if an executor is lost.  Requests whose
-    candidates all lose get a NULL code.
+    plan short and the rounds stable if an executor is lost; once every request that
+    has a free candidate holds a code, the remaining rounds are skipped.  Requests
+    whose candidates all lose get a NULL code.
     """
     ids = requests.select("request_id")
     cands = ids.select("request_id", F.explode(F.sequence(F.lit(1), F.lit(attempts))).alias("attempt")).withColumn(
@@ -104,6 +105,8 @@ def allocate_codes(
     stored = links.select(F.col("code").alias("code")).where(F.col("code").isNotNull())
     free = cands.join(stored, "code", "left_anti")
 
+    free = sinks.materialize(free)
+    requested = free.select("request_id").distinct().count()
     assigned = None
     for attempt in range(1, attempts + 1):
         round_ = free.where(F.col("attempt") == attempt)
@@ -115,6 +118,8 @@ def allocate_codes(
         won = round_.withColumn("_wanted", wanted).where(F.col("_wanted") == 1).select("request_id", "code")
         assigned = won if assigned is None else assigned.unionByName(won)
         assigned = sinks.materialize(assigned)
+        if assigned.count() == requested:
+            break
     return ids.join(assigned, "request_id", "left")
 
 
