@@ -6,13 +6,16 @@ compact state in Spark's state store: ``dropDuplicates`` on the event id (so a
 repeated row counts once, even across batches and restarts) feeding a per-key
 aggregate in update mode.  Each micro-batch merges the changed keys into the
 previous version of the per-key state, writes that as a new version, and rebuilds
-the stored summary from it.  Versions are named by batch id and overwritten on
-replay, so a batch re-run after a restart writes the same files again.  Older
-versions are left in place for a retention policy to remove.
+the stored summary from it.  Versions are named by batch id; a batch re-run after a
+restart appends a newer attempt of its version, and readers take the newest
+attempt.  Nothing is overwritten or deleted; older versions are left for a
+retention policy to remove.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,7 +28,25 @@ from clicktrail.sources.tables import read_table, stream_table
 
 
 def _write_version(df: DataFrame, folder: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+    """Append ``df`` as version ``batch_id``, in its own attempt partition.
+
+    Nothing is overwritten: a batch replayed after a restart writes a newer attempt
+    of the same version, and readers take the newest attempt.
+    """
+    attempt = time.time_ns()
+    (
+        df.withColumn("batch", F.lit(batch_id))
+        .withColumn("attempt", F.lit(attempt))
+        .write.mode("append")
+        .partitionBy("batch", "attempt")
+        .parquet(folder)
+    )
+
+
+def _newest_attempt(versions: DataFrame, batch_id: int) -> DataFrame:
+    rows = versions.where(F.col("batch") == batch_id)
+    newest = rows.agg(F.max("attempt")).first()[0]
+    return rows.where(F.col("attempt") == newest).drop("batch", "attempt")
 
 
 def _version_before(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
@@ -35,7 +56,7 @@ def _version_before(spark: SparkSession, folder: str, batch_id: int) -> DataFram
     except AnalysisException:
         return None
     previous = versions.where(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
-    return None if previous is None else versions.where(F.col("batch") == previous).drop("batch")
+    return None if previous is None else _newest_attempt(versions, previous)
 
 
 def merge_state(changed: DataFrame, folder: str, batch_id: int, keys: list[str], values: list[str]) -> DataFrame:
@@ -54,14 +75,14 @@ def merge_state(changed: DataFrame, folder: str, batch_id: int, keys: list[str],
     newest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("_newer"))
     merged = rows.groupBy(*keys).agg(newest.alias("v")).select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
     _write_version(merged, folder, batch_id)
-    return spark.read.parquet(f"{folder}/batch={batch_id}")
+    return _newest_attempt(spark.read.parquet(folder), batch_id)
 
 
 def latest_version(spark: SparkSession, folder: str) -> DataFrame:
     """The newest version written under ``folder``."""
     versions = spark.read.parquet(folder)
     newest = versions.agg(F.max("batch")).first()[0]
-    return versions.where(F.col("batch") == newest).drop("batch")
+    return _newest_attempt(versions, newest)
 
 
 def start_click_summary(

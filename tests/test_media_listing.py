@@ -6,6 +6,8 @@ from clicktrail.sources.media import list_media
 
 
 def test_listing_feeds_the_audit(spark):
+    # Files of zero bytes made up for the test, named to exercise the extension rules.
+
     folder = tempfile.mkdtemp(prefix="media-")
     os.makedirs(os.path.join(folder, "acct"))
     for name, size in [("a.JPG", 10), ("b.gif", 10), ("acct/c d.mp4", 5 * 1024 * 1024 + 1)]:
