@@ -123,3 +123,23 @@ def stream_button_taps_job(spark: SparkSession, base_dir: str, store_dir: str |
     )
     query.awaitTermination()
     return spark.read.parquet(f"{store}/button_clicks").select(*ingest.LOGGED_TAP_COLUMNS)
+
+
+def replay_rejected_hits(spark: SparkSession, store_dir: str, links: DataFrame) -> DataFrame:
+    """Log the stored unknown-code hits whose code is now a stored link.
+
+    A hit can arrive before its link is stored; the click logger keeps it among the
+    rejected hits.  Replaying resolves those hits against the links as they stand
+    now, appends the clicks that are not stored yet, and returns them.  Hits that
+    still match no link stay where they are, ready for a later replay.
+    """
+    rejected = spark.read.parquet(f"{store_dir}/redirect_hits_rejected").select(
+        "request_id", "received_at", "code", "headers"
+    )
+    classified = ingest.classify_hits(rejected, links)
+    stored = sinks.read_if_exists(spark, f"{store_dir}/link_clicks", None)
+    if stored is not None:
+        classified = classified.join(stored.select("request_id"), "request_id", "left_anti")
+    clicks, _ = ingest.split_hits(sinks.materialize(classified))
+    sinks.append_by_day(clicks, f"{store_dir}/link_clicks", "clicked_at")
+    return clicks

@@ -138,3 +138,17 @@ def test_constraint_report_finds_repeated_ids_and_orphans(spark, small_dir):
     repeated = tables["link_clicks"].groupBy("id").count().where("count > 1").count()
     assert report.where((F.col("table_name") == "link_clicks") & (F.col("rule") == "primary_key")).count() == repeated
     assert report.count() == report.distinct().count()
+
+
+def test_hits_before_their_link_are_replayed(spark, small_dir):
+    hits = read_table(spark, small_dir, "redirect_hits")
+    links = read_table(spark, small_dir, "links")
+    early = links.where(F.xxhash64("id") % 3 != 0)
+    store = tempfile.mkdtemp(prefix="store-")
+    loggers.start_click_logger(stream_table(spark, small_dir, "redirect_hits"), lambda: early, store).awaitTermination()
+    first = spark.read.parquet(f"{store}/link_clicks").count()
+    replayed = loggers.replay_rejected_hits(spark, store, links).count()
+    again = loggers.replay_rejected_hits(spark, store, links).count()
+    batch, _ = I.log_link_clicks(hits, links)
+    assert replayed > 0 and again == 0
+    assert first + replayed == batch.count() == spark.read.parquet(f"{store}/link_clicks").count()
