@@ -127,3 +127,37 @@ def is_falsy(obj: Column, name: str) -> Column:
         | (numeric & (as_double == 0))
     )
     return F.coalesce(falsy, F.lit(True))
+
+
+def field_columns(obj: Column, names: list[str]) -> list[Column]:
+    """For each field, ``_t_<name>`` (its JSON type) and ``_v_<name>`` (its value as text).
+
+    Projected once, these let any number of rules look at a field without reading it
+    from the variant again; see :func:`falsy_from` and :func:`string_from`.
+    """
+    cols = []
+    for name in names:
+        cols.append(field_type(obj, name).alias(f"_t_{name}"))
+        cols.append(field_as_text(obj, name).alias(f"_v_{name}"))
+    return cols
+
+
+_NUMERIC = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
+
+
+def falsy_from(name: str) -> Column:
+    """:func:`is_falsy` for a field staged by :func:`field_columns`."""
+    kind, text = F.col(f"_t_{name}"), F.col(f"_v_{name}")
+    falsy = (
+        kind.isNull()
+        | (kind == "VOID")
+        | ((kind == "STRING") & (text == ""))
+        | ((kind == "BOOLEAN") & (text == "false"))
+        | (kind.rlike(_NUMERIC) & (text.cast("double") == 0))
+    )
+    return F.coalesce(falsy, F.lit(True))
+
+
+def string_from(name: str) -> Column:
+    """:func:`string_field` for a field staged by :func:`field_columns`."""
+    return F.when(F.col(f"_t_{name}") == "STRING", F.col(f"_v_{name}"))

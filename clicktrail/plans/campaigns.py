@@ -177,13 +177,14 @@ def validate_campaign_requests(requests: DataFrame, *, strict: bool = False) ->
     reqs = one_per_id(requests, "request_id")
     obj = F.col("obj")
     parsed = J.with_object(reqs.select("request_id", "body"), "body")
-    flow = J.string_field(obj, "flow_type")
     if not strict:
-        present = {f: ~J.is_falsy(obj, f) for f in CAMPAIGN_FIELDS}
-        missing = F.when(obj.isNotNull(), _missing_list(present, flow))
-        return parsed.select(
+        staged = parsed.select("request_id", obj.isNotNull().alias("_is_object"), *J.field_columns(obj, CAMPAIGN_FIELDS))
+        present = {f: ~J.falsy_from(f) for f in CAMPAIGN_FIELDS}
+        missing = F.when(F.col("_is_object"), _missing_list(present, J.string_from("flow_type")))
+        return staged.select(
             "request_id", F.coalesce(F.size(missing) == 0, F.lit(False)).alias("valid"), missing.alias("missing_fields")
         )
+    flow = J.string_field(obj, "flow_type")
     text = {f: (js_trim(J.field_as_text(obj, f)) if f in FORM_TRIMMED else J.field_as_text(obj, f)) for f in CAMPAIGN_FIELDS}
     present = {f: ~J.is_falsy(obj, f) & F.coalesce(text[f] != F.lit(""), F.lit(True)) for f in CAMPAIGN_FIELDS}
     missing = F.when(obj.isNotNull(), _missing_list(present, flow))
@@ -249,16 +250,22 @@ def classify_campaign_requests(requests: DataFrame) -> DataFrame:
     reqs = one_per_id(requests, "request_id")
     obj = F.col("obj")
     parsed = J.with_object(reqs.select("request_id", "received_at", "account_id", "body"), "body")
-    present = {f: ~J.is_falsy(obj, f) for f in CAMPAIGN_FIELDS}
-    flow = J.string_field(obj, "flow_type")
-    missing = _missing_list(present, flow)
-    complete = obj.isNotNull() & (F.size(missing) == 0)
-    reason = F.when(obj.isNull(), F.lit("invalid_json")).when(~complete, F.lit("missing_fields"))
-    message = F.when(obj.isNull(), F.lit("Request body must be valid JSON")).when(
-        ~complete, F.concat(F.lit("Missing required fields: "), F.array_join(missing, ", "))
+    staged = parsed.select(
+        "request_id", "received_at", "account_id", obj.isNotNull().alias("_is_object"), *J.field_columns(obj, CAMPAIGN_FIELDS)
     )
-    fields = _flow_fields(flow, {f: F.when(complete, J.field_as_text(obj, f)) for f in CAMPAIGN_FIELDS})
-    return parsed.select(
+    present = {f: ~J.falsy_from(f) for f in CAMPAIGN_FIELDS}
+    flow = J.string_from("flow_type")
+    missing = staged.select(
+        "*", F.when(F.col("_is_object"), _missing_list(present, flow)).alias("_missing")
+    )
+    is_object, listed = F.col("_is_object"), F.col("_missing")
+    complete = is_object & (F.size(listed) == 0)
+    reason = F.when(~is_object, F.lit("invalid_json")).when(~complete, F.lit("missing_fields"))
+    message = F.when(~is_object, F.lit("Request body must be valid JSON")).when(
+        ~complete, F.concat(F.lit("Missing required fields: "), F.array_join(listed, ", "))
+    )
+    fields = _flow_fields(flow, {f: F.when(complete, F.col(f"_v_{f}")) for f in CAMPAIGN_FIELDS})
+    return missing.select(
         "request_id",
         "received_at",
         "account_id",

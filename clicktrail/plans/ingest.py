@@ -46,25 +46,38 @@ LOGGED_TAP_COLUMNS = ["request_id", "id", "button_name", "mobile_number", "click
 
 
 def _link_request_fields(requests: DataFrame) -> DataFrame:
+    """Distinct link requests with their fields read out and the first failing rule.
+
+    Fields are projected as columns before the rules look at them, so each is read
+    from the parsed body once rather than once per rule that mentions it.
+    """
     reqs = one_per_id(requests, "request_id")
     obj = F.col("obj")
-    parsed = J.with_object(reqs.select("request_id", "received_at", "account_id", "body"), "body")
-    long_url = J.string_field(obj, "long_url")
-    mobile = J.string_field(obj, "mobile_number")
+    fields = J.with_object(reqs.select("request_id", "received_at", "account_id", "body"), "body").select(
+        "request_id",
+        "received_at",
+        "account_id",
+        obj.isNotNull().alias("_is_object"),
+        J.string_field(obj, "long_url").alias("long_url"),
+        J.string_field(obj, "mobile_number").alias("mobile_number"),
+        empty_to_null(J.string_field(obj, "label")).alias("label"),
+        empty_to_null(J.string_field(obj, "campaign_button_name")).alias("campaign_button_name"),
+    )
+    long_url, mobile = F.col("long_url"), F.col("mobile_number")
     reason = (
-        F.when(obj.isNull(), F.lit("invalid_json"))
+        F.when(~F.col("_is_object"), F.lit("invalid_json"))
         .when(F.coalesce(long_url, F.lit("")) == "", F.lit("long_url_missing"))
         .when(~is_absolute_url(long_url), F.lit("long_url_invalid"))
         .when(F.coalesce(mobile, F.lit("")) == "", F.lit("mobile_missing"))
     )
-    return parsed.select(
+    return fields.select(
         "request_id",
         "received_at",
         "account_id",
-        long_url.alias("long_url"),
-        mobile.alias("mobile_number"),
-        empty_to_null(J.string_field(obj, "label")).alias("label"),
-        empty_to_null(J.string_field(obj, "campaign_button_name")).alias("campaign_button_name"),
+        "long_url",
+        "mobile_number",
+        "label",
+        "campaign_button_name",
         reason.alias("reason"),
     )
 
