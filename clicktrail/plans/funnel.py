@@ -4,11 +4,12 @@ Taps and clicks share no event key.  They meet on the pair (button, mobile): a t
 names both directly, a click inherits them from its link.  Every funnel report is
 derived from one per-(button, mobile) activity table:
 
-* taps are deduplicated and grouped by (button, mobile) map-side;
-* clicks are first reduced to per-link counts and times, joined to links (one row per
-  link on both sides, so a heavily clicked link causes no skew), then grouped by
-  the link's (button, mobile);
-* both sides are unioned and grouped once more on (button, mobile).
+* taps are deduplicated on their id;
+* clicks are first reduced to per-link counts and times, then joined to links (one
+  row per link on both sides, so a heavily clicked link causes no skew);
+* both sides are unioned and aggregated on (button, mobile), combining map-side
+  before the shuffle, so a button or an anonymous (NULL mobile) group holding a
+  large share of events arrives as one partial row per task.
 
 Order never matters: a click before the tap still converts it.  Mobiles are compared
 byte for byte, without any normalisation of number formats.
@@ -120,7 +121,7 @@ def button_mobile_activity(taps, links, clicks, *, start=None, end=None) -> Data
     return activity(taps, links, clicks, start=start, end=end, identified_only=True).select(*ACTIVITY_COLUMNS)
 
 
-def _funnel_from_activity(act: DataFrame, approx_rsd: float | None = None) -> DataFrame:
+def funnel_from_activity(act: DataFrame, approx_rsd: float | None = None) -> DataFrame:
     identified = F.col("mobile_number").isNotNull()
     tapped = identified & (F.col("taps") > 0)
     clicked = identified & (F.col("clicks") > 0)
@@ -152,7 +153,7 @@ def button_funnel_summary(taps, links, clicks, *, button=None, mobile=None, star
     neither distinct count nor the gap.
     """
     act = activity(taps, links, clicks, start=start, end=end, button_term=button, mobile_term=mobile)
-    return _funnel_from_activity(act).select(*FUNNEL_COLUMNS)
+    return funnel_from_activity(act).select(*FUNNEL_COLUMNS)
 
 
 def approx_button_funnel_summary(
@@ -160,7 +161,7 @@ def approx_button_funnel_summary(
 ) -> DataFrame:
     """The funnel with both distinct counts estimated by HyperLogLog++; totals and gap exact."""
     act = activity(taps, links, clicks, start=start, end=end, button_term=button, mobile_term=mobile)
-    return _funnel_from_activity(act, approx_rsd=rsd).select(
+    return funnel_from_activity(act, approx_rsd=rsd).select(
         "button_name",
         "total_button_clicks",
         "unique_button_clickers_est",

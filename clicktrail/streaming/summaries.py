@@ -23,7 +23,7 @@ from pyspark.sql.utils import AnalysisException
 
 from clicktrail import session
 from clicktrail.plans.clicks import summary_from_link_totals
-from clicktrail.plans.funnel import FUNNEL_COLUMNS, _funnel_from_activity
+from clicktrail.plans.funnel import FUNNEL_COLUMNS, funnel_from_activity
 from clicktrail.sources.tables import read_table, stream_table
 
 
@@ -138,7 +138,7 @@ def start_button_funnel(
 
     def handle(changed: DataFrame, batch_id: int) -> None:
         current = merge_state(changed, f"{store_dir}/activity", batch_id, ["button_name", "mobile_number"], values)
-        _write_version(_funnel_from_activity(current).select(*FUNNEL_COLUMNS), f"{store_dir}/funnel", batch_id)
+        _write_version(funnel_from_activity(current).select(*FUNNEL_COLUMNS), f"{store_dir}/funnel", batch_id)
 
     writer = (
         state.writeStream.outputMode("update")
