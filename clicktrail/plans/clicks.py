@@ -201,15 +201,27 @@ def links_report_page(links, clicks, *, sort="recent", page=1, page_size=25, **f
 # --------------------------------------------------------------------------- click log
 
 
+# Up to this many link ids are passed to the click scan as a literal filter.
+LITERAL_ID_LIMIT = 1000
+
+
 def link_click_log(links: DataFrame, clicks: DataFrame, code: str) -> DataFrame:
     """Distinct clicks of the link(s) with exactly this code, all time.
 
-    The code lookup leaves a handful of link ids; Spark broadcasts that side at run
-    time once it has measured it, so the click scan streams past without a shuffle.
+    The code names at most a handful of links.  Their ids are fetched first and,
+    after checking that there are few, handed to the click scan as a literal ``IN``
+    filter: Parquet then skips every row group whose ``link_id`` range cannot hold
+    them, which on click files sorted by link makes one link's log a small read.
+    Should the code match more links than that, the lookup stays a semi-join.
     """
     ids = links.where(F.col("code") == F.lit(code)).select(F.col("id").alias("link_id"))
     columns = ["id", "clicked_at", "ip", "city", "country", "referrer", "user_agent"]
-    return one_per_id(clicks.select("link_id", *columns).join(ids, "link_id", "left_semi").select(*columns))
+    found = [r[0] for r in ids.limit(LITERAL_ID_LIMIT + 1).collect()]
+    if len(found) <= LITERAL_ID_LIMIT:
+        matching = clicks.where(F.col("link_id").isin(found)) if found else clicks.limit(0)
+    else:
+        matching = clicks.join(ids, "link_id", "left_semi")
+    return one_per_id(matching.select(*columns))
 
 
 def link_click_log_page(links, clicks, *, code: str, page=1, page_size=50) -> DataFrame:

@@ -419,7 +419,7 @@ def log_link_clicks_job(spark: SparkSession, base_dir: str, store_dir: str | Non
     if stored is not None:
         classified = classified.join(stored.select("request_id"), "request_id", "left_anti")
     clicks, unknown = split_hits(sinks.materialize(classified))
-    sinks.append_by_day(clicks, f"{store}/link_clicks", "clicked_at")
+    sinks.append_by_day(clicks, f"{store}/link_clicks", "clicked_at", sort_by="link_id")
     sinks.append(unknown, f"{store}/redirect_hits_rejected")
     return clicks
 
@@ -443,6 +443,6 @@ def log_button_taps_job(spark: SparkSession, base_dir: str, store_dir: str | Non
     if stored is not None:
         classified = classified.join(stored.select("request_id"), "request_id", "left_anti")
     taps, rejected = split_taps(sinks.materialize(classified))
-    sinks.append_by_day(taps, f"{store}/button_clicks", "clicked_at")
+    sinks.append_by_day(taps, f"{store}/button_clicks", "clicked_at", sort_by="button_name")
     sinks.append(rejected, f"{store}/tap_requests_rejected")
     return taps

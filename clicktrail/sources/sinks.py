@@ -46,15 +46,19 @@ def read_if_exists(spark: SparkSession, folder: str | None, schema) -> DataFrame
         return None
 
 
-def append_by_day(df: DataFrame, folder: str, time_column: str) -> None:
+def append_by_day(df: DataFrame, folder: str, time_column: str, sort_by: str | None = None) -> None:
     """Append rows partitioned by the UTC day of ``time_column``.
 
     A ``rebalance`` on the day lets adaptive execution size the write tasks: each
     day's rows go to few files, and a day holding a large share of rows is split
-    across several tasks instead of landing on one.
+    across several tasks instead of landing on one.  With ``sort_by``, rows are sorted
+    by that key inside each file, so Parquet's row-group statistics let a lookup of
+    one key skip most of the table.
     """
-    with_day = df.withColumn("day", F.to_date(F.col(time_column)))
-    with_day.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(folder)
+    with_day = df.withColumn("day", F.to_date(F.col(time_column))).hint("rebalance", "day")
+    if sort_by is not None:
+        with_day = with_day.sortWithinPartitions("day", sort_by)
+    with_day.write.mode("append").partitionBy("day").parquet(folder)
 
 
 def append(df: DataFrame, folder: str) -> None:

@@ -61,7 +61,7 @@ def start_click_logger(
         days = _batch_days(batch, "received_at")
         classified = ingest.classify_hits(batch, load_links()).persist()
         clicks, unknown = ingest.split_hits(classified)
-        sinks.append_by_day(_not_stored(clicks, f"{store_dir}/link_clicks", days), f"{store_dir}/link_clicks", "clicked_at")
+        sinks.append_by_day(_not_stored(clicks, f"{store_dir}/link_clicks", days), f"{store_dir}/link_clicks", "clicked_at", sort_by="link_id")
         sinks.append_by_day(
             _not_stored(unknown, f"{store_dir}/redirect_hits_rejected", days),
             f"{store_dir}/redirect_hits_rejected",
@@ -91,7 +91,7 @@ def start_tap_logger(
         days = _batch_days(batch, "received_at")
         classified = ingest.classify_taps(batch, load_campaigns()).persist()
         taps, rejected = ingest.split_taps(classified)
-        sinks.append_by_day(_not_stored(taps, f"{store_dir}/button_clicks", days), f"{store_dir}/button_clicks", "clicked_at")
+        sinks.append_by_day(_not_stored(taps, f"{store_dir}/button_clicks", days), f"{store_dir}/button_clicks", "clicked_at", sort_by="button_name")
         sinks.append_by_day(
             _not_stored(rejected, f"{store_dir}/tap_requests_rejected", days),
             f"{store_dir}/tap_requests_rejected",
@@ -141,5 +141,5 @@ def replay_rejected_hits(spark: SparkSession, store_dir: str, links: DataFrame)
     if stored is not None:
         classified = classified.join(stored.select("request_id"), "request_id", "left_anti")
     clicks, _ = ingest.split_hits(sinks.materialize(classified))
-    sinks.append_by_day(clicks, f"{store_dir}/link_clicks", "clicked_at")
+    sinks.append_by_day(clicks, f"{store_dir}/link_clicks", "clicked_at", sort_by="link_id")
     return clicks

@@ -66,3 +66,13 @@ def test_day_partitions_are_pruned(spark, small_dir):
     assert "PartitionFilters: [isnotnull(day" in plan and "(day#" in plan
     expected = C.click_summary(links, clicks, start="2025-03-01", end="2025-03-02")
     assert sorted(map(tuple, report.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_click_log_reaches_the_scan_as_a_literal_filter(spark, small_dir):
+    from clicktrail.sources.tables import read_tables
+
+    links, clicks = read_tables(spark, small_dir, "links", "link_clicks")
+    code = C.most_clicked_code(links, clicks)
+    plan = executed_plan(C.link_click_log(links, clicks, code))
+    assert "PushedFilters: [In(link_id" in plan or "PushedFilters: [IsNotNull(link_id), EqualTo(link_id" in plan
+    assert C.link_click_log(links, clicks, "no-such-code").count() == 0
