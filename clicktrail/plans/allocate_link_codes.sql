@@ -37,43 +37,43 @@ cand AS (
         FROM valid, range(1, 6) a(attempt))
 ),
 free AS (SELECT * FROM cand c WHERE NOT EXISTS (SELECT 1 FROM links l WHERE l.code = c.code)),
-r1 AS (
+round1 AS (
   SELECT request_id, code FROM (
     SELECT request_id, code, count(*) OVER (PARTITION BY code) AS wanted FROM free
     WHERE attempt = 1)
   WHERE wanted = 1
 ),
-done2 AS (SELECT request_id, code FROM r1),
-r2 AS (
+before_round2 AS (SELECT request_id, code FROM round1),
+round2 AS (
   SELECT request_id, code FROM (
     SELECT request_id, code, count(*) OVER (PARTITION BY code) AS wanted FROM free
     WHERE attempt = 2
-        AND request_id NOT IN (SELECT request_id FROM done2) AND code NOT IN (SELECT code FROM done2))
+        AND request_id NOT IN (SELECT request_id FROM before_round2) AND code NOT IN (SELECT code FROM before_round2))
   WHERE wanted = 1
 ),
-done3 AS (SELECT request_id, code FROM r1 UNION ALL SELECT request_id, code FROM r2),
-r3 AS (
+before_round3 AS (SELECT request_id, code FROM round1 UNION ALL SELECT request_id, code FROM round2),
+round3 AS (
   SELECT request_id, code FROM (
     SELECT request_id, code, count(*) OVER (PARTITION BY code) AS wanted FROM free
     WHERE attempt = 3
-        AND request_id NOT IN (SELECT request_id FROM done3) AND code NOT IN (SELECT code FROM done3))
+        AND request_id NOT IN (SELECT request_id FROM before_round3) AND code NOT IN (SELECT code FROM before_round3))
   WHERE wanted = 1
 ),
-done4 AS (SELECT request_id, code FROM r1 UNION ALL SELECT request_id, code FROM r2 UNION ALL SELECT request_id, code FROM r3),
-r4 AS (
+before_round4 AS (SELECT request_id, code FROM round1 UNION ALL SELECT request_id, code FROM round2 UNION ALL SELECT request_id, code FROM round3),
+round4 AS (
   SELECT request_id, code FROM (
     SELECT request_id, code, count(*) OVER (PARTITION BY code) AS wanted FROM free
     WHERE attempt = 4
-        AND request_id NOT IN (SELECT request_id FROM done4) AND code NOT IN (SELECT code FROM done4))
+        AND request_id NOT IN (SELECT request_id FROM before_round4) AND code NOT IN (SELECT code FROM before_round4))
   WHERE wanted = 1
 ),
-done5 AS (SELECT request_id, code FROM r1 UNION ALL SELECT request_id, code FROM r2 UNION ALL SELECT request_id, code FROM r3 UNION ALL SELECT request_id, code FROM r4),
-r5 AS (
+before_round5 AS (SELECT request_id, code FROM round1 UNION ALL SELECT request_id, code FROM round2 UNION ALL SELECT request_id, code FROM round3 UNION ALL SELECT request_id, code FROM round4),
+round5 AS (
   SELECT request_id, code FROM (
     SELECT request_id, code, count(*) OVER (PARTITION BY code) AS wanted FROM free
     WHERE attempt = 5
-        AND request_id NOT IN (SELECT request_id FROM done5) AND code NOT IN (SELECT code FROM done5))
+        AND request_id NOT IN (SELECT request_id FROM before_round5) AND code NOT IN (SELECT code FROM before_round5))
   WHERE wanted = 1
 ),
-assigned AS (SELECT * FROM r1 UNION ALL SELECT * FROM r2 UNION ALL SELECT * FROM r3 UNION ALL SELECT * FROM r4 UNION ALL SELECT * FROM r5)
+assigned AS (SELECT * FROM round1 UNION ALL SELECT * FROM round2 UNION ALL SELECT * FROM round3 UNION ALL SELECT * FROM round4 UNION ALL SELECT * FROM round5)
 SELECT v.request_id, a.code FROM valid v LEFT JOIN assigned a USING (request_id)
