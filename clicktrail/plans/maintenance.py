@@ -253,12 +253,26 @@ def _row_rules(name: str, df: DataFrame) -> DataFrame:
     )
 
 
+def _orphans(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
+    """Ids (as ``key``) of rows whose non-NULL ``column`` names no parent.
+
+    The referencing values are reduced to distinct values first (map-side, so a value
+    held by a large share of rows becomes one row per task), the missing ones are
+    found against the parents, and only those few are joined back to the rows.  The
+    table itself is never shuffled on the referencing column.
+    """
+    used = rows.where(F.col(column).isNotNull()).select(column).distinct()
+    missing = used.join(parents, column, "left_anti")
+    return rows.join(missing, column, "left_semi").select(F.col("id").alias("key"))
+
+
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """Every (table_name, rule, key) that breaks a key, unique, not-null, check or reference rule.
 
     Row-level rules (not-null, check) take one scan per table.  Key and uniqueness
-    checks are aggregates with map-side partial counts; reference checks are
-    anti-joins against the distinct referenced keys.  The result is distinct.
+    checks are aggregates with map-side partial counts; reference checks find the
+    missing keys among the distinct referencing values before touching rows.  The
+    result is distinct.
     """
     parts: list[DataFrame] = []
     for name, df in tables.items():
@@ -286,30 +300,16 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
                 )
             )
     if "link_clicks" in tables and "links" in tables:
-        link_ids = tables["links"].select(F.col("id").alias("link_id")).distinct()
+        link_ids = tables["links"].select(F.col("id").alias("link_id"))
         parts.append(
-            _violations(
-                "link_clicks",
-                "foreign_key:link_id",
-                tables["link_clicks"]
-                .where(F.col("link_id").isNotNull())
-                .join(link_ids, "link_id", "left_anti")
-                .select(F.col("id").alias("key")),
-            )
+            _violations("link_clicks", "foreign_key:link_id", _orphans(tables["link_clicks"], "link_id", link_ids))
         )
     if "accounts" in tables:
-        account_ids = tables["accounts"].select(F.col("id").alias("account_id")).distinct()
+        account_ids = tables["accounts"].select(F.col("id").alias("account_id"))
         for name in ["links", "link_clicks", "campaigns", "button_clicks"]:
             if name in tables:
                 parts.append(
-                    _violations(
-                        name,
-                        "foreign_key:account_id",
-                        tables[name]
-                        .where(F.col("account_id").isNotNull())
-                        .join(account_ids, "account_id", "left_anti")
-                        .select(F.col("id").alias("key")),
-                    )
+                    _violations(name, "foreign_key:account_id", _orphans(tables[name], "account_id", account_ids))
                 )
     out = parts[0]
     for part in parts[1:]:
