@@ -90,6 +90,10 @@ def activity(
     kept_links = where_all(links, *link_conds).select(
         F.col("id").alias("link_id"), F.col("campaign_button_name").alias("button_name"), "mobile_number"
     )
+    if exact_button is not None:
+        # One button's links are a small share of all links: keep only their clicks
+        # before the id shuffle rather than deduplicating every click.
+        clicks = clicks.join(kept_links.select("link_id"), "link_id", "left_semi")
     per_link = link_click_times(clicks_in_range(clicks, start, end, ["link_id", "clicked_at"]))
     click_rows = per_link.join(kept_links, "link_id").select(
         "button_name",
