@@ -152,3 +152,38 @@ def test_hits_before_their_link_are_replayed(spark, small_dir):
     batch, _ = I.log_link_clicks(hits, links)
     assert replayed > 0 and again == 0
     assert first + replayed == batch.count() == spark.read.parquet(f"{store}/link_clicks").count()
+
+
+def test_live_summaries_resume_after_restart(spark, small_dir):
+    clicks = read_table(spark, small_dir, "link_clicks")
+    taps = read_table(spark, small_dir, "button_clicks")
+    links = read_table(spark, small_dir, "links")
+    source = tempfile.mkdtemp(prefix="stream-src-")
+    store = tempfile.mkdtemp(prefix="store-")
+    first_clicks = clicks.where(F.xxhash64("id") % 2 == 0)
+    first_taps = taps.where(F.xxhash64("id") % 2 == 0)
+    first_clicks.coalesce(1).write.parquet(f"{source}/link_clicks.parquet")
+    first_taps.coalesce(1).write.parquet(f"{source}/button_clicks.parquet")
+
+    def run():
+        summaries.start_click_summary(stream_table(spark, source, "link_clicks"), lambda: links, f"{store}/s").awaitTermination()
+        summaries.start_button_funnel(
+            stream_table(spark, source, "button_clicks"), stream_table(spark, source, "link_clicks"), lambda: links, f"{store}/f"
+        ).awaitTermination()
+
+    run()
+    # The rest arrives after a restart, together with repeats of rows already counted.
+    clicks.where(F.xxhash64("id") % 2 != 0).unionByName(first_clicks.limit(40)).coalesce(1).write.mode("append").parquet(
+        f"{source}/link_clicks.parquet"
+    )
+    taps.where(F.xxhash64("id") % 2 != 0).unionByName(first_taps.limit(40)).coalesce(1).write.mode("append").parquet(
+        f"{source}/button_clicks.parquet"
+    )
+    run()
+    summary_cols = ["campaign_button_name", "total_links", "total_clicks", "unique_mobiles", "last_click"]
+    assert rows(summaries.latest_version(spark, f"{store}/s/summary"), *summary_cols) == rows(
+        C.click_summary(links, clicks), *summary_cols
+    )
+    assert rows(summaries.latest_version(spark, f"{store}/f/funnel"), *U.FUNNEL_COLUMNS) == rows(
+        U.button_funnel_summary(taps, links, clicks), *U.FUNNEL_COLUMNS
+    )
