@@ -187,3 +187,17 @@ def test_live_summaries_resume_after_restart(spark, small_dir):
     assert rows(summaries.latest_version(spark, f"{store}/f/funnel"), *U.FUNNEL_COLUMNS) == rows(
         U.button_funnel_summary(taps, links, clicks), *U.FUNNEL_COLUMNS
     )
+
+
+def test_tap_logger_equals_batch_and_survives_restart(spark, small_dir):
+    source = split_with_repeats(spark, small_dir, "tap_requests", "request_id")
+    store = tempfile.mkdtemp(prefix="store-")
+    campaigns = read_table(spark, small_dir, "campaigns")
+    for _ in range(2):
+        loggers.start_tap_logger(stream_table(spark, source, "tap_requests"), lambda: campaigns, store).awaitTermination()
+    streamed = spark.read.parquet(f"{store}/button_clicks")
+    batch, rejected = I.log_button_taps(read_table(spark, small_dir, "tap_requests"), campaigns)
+    cols = ["request_id", "id", "button_name", "mobile_number", "clicked_at", "account_id"]
+    assert rows(streamed, *cols) == rows(batch, *cols)
+    stored_rejects = spark.read.parquet(f"{store}/tap_requests_rejected")
+    assert rows(stored_rejects, "request_id", "reason") == rows(rejected, "request_id", "reason")
