@@ -467,3 +467,47 @@ def click_trend_by_day(links: DataFrame, clicks: DataFrame, *, start=None, end=N
 def click_trend_by_day_job(spark: SparkSession, base_dir: str, **filters) -> DataFrame:
     links, clicks = _load(spark, base_dir)
     return click_trend_by_day(links, clicks, **filters)
+
+
+# --------------------------------------------------------------------------- sources
+
+# The host of an absolute referrer URL: after the scheme and any user info, up to the port or path.
+REFERRER_HOST = r"^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?([^/?#:]*)"
+DIRECT = "(direct)"
+UNKNOWN_COUNTRY = "(unknown)"
+
+
+def click_sources_by_button(links: DataFrame, clicks: DataFrame, *, start=None, end=None, button: str | None = None) -> DataFrame:
+    """Per button, referrer host and country: distinct in-range clicks.
+
+    Hosts are lower-cased; a click without a referrer host counts as ``(direct)``.
+    Countries are upper-cased; an empty or missing one counts as ``(unknown)``.
+    Clicks are counted per (link, host, country) before the join with links, so the
+    heavily clicked link arrives as a few pre-aggregated rows.
+    """
+    host = F.lower(F.regexp_extract(F.coalesce(F.col("referrer"), F.lit("")), REFERRER_HOST, 1))
+    country = F.upper(F.col("country"))
+    per_link = (
+        clicks_in_range(clicks, start, end, ["link_id", "referrer", "country"])
+        .select(
+            "link_id",
+            F.coalesce(F.nullif(host, F.lit("")), F.lit(DIRECT)).alias("referrer_host"),
+            F.coalesce(F.nullif(country, F.lit("")), F.lit(UNKNOWN_COUNTRY)).alias("country"),
+        )
+        .groupBy("link_id", "referrer_host", "country")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    kept = select_links(links, None, button).select(
+        F.col("id").alias("link_id"),
+        F.coalesce(F.col("campaign_button_name"), F.lit(NO_BUTTON_LABEL)).alias("campaign_button_name"),
+    )
+    return (
+        per_link.join(kept, "link_id")
+        .groupBy("campaign_button_name", "referrer_host", "country")
+        .agg(F.sum("n").cast("bigint").alias("clicks"))
+    )
+
+
+def click_sources_by_button_job(spark: SparkSession, base_dir: str, **filters) -> DataFrame:
+    links, clicks = _load(spark, base_dir)
+    return click_sources_by_button(links, clicks, **filters)
