@@ -57,3 +57,25 @@ def test_day_bounds_and_formats(spark):
     ts = spark.createDataFrame([(dt.datetime(2025, 1, 2, 3, 4, 5, 678999),), (None,)], "t timestamp")
     assert [r[0] for r in ts.select(iso_millis("t")).collect()] == ["2025-01-02T03:04:05.678Z", None]
     assert file_stamp(dt.datetime(2025, 1, 2, 3, 4, 5, 678999, tzinfo=dt.timezone.utc)) == "2025-01-02T03-04-05-678Z"
+
+
+def test_search_terms_against_a_plain_reading(spark):
+    import os
+
+    from clicktrail.functions.text import contains_term
+    from clicktrail.sources.tables import read_table
+
+    links = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"), "links").select("id", "mobile_number", "campaign_button_name")
+    rows = links.collect()
+
+    def plain(term, value):
+        if value is None:
+            return False
+        pattern = "".join(".*" if ch == "%" else "." if ch == "_" else re.escape(ch) for ch in term.lower())
+        return re.search(pattern, value.lower(), flags=re.S) is not None
+
+    for column, term in [("mobile_number", "99"), ("mobile_number", "9_0"), ("mobile_number", "%78"), ("mobile_number", "+990 6"),
+                         ("campaign_button_name", "qr_2025"), ("campaign_button_name", "L1%CTA"), ("campaign_button_name", "news")]:
+        got = {r.id for r in links.where(contains_term(column, term)).collect()}
+        want = {r.id for r in rows if plain(term, r[column])}
+        assert got == want, (column, term)
