@@ -20,6 +20,8 @@ def start(spark: SparkSession) -> SparkSession:
     """Bound the Arrow batches by bytes, so that very long texts never pile up in one batch."""
     prepare(spark)
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    # joins that need few of the texts drop the others before the shuffle, also in small corpora
+    spark.conf.set("spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold", "1MB")
     checkpoint_root(spark)
     return spark
 

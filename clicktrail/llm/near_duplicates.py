@@ -193,8 +193,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, likeness: float = 0.8) -> Da
     members = groups.groupBy("node").agg(
         F.count("*").alias("size"), F.min("doc_id").alias("least"), F.sum(F.xxhash64("doc_id") % 2**40).alias("members")
     )
-    once = members.groupBy("size", "least", "members").agg(F.min("node").alias("node")).select("node")
-    links = _confirmed(groups.join(once, "node"), docs, size, likeness)
+    once = members.groupBy("size", "least", "members").agg(F.min("node").alias("node"))
+    compared = stored(groups.join(once.select("node", "size"), "node"), "near-duplicate-groups")
+    links = _confirmed(compared.where("size > 1"), docs, size, likeness)
     components = connected_components(links, "doc_id", "other").withColumnRenamed("id", "first")
     owner = sets.join(first, ["n_shingles", "set_hash"], "left").join(components, "first", "left")
     return owner.select(

@@ -52,7 +52,8 @@ def _segments(docs: DataFrame, length: int) -> DataFrame:
 def _with_bytes(kinds: DataFrame, docs: DataFrame, length: int) -> DataFrame:
     """``anchor, content, count, place, copies, bytes``: the segments' text, read from one document each."""
     fields = ("anchor", "content", "count", "place", "copies", "first")
-    wanted = kinds.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("wanted"))
+    wanted = kinds.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("wanted"), F.count("*").alias("segments"))
+    wanted = stored(wanted, "repeats").where("segments > 0")
 
     def run(batches):
         for batch in batches:
@@ -147,10 +148,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     several = stored(several.where("kinds > 1 and fewest = 1").select("anchor", "kinds"), "repeats")
     open_kinds = kinds.join(several, "anchor")
     few = _with_bytes(open_kinds.where(F.col("kinds") <= SORTED_TOGETHER), docs, length)
-    many = _with_bytes(open_kinds.where(F.col("kinds") > SORTED_TOGETHER), docs, length)
     found = kinds.where("copies > 1").select("anchor", "content", F.lit(0).cast("long").alias("begin"), F.col("count").alias("end"))
     found = found.union(_sorted_repeats(few, length))
     if not several.where(F.col("kinds") > SORTED_TOGETHER).isEmpty():
+        many = _with_bytes(open_kinds.where(F.col("kinds") > SORTED_TOGETHER), docs, length)
         found = found.union(_counted_repeats(many, length))
     found = stored(found, "repeats")
     places = held.join(found, ["anchor", "content"]).select(
