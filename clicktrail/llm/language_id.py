@@ -47,9 +47,9 @@ class ByteNetwork:
 
     def predict(self, texts: list[str]) -> tuple[list[str], list[float]]:
         """The language of each whole text and the probability given to it."""
+        if not texts or not self.languages:
+            return [UNKNOWN] * len(texts), [0.0] * len(texts)
         cut = [_windows(text.encode()) for text in texts]
-        if not cut:
-            return [], []
         firsts = np.cumsum([0, *(len(c) for c in cut[:-1])])
         sums = np.add.reduceat(_log_softmax(self.logits(np.concatenate(cut))), firsts, axis=0)
         chances = np.exp(_log_softmax(sums / np.array([[len(c)] for c in cut])))
@@ -84,10 +84,13 @@ def _log_softmax(values: np.ndarray) -> np.ndarray:
 
 
 def train(texts: list[str], languages: list[str], epochs: int = 8, seed: int = 0) -> ByteNetwork:
-    """Fit the network to labelled texts by Adam on the cross-entropy of single windows."""
+    """Fit the network to labelled texts by Adam on the cross-entropy of single windows.
+
+    Without any text it knows no language, and calls everything ``und``.
+    """
     names = sorted(set(languages))
     if not names:
-        raise ValueError("no labelled text to learn from")
+        return ByteNetwork([], {})
     random = np.random.default_rng(seed)
     cut = [_windows(text.encode()) for text in texts]
     windows = np.concatenate(cut)

@@ -20,7 +20,7 @@ from clicktrail.llm.batches import map_batches, read_documents, text_column
 from clicktrail.llm.subwords import tokenizer_path
 
 _SPACE = "▁"
-_MOST = 500_000
+_MOST = 250_000
 _NORMAL, _BYTE = 1, 6
 
 

@@ -17,7 +17,8 @@ _LETTER = "A-Za-zÀ-ÖØ-öø-ɏ"
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 _INNER = re.compile(rf"(?<=\S)(?=[ \t\r\n])|(?<=[{_LETTER}])(?=[,.])")
-_MOST_PIECES = 600_000
+_MOST_PIECES = 300_000
+_PLAIN = re.compile("( ?)([A-Za-zÀ-ÖØ-öø-ÿ]+)")
 _BATCH_CHARS = 1 << 20
 
 
@@ -34,6 +35,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        self._spell = _byte_letters()
+        self._lower = self._tokenizer.normalizer is not None  # then spaces are dropped, too
         self._known: dict[str, bytes] = {}
         self._parts: dict[str, bytes] = {}
 
@@ -54,13 +57,27 @@ class WordEncoder:
         known = self._known.__getitem__
         return [list(map(known, pieces)) for pieces in cut]
 
+    def _word(self, space: str, letters: str) -> bytes:
+        """The ids of a word of Latin letters, which is never split or changed but for its case."""
+        word = letters.lower() if self._lower else space + letters
+        if not (word.isascii() and word.isalpha()):
+            word = word.encode().decode("latin-1").translate(self._spell)
+        return array("I", [token.id for token in self._tokenizer.model.tokenize(word)]).tobytes()
+
     def _learn(self, pieces: set[str]) -> None:
         parts = {piece: _INNER.split(piece) for piece in pieces}
         new = {part for several in parts.values() for part in several}.difference(self._parts)
         if len(self._parts) + len(new) > _MOST_PIECES:
             self._parts.clear()
             new = {part for several in parts.values() for part in several}
-        for batch in _by_size(sorted(new)):
+        others = []
+        for part in new:
+            plain = _PLAIN.fullmatch(part)
+            if plain:
+                self._parts[part] = self._word(*plain.groups())
+            else:
+                others.append(part)
+        for batch in _by_size(others):
             for part, found in zip(batch, self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)):
                 self._parts[part] = array("I", found.ids).tobytes()
         for piece, several in parts.items():
@@ -87,6 +104,13 @@ def _by_size(parts: list[str]):
         yield batch
 
 
+def _byte_letters() -> dict[int, str]:
+    """How byte-level models spell bytes: printable Latin-1 as itself, the others from U+0100 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b if b in printable else 256 + others.index(b)) for b in range(256)}
+
+
 _ENCODERS: dict[str, WordEncoder] = {}
 
 
