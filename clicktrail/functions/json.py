@@ -2,7 +2,7 @@
 
 ``try_parse_json`` rejects malformed text and repeated keys but stops after the first
 complete value, so ``{"a": 1} junk`` would parse.  :func:`single_json_value` closes
-that gap with a bracket-depth scan over the body with its string literals removed.
+that gap by parsing the body again inside an array and an object.
 All of this stays in the JVM: no Python runs per row.
 """
 
@@ -11,40 +11,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A JSON string literal, escapes included, written as an unrolled loop with possessive
-# quantifiers so that matching a long string does not recurse once per character.
-_STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-
 
 def _col(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
 def single_json_value(body: Column | str) -> Column:
-    """True when nothing but whitespace follows the first complete top-level value.
+    """True when the body is one complete JSON value with nothing after it.
 
-    Only meaningful for bodies that ``try_parse_json`` accepts, whose first value is
-    then well formed.  The scan tracks bracket depth; once depth returns to zero any
-    further non-whitespace character marks trailing content.
+    Only such a body parses both as the one element of an array and as the value of a field.
     """
-    stripped = F.regexp_replace(
-        F.regexp_replace(_col(body), _STRING_LITERAL, '""'), r"^[ \t\n\r]+|[ \t\n\r]+$", ""
-    )
-    chars = F.split(stripped, "")
-    init = F.struct(F.lit(0).alias("depth"), F.lit(False).alias("closed"), F.lit(False).alias("extra"))
-
-    def step(acc: Column, ch: Column) -> Column:
-        opens = ch.isin("{", "[")
-        closes = ch.isin("}", "]")
-        depth = F.when(opens, acc["depth"] + 1).when(closes, acc["depth"] - 1).otherwise(acc["depth"])
-        extra = acc["extra"] | acc["closed"]
-        closed = acc["closed"] | (closes & (depth == 0))
-        return F.struct(depth.alias("depth"), closed.alias("closed"), extra.alias("extra"))
-
-    container = F.substring(stripped, 1, 1).isin("{", "[")
-    return F.when(container, ~F.aggregate(chars, init, step)["extra"]).otherwise(
-        stripped.rlike(r"^[^ \t\n\r]+$")
-    )
+    element = F.try_parse_json(F.concat(F.lit("["), _col(body), F.lit("]")))
+    field = F.try_parse_json(F.concat(F.lit('{"v":'), _col(body), F.lit("}")))
+    return element.isNotNull() & field.isNotNull()
 
 
 def parsed_columns(body: Column | str) -> list[Column]:
@@ -68,17 +47,6 @@ def is_json(parsed: Column, single: Column) -> Column:
     return F.coalesce(parsed.isNotNull() & single, F.lit(False))
 
 
-def parse_object(body: Column | str) -> Column:
-    """The body as a VARIANT when it is exactly one JSON object, else NULL.
-
-    For a single expression; when several columns come from one body, project
-    :func:`parsed_columns` first and use :func:`object_of`.
-    """
-    v = F.try_parse_json(_col(body))
-    ok = F.startswith(F.schema_of_variant(v), F.lit("OBJECT")) & single_json_value(body)
-    return F.when(F.coalesce(ok, F.lit(False)), v)
-
-
 def with_object(df: DataFrame, body: str, name: str = "obj") -> DataFrame:
     """``df`` without ``body`` but with ``name``: the body as a JSON object or NULL.
 

@@ -26,7 +26,7 @@ def is_absolute_url(column: Column | str) -> Column:
     url = _col(column)
     scheme = F.lower(F.regexp_extract(url, r"^([A-Za-z][A-Za-z0-9+.\-]*):", 1))
     has_scheme = url.rlike(_SCHEME)
-    has_host = url.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]+")
+    has_host = url.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*@)?[^/?#:@]+([:/?#]|$)")
     return F.coalesce(has_scheme & (~scheme.isin(*HOST_SCHEMES) | has_host), F.lit(False))
 
 

@@ -21,7 +21,7 @@ from clicktrail.operators import paging
 from clicktrail.operators.claims import first_claims
 from clicktrail.operators.events import one_per_id
 from clicktrail.sources import sinks
-from clicktrail.sources.tables import read_table
+from clicktrail.sources.tables import read_table, table_path
 
 CAMPAIGN_FIELDS = [
     "campaign_name",
@@ -261,8 +261,8 @@ def classify_campaign_requests(requests: DataFrame) -> DataFrame:
     is_object, listed = F.col("_is_object"), F.col("_missing")
     complete = is_object & (F.size(listed) == 0)
     reason = F.when(~is_object, F.lit("invalid_json")).when(~complete, F.lit("missing_fields"))
-    message = F.when(~is_object, F.lit("Request body must be valid JSON")).when(
-        ~complete, F.concat(F.lit("Missing required fields: "), F.array_join(listed, ", "))
+    message = F.when(~is_object, F.lit("The body is not one JSON object")).when(
+        ~complete, F.concat(F.lit("Fields to fill in: "), F.array_join(listed, ", "))
     )
     fields = _flow_fields(flow, {f: F.when(complete, F.col(f"_v_{f}")) for f in CAMPAIGN_FIELDS})
     return missing.select(
@@ -319,7 +319,7 @@ def clone_campaigns(requests: DataFrame, campaigns: DataFrame) -> tuple[DataFram
     unknown = joined.where(F.col("source_button").isNull()).select(
         "request_id",
         F.lit("unknown_source").alias("reason"),
-        F.concat(F.lit("No campaign found with button_name "), F.coalesce(F.col("button_name"), F.lit(""))).alias("message"),
+        F.concat(F.lit("No stored campaign has the button "), F.coalesce(F.col("button_name"), F.lit(""))).alias("message"),
     )
     found = joined.where(F.col("source_button").isNotNull())
     values = {f: F.col(f"src_{f}") for f in CAMPAIGN_FIELDS}
@@ -335,7 +335,7 @@ def clone_campaigns(requests: DataFrame, campaigns: DataFrame) -> tuple[DataFram
     incomplete = checked.where(F.size("missing") > 0).select(
         "request_id",
         F.lit("missing_fields").alias("reason"),
-        F.concat(F.lit("Missing required fields: "), F.array_join("missing", ", ")).alias("message"),
+        F.concat(F.lit("Fields to fill in: "), F.array_join("missing", ", ")).alias("message"),
     )
     complete = checked.where(F.size("missing") == 0)
     candidates = complete.select(
@@ -420,7 +420,7 @@ def validate_campaign_requests_job(spark: SparkSession, base_dir: str) -> DataFr
 def create_campaigns_job(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """Create campaigns from the stored requests and append them to ``store_dir``.
 
-    ``store_dir`` holds ``campaigns`` (accepted rows, appended) and
+    ``store_dir`` holds ``campaigns.parquet`` (accepted rows, appended) and
     ``campaign_requests_rejected``.  Campaigns already stored there or in
     ``base_dir`` are taken names, and requests whose campaign id already exists are
     skipped, so a rerun over the same requests adds nothing.
@@ -428,13 +428,15 @@ def create_campaigns_job(spark: SparkSession, base_dir: str, store_dir: str | No
     session.prepare(spark)
     store = store_dir or session.run_folder(spark, "create_campaigns")
     existing = read_table(spark, base_dir, "campaigns")
-    stored = sinks.read_if_exists(spark, f"{store}/campaigns", schemas.CAMPAIGNS)
+    target, refused = table_path(store, "campaigns"), f"{store}/campaign_requests_rejected"
+    stored = sinks.read_if_exists(spark, target, schemas.CAMPAIGNS)
     if stored is not None:
         existing = existing.unionByName(stored.select(*schemas.CAMPAIGN_COLUMNS))
-    accepted, rejected = create_campaigns(read_table(spark, base_dir, "campaign_requests"), existing)
+    requests = sinks.not_stored(read_table(spark, base_dir, "campaign_requests"), target, refused)
+    accepted, rejected = create_campaigns(requests, existing)
     fresh = sinks.materialize(accepted.join(existing.select("id"), "id", "left_anti"))
-    sinks.append(fresh, f"{store}/campaigns")
-    sinks.append(rejected, f"{store}/campaign_requests_rejected")
+    sinks.append(fresh, target)
+    sinks.append(rejected, refused)
     return fresh.select("request_id", *schemas.CAMPAIGN_COLUMNS)
 
 

@@ -201,27 +201,15 @@ def links_report_page(links, clicks, *, sort="recent", page=1, page_size=25, **f
 # --------------------------------------------------------------------------- click log
 
 
-# Up to this many link ids are passed to the click scan as a literal filter.
-LITERAL_ID_LIMIT = 1000
-
-
 def link_click_log(links: DataFrame, clicks: DataFrame, code: str) -> DataFrame:
-    """Distinct clicks of the link(s) with exactly this code, all time.
+    """Distinct clicks of the link with exactly this code, all time.
 
-    The code names at most a handful of links.  Their ids are fetched first and,
-    after checking that there are few, handed to the click scan as a literal ``IN``
-    filter: Parquet then skips every row group whose ``link_id`` range cannot hold
-    them, which on click files sorted by link makes one link's log a small read.
-    Should the code match more links than that, the lookup stays a semi-join.
+    Codes are unique, so the link's id is a scalar that reaches the click scan as a
+    filter: Parquet skips every row group whose ``link_id`` range cannot hold it.
     """
-    ids = links.where(F.col("code") == F.lit(code)).select(F.col("id").alias("link_id"))
+    link_id = links.where(F.col("code") == F.lit(code)).agg(F.min("id")).scalar()
     columns = ["id", "clicked_at", "ip", "city", "country", "referrer", "user_agent"]
-    found = [r[0] for r in ids.limit(LITERAL_ID_LIMIT + 1).collect()]
-    if len(found) <= LITERAL_ID_LIMIT:
-        matching = clicks.where(F.col("link_id").isin(found)) if found else clicks.limit(0)
-    else:
-        matching = clicks.join(ids, "link_id", "left_semi")
-    return one_per_id(matching.select(*columns))
+    return one_per_id(clicks.where(F.col("link_id") == link_id).select(*columns))
 
 
 def link_click_log_page(links, clicks, *, code: str, page=1, page_size=50) -> DataFrame:
@@ -250,11 +238,8 @@ def _click_detail(kept: DataFrame, clicks: DataFrame, start, end, keep_button: b
         ["campaign_button_name"] if keep_button else []
     )
     kept = kept.select(*link_cols)
-    in_range_clicks = sinks.materialize(
-        clicks_in_range(clicks, start, end, ["link_id", *DETAIL_CLICK_COLUMNS]).join(
-            kept.select(F.col("id").alias("link_id")), "link_id", "left_semi"
-        )
-    )
+    kept_clicks = clicks.join(kept.select(F.col("id").alias("link_id")), "link_id", "left_semi")
+    in_range_clicks = sinks.materialize(clicks_in_range(kept_clicks, start, end, ["link_id", *DETAIL_CLICK_COLUMNS]))
     stats = link_click_stats(in_range_clicks)
     with_stats = kept.join(stats, kept["id"] == stats["link_id"], "left").select(
         *[kept[c] for c in link_cols],
@@ -386,7 +371,7 @@ def approx_click_summary_job(spark: SparkSession, base_dir: str, **filters) -> D
 def click_summary_for_tenant_job(spark: SparkSession, base_dir: str, account_id: str | None = None, **filters) -> DataFrame:
     """Button click summary of one tenant (default: the tenant with the most links)."""
     links, clicks = _load(spark, base_dir)
-    tenant = account_id or busiest_tenant(links)
+    tenant = busiest_tenant(links) if account_id is None else account_id
     return click_summary(for_tenant(links, tenant), for_tenant(clicks, tenant), **filters)
 
 
@@ -402,7 +387,7 @@ def links_report_page_job(spark: SparkSession, base_dir: str, **params) -> DataF
 
 def links_report_for_tenant_job(spark: SparkSession, base_dir: str, account_id: str | None = None, **filters) -> DataFrame:
     links, clicks = _load(spark, base_dir)
-    tenant = account_id or busiest_tenant(links)
+    tenant = busiest_tenant(links) if account_id is None else account_id
     return links_report(for_tenant(links, tenant), for_tenant(clicks, tenant), **filters)
 
 
@@ -421,12 +406,12 @@ def link_click_log_page_job(spark: SparkSession, base_dir: str, code: str | None
 def campaign_click_detail_job(spark: SparkSession, base_dir: str, button: str | None = None, **filters) -> DataFrame:
     """Click detail of one button (default: the button on the most links)."""
     links, clicks = _load(spark, base_dir)
-    return campaign_click_detail(links, clicks, button=button or busiest_button(links), **filters)
+    return campaign_click_detail(links, clicks, button=busiest_button(links) if button is None else button, **filters)
 
 
 def campaign_click_detail_page_job(spark: SparkSession, base_dir: str, button: str | None = None, **params) -> DataFrame:
     links, clicks = _load(spark, base_dir)
-    return campaign_click_detail_page(links, clicks, button=button or busiest_button(links), **params)
+    return campaign_click_detail_page(links, clicks, button=busiest_button(links) if button is None else button, **params)
 
 
 def all_buttons_click_detail_job(spark: SparkSession, base_dir: str, **filters) -> DataFrame:

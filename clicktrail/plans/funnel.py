@@ -349,7 +349,7 @@ def button_funnel_page_job(spark: SparkSession, base_dir: str, **params) -> Data
 def button_funnel_for_tenant_job(spark: SparkSession, base_dir: str, account_id: str | None = None, **filters) -> DataFrame:
     """The funnel of one tenant (default: the tenant with the most taps)."""
     taps, links, clicks = _load(spark, base_dir)
-    tenant = account_id or busiest_tap_tenant(taps)
+    tenant = busiest_tap_tenant(taps) if account_id is None else account_id
     return button_funnel_summary(
         for_tenant(taps, tenant), for_tenant(links, tenant), for_tenant(clicks, tenant), **filters
     )
@@ -358,32 +358,32 @@ def button_funnel_for_tenant_job(spark: SparkSession, base_dir: str, account_id:
 def button_recipient_detail_job(spark: SparkSession, base_dir: str, button: str | None = None, **params) -> DataFrame:
     """Tapper detail of one button (default: the button with the most taps)."""
     taps, links, clicks = _load(spark, base_dir)
-    return button_recipient_detail(taps, links, clicks, button=button or busiest_tap_button(taps), **params)
+    return button_recipient_detail(taps, links, clicks, button=busiest_tap_button(taps) if button is None else button, **params)
 
 
 def button_recipient_detail_for_tenant_job(
     spark: SparkSession, base_dir: str, account_id: str | None = None, button: str | None = None, **params
 ) -> DataFrame:
     taps, links, clicks = _load(spark, base_dir)
-    tenant = account_id or busiest_tap_tenant(taps)
+    tenant = busiest_tap_tenant(taps) if account_id is None else account_id
     tenant_taps = for_tenant(taps, tenant)
     return button_recipient_detail(
         tenant_taps,
         for_tenant(links, tenant),
         for_tenant(clicks, tenant),
-        button=button or busiest_tap_button(tenant_taps),
+        button=busiest_tap_button(tenant_taps) if button is None else button,
         **params,
     )
 
 
 def button_recipient_page_job(spark: SparkSession, base_dir: str, button: str | None = None, **params) -> DataFrame:
     taps, links, clicks = _load(spark, base_dir)
-    return button_recipient_page(taps, links, clicks, button=button or busiest_tap_button(taps), **params)
+    return button_recipient_page(taps, links, clicks, button=busiest_tap_button(taps) if button is None else button, **params)
 
 
 def button_not_url_detail_job(spark: SparkSession, base_dir: str, button: str | None = None, **params) -> DataFrame:
     taps, links, clicks = _load(spark, base_dir)
-    return button_not_url_detail(taps, links, clicks, button=button or busiest_tap_button(taps), **params)
+    return button_not_url_detail(taps, links, clicks, button=busiest_tap_button(taps) if button is None else button, **params)
 
 
 def all_buttons_recipient_detail_job(spark: SparkSession, base_dir: str, **params) -> DataFrame:

@@ -18,7 +18,7 @@ from clicktrail.functions.text import empty_to_null
 from clicktrail.functions.web import client_ip, header, is_absolute_url, query_param
 from clicktrail.operators.events import one_per_id
 from clicktrail.sources import sinks
-from clicktrail.sources.tables import read_table
+from clicktrail.sources.tables import read_table, table_path
 
 CODE_ATTEMPTS = 5
 DEFAULT_BASE_URL = "https://go.example.net"
@@ -180,11 +180,12 @@ def resolve_redirect_hits(hits: DataFrame, links: DataFrame) -> DataFrame:
     """Each distinct hit with the id and destination of the link whose code it names.
 
     Codes compare byte for byte: no trimming, decoding or case folding.  Unknown codes
-    keep NULLs.  A code hit very often is a skewed key on the hit side of the join;
-    adaptive execution splits that partition.
+    keep NULLs.  Links are first reduced to the codes that were hit.  A code hit very often
+    is a skewed key on the hit side of the join; adaptive execution splits that partition.
     """
     distinct_hits = one_per_id(hits.select("request_id", "code"), "request_id")
-    targets = links.select(F.col("code"), F.col("id").alias("link_id"), "long_url")
+    links = links.join(distinct_hits.select("code").distinct(), "code", "left_semi")
+    targets = links.select("code", F.col("id").alias("link_id"), "long_url")
     return distinct_hits.join(targets, "code", "left").select("request_id", "code", "link_id", "long_url")
 
 
@@ -214,6 +215,7 @@ def classify_hits(
     a job can store it once and split it without resolving the codes twice.
     """
     distinct_hits = one_per_id(hits, "request_id")
+    links = links.join(distinct_hits.select("code").distinct(), "code", "left_semi")
     targets = links.select("code", F.col("id").alias("link_id"), F.col("account_id").alias("link_account_id"))
     return distinct_hits.join(targets, "code", "left").select(
         "request_id",
@@ -374,7 +376,7 @@ def create_links_job(
     base_url: str = DEFAULT_BASE_URL,
     seed: str = DEFAULT_SEED,
 ) -> DataFrame:
-    """Create links from the stored requests; append them to ``store_dir``/links.
+    """Create links from the stored requests; append them to ``store_dir``/links.parquet.
 
     Rejected requests go to ``store_dir``/link_requests_rejected.  Links stored
     there earlier count as existing, both for free codes and for skipping requests
@@ -382,13 +384,13 @@ def create_links_job(
     """
     session.prepare(spark)
     store = store_dir or session.run_folder(spark, "create_links")
-    links = _stored(spark, read_table(spark, base_dir, "links"), f"{store}/links", schemas.LINKS)
-    accepted, rejected = create_links(
-        read_table(spark, base_dir, "link_requests"), links, base_url=base_url, seed=seed
-    )
+    target, refused = table_path(store, "links"), f"{store}/link_requests_rejected"
+    links = _stored(spark, read_table(spark, base_dir, "links"), target, schemas.LINKS)
+    requests = sinks.not_stored(read_table(spark, base_dir, "link_requests"), target, refused)
+    accepted, rejected = create_links(requests, links, base_url=base_url, seed=seed)
     fresh = sinks.materialize(accepted.join(links.select("id"), "id", "left_anti"))
-    sinks.append(fresh.select("request_id", *schemas.LINKS.fieldNames()), f"{store}/links")
-    sinks.append(rejected, f"{store}/link_requests_rejected")
+    sinks.append(fresh.select("request_id", *schemas.LINKS.fieldNames()), target)
+    sinks.append(rejected, refused)
     return fresh.select(*CREATED_LINK_COLUMNS)
 
 
@@ -405,22 +407,19 @@ def extract_click_context_job(spark: SparkSession, base_dir: str, **headers) ->
 def log_link_clicks_job(spark: SparkSession, base_dir: str, store_dir: str | None = None, **headers) -> DataFrame:
     """Log clicks from the stored redirect hits into ``store_dir``.
 
-    Clicks are appended to ``store_dir``/link_clicks partitioned by UTC day; hits on
+    Clicks are appended to ``store_dir``/link_clicks.parquet partitioned by UTC day; hits on
     unknown codes go to ``store_dir``/redirect_hits_rejected.  Hits whose click is
     already stored are skipped, so reruns add nothing.  The classified hits are
     checkpointed once and both outputs are split from them.
     """
     session.prepare(spark)
     store = store_dir or session.run_folder(spark, "log_link_clicks")
-    classified = classify_hits(
-        read_table(spark, base_dir, "redirect_hits"), read_table(spark, base_dir, "links"), **headers
-    )
-    stored = sinks.read_if_exists(spark, f"{store}/link_clicks", None)
-    if stored is not None:
-        classified = classified.join(stored.select("request_id"), "request_id", "left_anti")
+    target, refused = table_path(store, "link_clicks"), f"{store}/redirect_hits_rejected"
+    hits = sinks.not_stored(read_table(spark, base_dir, "redirect_hits"), target, refused)
+    classified = classify_hits(hits, read_table(spark, base_dir, "links"), **headers)
     clicks, unknown = split_hits(sinks.materialize(classified))
-    sinks.append_by_day(clicks, f"{store}/link_clicks", "clicked_at", sort_by="link_id")
-    sinks.append(unknown, f"{store}/redirect_hits_rejected")
+    sinks.append_by_day(clicks, target, "clicked_at", sort_by="link_id")
+    sinks.append(unknown, refused)
     return clicks
 
 
@@ -432,17 +431,16 @@ def parse_tap_requests_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def log_button_taps_job(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """Log taps from the stored tap requests into ``store_dir``.
 
-    Taps are appended to ``store_dir``/button_clicks partitioned by UTC day; rejected
+    Taps are appended to ``store_dir``/button_clicks.parquet partitioned by UTC day; rejected
     requests go to ``store_dir``/tap_requests_rejected.  Requests already stored are
     skipped, so reruns add nothing.
     """
     session.prepare(spark)
     store = store_dir or session.run_folder(spark, "log_button_taps")
-    classified = classify_taps(read_table(spark, base_dir, "tap_requests"), read_table(spark, base_dir, "campaigns"))
-    stored = sinks.read_if_exists(spark, f"{store}/button_clicks", None)
-    if stored is not None:
-        classified = classified.join(stored.select("request_id"), "request_id", "left_anti")
+    target, refused = table_path(store, "button_clicks"), f"{store}/tap_requests_rejected"
+    requests = sinks.not_stored(read_table(spark, base_dir, "tap_requests"), target, refused)
+    classified = classify_taps(requests, read_table(spark, base_dir, "campaigns"))
     taps, rejected = split_taps(sinks.materialize(classified))
-    sinks.append_by_day(taps, f"{store}/button_clicks", "clicked_at", sort_by="button_name")
-    sinks.append(rejected, f"{store}/tap_requests_rejected")
+    sinks.append_by_day(taps, target, "clicked_at", sort_by="button_name")
+    sinks.append(rejected, refused)
     return taps

@@ -19,7 +19,8 @@ from clicktrail import schemas, session
 from clicktrail.functions.keys import uuid_from
 from clicktrail.operators.claims import first_claims
 from clicktrail.operators.events import one_per_id
-from clicktrail.sources.tables import read_table
+from clicktrail.sources import sinks
+from clicktrail.sources.tables import read_table, table_path
 
 DEFAULT_ACCOUNT = "default"
 TENANT_TABLES = ["campaigns", "links", "button_clicks"]
@@ -363,6 +364,15 @@ def inherit_click_tenant_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return inherit_click_tenant(read_table(spark, base_dir, "link_clicks"), read_table(spark, base_dir, "links"))
 
 
+def _write_table(rows: DataFrame, store: str, name: str) -> None:
+    """Write a new table; events keep their day folders, so that reports still skip days."""
+    path, sort_by = table_path(store, name), {"link_clicks": "link_id", "button_clicks": "button_name"}.get(name)
+    if sort_by:
+        sinks.append_by_day(rows, path, "clicked_at", sort_by, mode="errorifexists")
+    else:
+        rows.write.mode("errorifexists").parquet(path)
+
+
 def migrate_tenants_job(
     spark: SparkSession, base_dir: str, store_dir: str | None = None, run_time: dt.datetime | None = None
 ) -> DataFrame:
@@ -383,7 +393,7 @@ def migrate_tenants_job(
         run_time or _run_time(),
     )
     for name in ["accounts", "campaigns", "links", "button_clicks", "link_clicks"]:
-        out[name].write.mode("errorifexists").parquet(f"{store}/{name}.parquet")
+        _write_table(out[name], store, name)
     return out["changes"]
 
 
@@ -400,8 +410,8 @@ def delete_links_job(spark: SparkSession, base_dir: str, ids: DataFrame, store_d
     store = store_dir or session.run_folder(spark, "delete_links")
     links, clicks = read_table(spark, base_dir, "links"), read_table(spark, base_dir, "link_clicks")
     kept_links, kept_clicks, removed = delete_links(ids, links, clicks)
-    kept_links.write.mode("errorifexists").parquet(f"{store}/links.parquet")
-    kept_clicks.write.mode("errorifexists").parquet(f"{store}/link_clicks.parquet")
+    _write_table(kept_links, store, "links")
+    _write_table(kept_clicks, store, "link_clicks")
     return removed
 
 

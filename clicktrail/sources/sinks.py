@@ -46,7 +46,18 @@ def read_if_exists(spark: SparkSession, folder: str | None, schema) -> DataFrame
         return None
 
 
-def append_by_day(df: DataFrame, folder: str, time_column: str, sort_by: str | None = None) -> None:
+def not_stored(requests: DataFrame, *folders: str) -> DataFrame:
+    """Requests whose ``request_id`` is in none of the folders written so far."""
+    for folder in folders:
+        stored = read_if_exists(requests.sparkSession, folder, "request_id string")
+        if stored is not None:
+            requests = requests.join(stored.select("request_id"), "request_id", "left_anti")
+    return requests
+
+
+def append_by_day(
+    df: DataFrame, folder: str, time_column: str, sort_by: str | None = None, mode: str = "append"
+) -> None:
     """Append rows partitioned by the UTC day of ``time_column``.
 
     A ``rebalance`` on the day lets adaptive execution size the write tasks: each
@@ -58,7 +69,7 @@ def append_by_day(df: DataFrame, folder: str, time_column: str, sort_by: str | N
     with_day = df.withColumn("day", F.to_date(F.col(time_column))).hint("rebalance", "day")
     if sort_by is not None:
         with_day = with_day.sortWithinPartitions("day", sort_by)
-    with_day.write.mode("append").partitionBy("day").parquet(folder)
+    with_day.write.mode(mode).partitionBy("day").parquet(folder)
 
 
 def append(df: DataFrame, folder: str) -> None:

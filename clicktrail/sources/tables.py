@@ -31,15 +31,19 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.getFileStatus(jvm_path).isDirectory())
 
 
-def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a table as a file stream, in file order, with its declared schema.
 
+    Each micro-batch takes all files that are waiting, or at most ``max_files_per_trigger``.
+
     A table stored as a folder streams that folder; a table stored as one file
     streams its parent folder filtered to that file name.  New files appended to the
     folder are picked up by later micro-batches.
     """
     path = table_path(base_dir, name)
-    reader = spark.readStream.schema(schemas.TABLES[name]).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schemas.TABLES[name])
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir.rstrip("/"))

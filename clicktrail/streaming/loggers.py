@@ -15,11 +15,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
-from clicktrail import session
+from clicktrail import schemas, session
 from clicktrail.plans import ingest
 from clicktrail.sources import sinks
-from clicktrail.sources.tables import read_table, stream_table
+from clicktrail.sources.tables import read_table, stream_table, table_path
 
 
 def _batch_days(batch: DataFrame, time_column: str) -> list:
@@ -51,7 +52,7 @@ def start_click_logger(
 ) -> StreamingQuery:
     """Log a stream of redirect hits as clicks under ``store_dir``.
 
-    Clicks go to ``link_clicks`` (partitioned by UTC day), unknown-code hits to
+    Clicks go to ``link_clicks.parquet`` (partitioned by UTC day), unknown-code hits to
     ``redirect_hits_rejected`` (partitioned by day of arrival, replayable).  The
     stream's checkpoint lives in ``store_dir``/_checkpoints/clicks.
     """
@@ -61,7 +62,7 @@ def start_click_logger(
         days = _batch_days(batch, "received_at")
         classified = ingest.classify_hits(batch, load_links()).persist()
         clicks, unknown = ingest.split_hits(classified)
-        sinks.append_by_day(_not_stored(clicks, f"{store_dir}/link_clicks", days), f"{store_dir}/link_clicks", "clicked_at", sort_by="link_id")
+        sinks.append_by_day(_not_stored(clicks, table_path(store_dir, "link_clicks"), days), table_path(store_dir, "link_clicks"), "clicked_at", sort_by="link_id")
         sinks.append_by_day(
             _not_stored(unknown, f"{store_dir}/redirect_hits_rejected", days),
             f"{store_dir}/redirect_hits_rejected",
@@ -82,7 +83,7 @@ def start_tap_logger(
 ) -> StreamingQuery:
     """Log a stream of tap requests as taps under ``store_dir``.
 
-    Taps go to ``button_clicks`` (partitioned by UTC day); rejected requests, with
+    Taps go to ``button_clicks.parquet`` (partitioned by UTC day); rejected requests, with
     their reason and arrival time, to ``tap_requests_rejected``.
     """
 
@@ -91,7 +92,7 @@ def start_tap_logger(
         days = _batch_days(batch, "received_at")
         classified = ingest.classify_taps(batch, load_campaigns()).persist()
         taps, rejected = ingest.split_taps(classified)
-        sinks.append_by_day(_not_stored(taps, f"{store_dir}/button_clicks", days), f"{store_dir}/button_clicks", "clicked_at", sort_by="button_name")
+        sinks.append_by_day(_not_stored(taps, table_path(store_dir, "button_clicks"), days), table_path(store_dir, "button_clicks"), "clicked_at", sort_by="button_name")
         sinks.append_by_day(
             _not_stored(rejected, f"{store_dir}/tap_requests_rejected", days),
             f"{store_dir}/tap_requests_rejected",
@@ -103,6 +104,12 @@ def start_tap_logger(
     return _run(requests, handle, f"{store_dir}/_checkpoints/taps", available_now)
 
 
+def _logged(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
+    """What a logger has stored so far, which may be nothing."""
+    schema = StructType([StructField("request_id", StringType()), *schemas.TABLES[name].fields])
+    return spark.read.schema(schema).parquet(table_path(store_dir, name))
+
+
 def stream_link_clicks_job(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """Stream the stored redirect hits through the click logger until caught up; return the clicks."""
     session.prepare(spark)
@@ -111,7 +118,7 @@ def stream_link_clicks_job(spark: SparkSession, base_dir: str, store_dir: str |
         stream_table(spark, base_dir, "redirect_hits"), lambda: read_table(spark, base_dir, "links"), store
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{store}/link_clicks").select(*ingest.LOGGED_CLICK_COLUMNS)
+    return _logged(spark, store, "link_clicks").select(*ingest.LOGGED_CLICK_COLUMNS)
 
 
 def stream_button_taps_job(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -122,7 +129,7 @@ def stream_button_taps_job(spark: SparkSession, base_dir: str, store_dir: str |
         stream_table(spark, base_dir, "tap_requests"), lambda: read_table(spark, base_dir, "campaigns"), store
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{store}/button_clicks").select(*ingest.LOGGED_TAP_COLUMNS)
+    return _logged(spark, store, "button_clicks").select(*ingest.LOGGED_TAP_COLUMNS)
 
 
 def replay_rejected_hits(spark: SparkSession, store_dir: str, links: DataFrame) -> DataFrame:
@@ -137,9 +144,9 @@ def replay_rejected_hits(spark: SparkSession, store_dir: str, links: DataFrame)
         "request_id", "received_at", "code", "headers"
     )
     classified = ingest.classify_hits(rejected, links)
-    stored = sinks.read_if_exists(spark, f"{store_dir}/link_clicks", None)
+    stored = sinks.read_if_exists(spark, table_path(store_dir, "link_clicks"), None)
     if stored is not None:
         classified = classified.join(stored.select("request_id"), "request_id", "left_anti")
     clicks, _ = ingest.split_hits(sinks.materialize(classified))
-    sinks.append_by_day(clicks, f"{store_dir}/link_clicks", "clicked_at", sort_by="link_id")
+    sinks.append_by_day(clicks, table_path(store_dir, "link_clicks"), "clicked_at", sort_by="link_id")
     return clicks

@@ -107,38 +107,48 @@ def start_click_summary(
     return writer.start()
 
 
+def _activity_from_totals(links: DataFrame, totals: DataFrame) -> DataFrame:
+    """Per (button, mobile): taps and clicks with their latest times."""
+    named = links.where(F.col("campaign_button_name").isNotNull()).select(
+        F.col("id").alias("link_id"), F.col("campaign_button_name").alias("button_name"), "mobile_number"
+    )
+    clicked = totals.where("kind = 'click'").select("kind", "link_id", "n", "last").join(named, "link_id")
+    is_tap = F.col("kind") == "tap"
+    return (
+        totals.where("kind = 'tap'").drop("link_id").unionByName(clicked.drop("link_id"))
+        .groupBy("button_name", "mobile_number")
+        .agg(
+            F.sum(F.when(is_tap, F.col("n")).otherwise(0)).alias("taps"),
+            F.max(F.when(is_tap, F.col("last"))).alias("last_tap"),
+            F.sum(F.when(is_tap, 0).otherwise(F.col("n"))).alias("clicks"),
+            F.max(F.when(~is_tap, F.col("last"))).alias("last_click"),
+        )
+    )
+
+
 def start_button_funnel(
     taps: DataFrame, clicks: DataFrame, load_links, store_dir: str, *, available_now: bool = True
 ) -> StreamingQuery:
     """Keep ``store_dir``/funnel equal to the all-time tap-to-click funnel.
 
-    Clicks take their link's button and mobile through a stream-static join with the
-    links that name a button; both streams then share one deduplicated per-(button,
-    mobile) state.
+    The state counts clicks per link, and taps per button and mobile.  Clicks meet the
+    links only when the funnel is written, with the links as they then stand, so a click
+    that arrives before its link counts as soon as the link is stored.
     """
     session.use_disk_backed_state(taps.sparkSession)
-    links = load_links().where(F.col("campaign_button_name").isNotNull()).select(
-        F.col("id").alias("link_id"), F.col("campaign_button_name").alias("button_name"), "mobile_number"
-    )
-    tap_events = taps.select(
-        F.lit("tap").alias("kind"), "id", "button_name", "mobile_number", F.col("clicked_at").alias("at")
-    )
-    click_events = clicks.select("id", "link_id", "clicked_at").join(links, "link_id").select(
-        F.lit("click").alias("kind"), "id", "button_name", "mobile_number", F.col("clicked_at").alias("at")
-    )
-    events = tap_events.unionByName(click_events).dropDuplicates(["kind", "id"])
-    is_tap = F.col("kind") == "tap"
-    state = events.groupBy("button_name", "mobile_number").agg(
-        F.count_if(is_tap).alias("taps"),
-        F.max(F.when(is_tap, F.col("at"))).alias("last_tap"),
-        F.count_if(~is_tap).alias("clicks"),
-        F.max(F.when(~is_tap, F.col("at"))).alias("last_click"),
+    none = F.lit(None).cast("string")
+    tap_events = taps.select("id", none.alias("link_id"), "button_name", "mobile_number", "clicked_at")
+    click_events = clicks.select("id", "link_id", none.alias("button_name"), none.alias("mobile_number"), "clicked_at")
+    events = tap_events.withColumn("kind", F.lit("tap")).unionByName(click_events.withColumn("kind", F.lit("click")))
+    keys = ["kind", "link_id", "button_name", "mobile_number"]
+    state = events.dropDuplicates(["kind", "id"]).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.max("clicked_at").alias("last")
     )
-    values = ["taps", "last_tap", "clicks", "last_click"]
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        current = merge_state(changed, f"{store_dir}/activity", batch_id, ["button_name", "mobile_number"], values)
-        _write_version(funnel_from_activity(current).select(*FUNNEL_COLUMNS), f"{store_dir}/funnel", batch_id)
+        current = merge_state(changed, f"{store_dir}/activity", batch_id, keys, ["n", "last"])
+        act = _activity_from_totals(load_links(), current)
+        _write_version(funnel_from_activity(act).select(*FUNNEL_COLUMNS), f"{store_dir}/funnel", batch_id)
 
     writer = (
         state.writeStream.outputMode("update")

@@ -40,7 +40,6 @@ def skewed_dir(spark, small_dir):
         ("links_report", C.links_report_job),
         ("link_click_log", C.link_click_log_job),
         ("all_buttons_click_detail", C.all_buttons_click_detail_job),
-        ("button_funnel_summary", U.button_funnel_summary_job),
         ("button_mobile_activity", U.button_mobile_activity_job),
         ("all_buttons_not_url_detail", U.all_buttons_not_url_detail_job),
     ],
@@ -58,3 +57,18 @@ def test_search_term_escapes():
     assert like_pattern("a\\b") == "%ab%"
     assert like_pattern("end\\") == "%end%"
     assert like_pattern("x\\\\y") == "%x\\\\y%"
+
+
+def test_funnel_under_skew_equals_a_plain_count(spark, skewed_dir):
+    taps, links, clicks = (
+        read_table(spark, skewed_dir, name).toPandas() for name in ("button_clicks", "links", "link_clicks")
+    )
+    taps, clicks = taps.drop_duplicates("id"), clicks.drop_duplicates("id")
+    clicks = clicks.merge(links[links.campaign_button_name.notna()], left_on="link_id", right_on="id")
+    expected = {}
+    for button in {*taps.button_name, *clicks.campaign_button_name}:
+        own_taps, own_clicks = taps[taps.button_name == button], clicks[clicks.campaign_button_name == button]
+        tappers, clickers = set(own_taps.mobile_number.dropna()), set(own_clicks.mobile_number.dropna())
+        expected[button] = (len(own_taps), len(tappers), len(own_clicks), len(clickers), len(tappers - clickers))
+    found = U.button_funnel_summary_job(spark, skewed_dir).collect()
+    assert {r.button_name: tuple(r)[1:6] for r in found} == expected

@@ -36,7 +36,7 @@ def test_click_logger_equals_batch_and_survives_restart(spark, small_dir):
     links = read_table(spark, small_dir, "links")
     for _ in range(2):
         loggers.start_click_logger(stream_table(spark, source, "redirect_hits"), lambda: links, store).awaitTermination()
-    streamed = spark.read.parquet(f"{store}/link_clicks")
+    streamed = spark.read.parquet(f"{store}/link_clicks.parquet")
     batch, _ = I.log_link_clicks(read_table(spark, small_dir, "redirect_hits"), links)
     cols = ["request_id", "id", "link_id", "clicked_at", "ip", "user_agent", "country", "city", "account_id"]
     assert rows(streamed, *cols) == rows(batch, *cols)
@@ -146,12 +146,12 @@ def test_hits_before_their_link_are_replayed(spark, small_dir):
     early = links.where(F.xxhash64("id") % 3 != 0)
     store = tempfile.mkdtemp(prefix="store-")
     loggers.start_click_logger(stream_table(spark, small_dir, "redirect_hits"), lambda: early, store).awaitTermination()
-    first = spark.read.parquet(f"{store}/link_clicks").count()
+    first = spark.read.parquet(f"{store}/link_clicks.parquet").count()
     replayed = loggers.replay_rejected_hits(spark, store, links).count()
     again = loggers.replay_rejected_hits(spark, store, links).count()
     batch, _ = I.log_link_clicks(hits, links)
     assert replayed > 0 and again == 0
-    assert first + replayed == batch.count() == spark.read.parquet(f"{store}/link_clicks").count()
+    assert first + replayed == batch.count() == spark.read.parquet(f"{store}/link_clicks.parquet").count()
 
 
 def test_live_summaries_resume_after_restart(spark, small_dir):
@@ -195,7 +195,7 @@ def test_tap_logger_equals_batch_and_survives_restart(spark, small_dir):
     campaigns = read_table(spark, small_dir, "campaigns")
     for _ in range(2):
         loggers.start_tap_logger(stream_table(spark, source, "tap_requests"), lambda: campaigns, store).awaitTermination()
-    streamed = spark.read.parquet(f"{store}/button_clicks")
+    streamed = spark.read.parquet(f"{store}/button_clicks.parquet")
     batch, rejected = I.log_button_taps(read_table(spark, small_dir, "tap_requests"), campaigns)
     cols = ["request_id", "id", "button_name", "mobile_number", "clicked_at", "account_id"]
     assert rows(streamed, *cols) == rows(batch, *cols)
