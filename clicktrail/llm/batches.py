@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from clicktrail.session import checkpoint_root, prepare, run_folder
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 
 def start(spark: SparkSession) -> SparkSession:

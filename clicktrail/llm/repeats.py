@@ -29,7 +29,7 @@ class _Powers:
     def need(self, count: int) -> None:
         if len(self.up) < count:
             for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
-                steps = np.full(2 * count, base, np.uint64)
+                steps = np.full(max(count, 1 << _PLACE_BITS), base, np.uint64)
                 steps[0] = 1
                 setattr(self, name, np.cumprod(steps))
 

@@ -17,7 +17,8 @@ _LETTER = "A-Za-zÀ-ÖØ-öø-ɏ"
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 _INNER = re.compile(rf"(?<=\S)(?=[ \t\r\n])|(?<=[{_LETTER}])(?=[,.])")
-_MOST_PIECES = 300_000
+_MOST_PIECES = 250_000
+_MOST_PARTS = 100_000
 _PLAIN = re.compile("( ?)([A-Za-zÀ-ÖØ-öø-ÿ]+)")
 _BATCH_CHARS = 1 << 20
 
@@ -67,7 +68,7 @@ class WordEncoder:
     def _learn(self, pieces: set[str]) -> None:
         parts = {piece: _INNER.split(piece) for piece in pieces}
         new = {part for several in parts.values() for part in several}.difference(self._parts)
-        if len(self._parts) + len(new) > _MOST_PIECES:
+        if len(self._parts) + len(new) > _MOST_PARTS:
             self._parts.clear()
             new = {part for several in parts.values() for part in several}
         others = []

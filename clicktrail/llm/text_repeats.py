@@ -17,7 +17,8 @@ from clicktrail.llm.words import joined, mixed
 
 LENGTH = 400
 SORTED_TOGETHER = 500
-_PART_BYTES = 1 << 20
+_PART_BYTES = 1 << 19
+_ROWS = 1000
 
 
 def _map(df: DataFrame, function, schema: str) -> DataFrame:
@@ -111,8 +112,9 @@ def _counted_repeats(kinds: DataFrame, length: int) -> DataFrame:
     """The same for anchors with too many different segments for one task: windows are counted by their hashes."""
 
     def run(batches):
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
+        parts = (batch.slice(i, _ROWS) for batch in batches for i in range(0, batch.num_rows, _ROWS))
+        for part in parts:
+            table = pa.Table.from_batches([part])
             segment, within, at, distance = _windows(table)
             prefix = Suffixes(b"".join(table.column("bytes").to_pylist()), length)
             anchor = table.column("anchor").to_numpy()[segment]
