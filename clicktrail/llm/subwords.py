@@ -11,15 +11,16 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterable
 
 
 _LETTER = "A-Za-zÀ-ÖØ-öø-ɏ"
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 _INNER = re.compile(rf"(?<=\S)(?=[ \t\r\n])|(?<=[{_LETTER}])(?=[,.])")
-_MOST_PIECES = 250_000
-_MOST_PARTS = 100_000
-_PLAIN = re.compile("( ?)([A-Za-zÀ-ÖØ-öø-ÿ]+)")
+_MOST_CHARS = 16_000_000  # about 400,000 words
+_PIECE_CHARS = 30  # what remembering a piece costs beside its characters
+_PLAIN = re.compile("( ?)([A-Za-zÀ-ÖØ-öø-ÿ]+)").fullmatch
 _BATCH_CHARS = 1 << 20
 
 
@@ -39,7 +40,7 @@ class WordEncoder:
         self._spell = _byte_letters()
         self._lower = self._tokenizer.normalizer is not None  # then spaces are dropped, too
         self._known: dict[str, bytes] = {}
-        self._parts: dict[str, bytes] = {}
+        self._held = 0
 
     def ids(self, text: str) -> bytes:
         return b"".join(self.pieces([text])[0])
@@ -51,9 +52,10 @@ class WordEncoder:
         """For each text, the ids of its pieces."""
         cut = [_cut(text) for text in texts]
         missing = set().union(*cut).difference(self._known)
-        if len(self._known) + len(missing) > _MOST_PIECES:
+        self._held += sum(map(len, missing)) + _PIECE_CHARS * len(missing)
+        if self._held > _MOST_CHARS:
             self._known.clear()
-            missing = set().union(*cut)
+            self._held, missing = 0, set().union(*cut)
         self._learn(missing)
         known = self._known.__getitem__
         return [list(map(known, pieces)) for pieces in cut]
@@ -65,24 +67,26 @@ class WordEncoder:
             word = word.encode().decode("latin-1").translate(self._spell)
         return array("I", [token.id for token in self._tokenizer.model.tokenize(word)]).tobytes()
 
-    def _learn(self, pieces: set[str]) -> None:
-        parts = {piece: _INNER.split(piece) for piece in pieces}
-        new = {part for several in parts.values() for part in several}.difference(self._parts)
-        if len(self._parts) + len(new) > _MOST_PARTS:
-            self._parts.clear()
-            new = {part for several in parts.values() for part in several}
+    def _learn(self, pieces: Iterable[str]) -> None:
+        parts = {piece: _INNER.split(piece) for piece in self._without_words(pieces)}
+        new = {part for several in parts.values() for part in several}.difference(self._known)
+        for batch in _by_size(self._without_words(new)):
+            for part, found in zip(batch, self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)):
+                self._known[part] = array("I", found.ids).tobytes()
+        for piece, several in parts.items():
+            if len(several) > 1:
+                self._known[piece] = b"".join([self._known[part] for part in several])
+
+    def _without_words(self, pieces: Iterable[str]) -> list[str]:
+        """Learn the plain words among ``pieces`` and return the others."""
         others = []
-        for part in new:
-            plain = _PLAIN.fullmatch(part)
+        for piece in pieces:
+            plain = _PLAIN(piece)
             if plain:
-                self._parts[part] = self._word(*plain.groups())
+                self._known[piece] = self._word(*plain.groups())
             else:
-                others.append(part)
-        for batch in _by_size(others):
-            for part, found in zip(batch, self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)):
-                self._parts[part] = array("I", found.ids).tobytes()
-        for piece, several in parts.items():
-            self._known[piece] = b"".join([self._parts[part] for part in several])
+                others.append(piece)
+        return others
 
 
 def _cut(text: str) -> list[str]:

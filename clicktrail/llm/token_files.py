@@ -96,7 +96,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     ``start`` counts the ids of all documents before it; ``ids`` are little-endian unsigned
     32-bit integers.
     """
-    schema = "part long, doc_id long, in_part long, n_tokens long, ids binary"
+    schema = "doc_id long, start long, n_tokens long, ids binary"
     arrow = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,7 +112,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 ends = np.cumsum(row["doc_lengths"])
                 starts = ends - row["doc_lengths"]
                 columns = [
-                    [row["part"]] * len(ends), row["doc_ids"], starts + row["ids_before"], row["doc_lengths"],
+                    row["doc_ids"], starts + row["ids_before"] + row["before"], row["doc_lengths"],
                     [ids[4 * a : 4 * b] for a, b in zip(starts, ends)],
                 ]
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow)], schema=arrow)
@@ -122,10 +122,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     parts = chunks.groupBy("part").agg(F.sum("n_ids").alias("n")).select(
         "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")
     )  # a row for each part file
-    return (
-        chunks.mapInArrow(run, schema).join(parts, "part")
-        .select("doc_id", (F.col("before") + F.col("in_part")).alias("start"), "n_tokens", "ids")
-    )
+    return chunks.join(parts, "part").mapInArrow(run, schema)
 
 
 def token_files_job(spark: SparkSession, folder: str, tokenizer_dir: str | None = None, path: str | None = None) -> DataFrame:
