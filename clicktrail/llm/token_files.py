@@ -121,8 +121,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = chunks.groupBy("part").agg(F.sum("n_ids").alias("n")).select(
         "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")
-    )  # a row for each part file
-    return chunks.join(parts, "part").mapInArrow(run, schema)
+    )
+    # parts has one row for each task that wrote, so it is small whatever the corpus
+    return chunks.join(F.broadcast(parts), "part").mapInArrow(run, schema)
 
 
 def token_files_job(spark: SparkSession, folder: str, tokenizer_dir: str | None = None, path: str | None = None) -> DataFrame:
