@@ -87,8 +87,8 @@ def pack(docs: DataFrame, tokenizer: str, limits: Limits = Limits(), end_id: int
     and ``offset`` where it lies.  Each document ends with ``end_id``, so a null or empty
     text still gives one id.  ``prompt_tokens`` names a column with the number of leading
     ids that bear no loss (null: 0), as in instruction data; without it all bear loss.
-    Every task packs its own rows, holding at most 128 open documents, and leaves at
-    most one sequence partly filled besides those that reach another limit first.  Other
+    Every task packs its own rows.  It closes a sequence once 128 documents are open that can
+    reach one of the limits together, so only its last sequence may reach none.  Other
     columns are ignored, repeated rows are packed each, and an empty table gives no rows.
     """
     if min(limits.tokens, limits.segments, limits.loss_tokens) < 1:
@@ -102,14 +102,17 @@ def pack(docs: DataFrame, tokenizer: str, limits: Limits = Limits(), end_id: int
         sequence = TaskContext.get().partitionId() << 40
         pool: list[Piece] = []
         rows: list[tuple] = []
+        tokens = loss = 0  # in the pool
 
         def close() -> None:
-            nonlocal sequence
+            nonlocal sequence, tokens, loss
             offset = 0
             for p in fill(pool, limits):
                 ids = memoryview(p.ids)[4 * p.start : 4 * (p.start + p.length)]
                 rows.append((p.doc, p.start, p.length, zlib.crc32(ids), len(p.ids) // 4, sequence, offset, p.loss()))
                 offset += p.length
+                loss -= p.loss()
+            tokens -= offset
             sequence += 1
 
         def flush() -> pa.RecordBatch:
@@ -121,7 +124,11 @@ def pack(docs: DataFrame, tokenizer: str, limits: Limits = Limits(), end_id: int
             for doc, text, lead in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "lead"))):
                 ids = encode.ids(text) + end
                 pool.append(Piece(doc, ids, 0, len(ids) // 4, lead))
-                while len(pool) >= _POOL:
+                tokens += pool[-1].length
+                loss += pool[-1].loss()
+                while len(pool) >= _POOL and (
+                    tokens >= limits.tokens or len(pool) >= limits.segments or loss >= limits.loss_tokens
+                ):
                     close()
             if rows:
                 yield flush()

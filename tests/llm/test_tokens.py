@@ -56,6 +56,15 @@ def test_packing_places_every_id_once_within_the_limits(docs, limits):
         assert sequence.loss_tokens.sum() <= limits.loss_tokens
 
 
+def test_short_documents_fill_their_sequences(spark):
+    titles = spark.createDataFrame([(i, None if i % 2 else "") for i in range(1000)], "doc_id long, text string").coalesce(1)
+    tokenizer = tokenizer_path("word_bpe_49k.json")
+    sizes = packing.pack(titles, tokenizer).groupBy("sequence_id").count().orderBy("sequence_id").collect()
+    assert [r["count"] for r in sizes] == [256, 256, 256, 232]
+    sizes = packing.pack(titles, tokenizer, packing.Limits(400, 900, 400)).groupBy("sequence_id").count().orderBy("sequence_id").collect()
+    assert [r["count"] for r in sizes] == [400, 400, 200]
+
+
 def test_token_files_give_back_every_id_in_order(spark, docs, tmp_path):
     path = str(tmp_path / "tokens")
     token_files.write_token_files(docs.repartition(3), tokenizer_path("byte_bpe_50k.json"), path)
