@@ -4,11 +4,13 @@ Chosen-path similarity join: every distinct set is described by 64 minwise token
 each of several independent trees, documents branch by one chosen token after another;
 two sets stay together at each branching with a chance equal to their likeness.  A node
 small enough for one task is compared exhaustively, first by its minwise tokens and then,
-where those leave a chance, on the full sets.  Larger nodes branch further.
+where those leave a chance, on the full sets.  Larger nodes are parted further until every
+pair that could connect two groups has met.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,8 +26,10 @@ from clicktrail.llm.components import Joined, connected_components
 from clicktrail.llm.words import WordHashes, mixed, shingle_set
 
 TOKENS = 64
-TREES = 14
-FIRST_DEPTH = 3
+DEPTHS = (3, 6, 8)
+DEALT_TREES = 4
+MISSED = 2e-5
+MOST_TREES = 320
 NODE_ROWS = 200
 _FACTORS = mixed(np.arange(1, TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
 _HASHES = WordHashes()
@@ -57,60 +61,132 @@ def _described(docs: DataFrame, size: int) -> DataFrame:
     return map_batches(docs.select("doc_id", text_column()), describe, "doc_id long, n_shingles long, set_hash long, tokens binary")
 
 
-def _nodes(sets: DataFrame, depth: int) -> DataFrame:
-    """``node, doc_id, tree``: the node that each row's set reaches at ``depth`` in the row's tree."""
-    orders = [np.random.default_rng(tree).permutation(TOKENS) for tree in range(TREES)]
+def trees_needed(depth: int, likeness: float) -> int:
+    """So many trees that two sets of this likeness share a node at ``depth`` in one of them, but for a chance of 0.00002.
+
+    At most 320, which is enough from a likeness of 0.6 at the first depth.
+    """
+    chances = [math.comb(TOKENS, n) * likeness**n * (1 - likeness) ** (TOKENS - n) for n in range(TOKENS + 1)]
+    meet = np.array([math.comb(n, depth) for n in range(TOKENS + 1)]) / math.comb(TOKENS, depth)
+    return next((trees for trees in range(1, MOST_TREES) if np.dot(chances, (1 - meet) ** trees) < MISSED), MOST_TREES)
+
+
+def _nodes(sets: DataFrame, depth: int, trees: int) -> DataFrame:
+    """``node, doc_id, tree``: the node that each set reaches at ``depth`` in every tree."""
+    orders = [np.random.default_rng((depth, tree)).permutation(TOKENS)[:depth] for tree in range(trees)]
 
     def place(batch):
         tokens = np.frombuffer(b"".join(batch.column("tokens").to_pylist()), np.uint64).reshape(-1, TOKENS)
-        trees = batch.column("tree").to_numpy()
-        path = np.zeros(len(tokens), np.uint64)
-        for level in range(depth):
-            chosen = np.array([order[level] for order in orders])[trees]
-            path = mixed(path + tokens[np.arange(len(tokens)), chosen])
+        paths = np.repeat(np.arange(trees, dtype=np.uint64)[:, None] + np.uint64(depth << 32), len(tokens), axis=1)
+        for path, order in zip(paths, orders):
+            for chosen in order:
+                path[:] = mixed(path + tokens[:, chosen])
         return {
-            "node": mixed(path + trees.astype(np.uint64)).view(np.int64),
-            "doc_id": batch.column("doc_id"),
-            "tree": trees,
+            "node": paths.reshape(-1).view(np.int64),
+            "doc_id": np.tile(batch.column("doc_id").to_numpy(), trees),
+            "tree": np.repeat(np.arange(trees, dtype=np.int32), len(tokens)),
         }
 
-    return map_batches(sets, place, "node long, doc_id long, tree int")
+    return map_batches(sets.select("doc_id", "tokens"), place, "node long, doc_id long, tree int")
+
+
+def _dealt(large: DataFrame) -> DataFrame:
+    """``node, doc_id``: large nodes dealt into small ones that share one member, which joins what is alike throughout."""
+    blocks = F.ceil(F.col("size") / (NODE_ROWS - 1))
+    block = F.when(F.col("doc_id") == F.col("first"), F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(
+        F.array(F.pmod(F.xxhash64("node", "doc_id"), blocks))
+    )
+    return large.select("node", "doc_id", F.explode(block).alias("block")).select(F.xxhash64("node", "block").alias("node"), "doc_id")
+
+
+def _with_outsiders(large: DataFrame, parts: DataFrame) -> DataFrame:
+    """``node, doc_id, inside, insiders, outsiders`` of large nodes whose members are not all connected yet.
+
+    Insiders belong to the node's largest part.
+    """
+    named = large.select("node", "doc_id").join(parts, "doc_id")
+    counted = named.groupBy("node", "part").agg(F.count("*").alias("count"))
+    most = counted.groupBy("node").agg(F.max(F.struct("count", "part")).alias("most"), F.sum("count").alias("size"))
+    most = most.select("node", F.col("most.part").alias("main"), F.col("most.count").alias("insiders"), "size")
+    open_nodes = most.where("size > insiders").withColumn("outsiders", F.col("size") - F.col("insiders"))
+    return named.join(open_nodes, "node").select("node", "doc_id", (F.col("part") == F.col("main")).alias("inside"), "insiders", "outsiders")
+
+
+def _crossed(nodes: DataFrame) -> DataFrame:
+    """``node, doc_id``: small nodes in which every outsider meets every insider and every other outsider."""
+    half = NODE_ROWS // 2
+    dealt = nodes.select(
+        "node", "doc_id", "inside", F.ceil(F.col("insiders") / half).alias("ins"), F.ceil(F.col("outsiders") / half).alias("outs")
+    ).withColumn("own", F.pmod(F.xxhash64("node", "doc_id"), F.when(F.col("inside"), F.col("ins")).otherwise(F.col("outs"))))
+    cells = F.expr(
+        """CASE WHEN inside THEN transform(sequence(0L, outs - 1), o -> struct(o AS a, own AS b))
+        ELSE concat(transform(sequence(0L, ins - 1), i -> struct(own AS a, i AS b)),
+            transform(filter(sequence(0L, outs - 1), o -> o != own), o -> struct(least(o, own) AS a, ins + greatest(o, own) AS b))) END"""
+    )
+    return dealt.select("node", "doc_id", F.explode(cells).alias("cell")).select(F.xxhash64("node", "cell").alias("node"), "doc_id")
 
 
-def _small_nodes(sets: DataFrame) -> DataFrame:
-    """``node, doc_id`` of every node with 2 to 200 sets; larger ones branch until they are small.
+def _links(sets: DataFrame, docs: DataFrame, size: int, likeness: float) -> DataFrame:
+    """``doc_id, other``: confirmed links, enough of them to connect what is linked.
 
-    Sets that all 64 tokens fail to part are dealt into small nodes that share one member.
+    Small nodes are compared at once.  Large ones are first dealt into small ones, which
+    connects groups of near copies however large.  Then only pairs with an outsider of the
+    node's largest group can matter: few outsiders meet all members, and where they are many,
+    the node's sets branch again, deeper and in more trees.  What the last depth leaves
+    is compared in full.
     """
-    depth, small = FIRST_DEPTH, None
-    rows = sets.select("doc_id", "tokens", F.explode(F.array(*(F.lit(t) for t in range(TREES)))).alias("tree"))
-    while True:
-        placed = stored(_nodes(rows, depth), "near-duplicate-nodes")
+    waiting, crossed, links = sets, None, None
+    parts = sets.select("doc_id", F.col("doc_id").alias("part"))
+    for depth in DEPTHS:
+        placed = stored(_nodes(waiting, depth, trees_needed(depth, likeness)), "near-duplicate-nodes")
         sizes = placed.groupBy("node").agg(
-            F.count("*").alias("size"), F.min("doc_id").alias("first"), F.sum(F.xxhash64("doc_id") % 2**40).alias("members")
+            F.count("*").alias("size"),
+            F.min("doc_id").alias("first"),
+            F.sum(F.xxhash64("doc_id") % 2**40).alias("members"),
+            F.struct(F.min("tree").alias("tree"), "node").alias("place"),
         )
-        sizes = stored(sizes.where("size > 1"), "near-duplicate-nodes")
         # trees often gather the same documents again; one such node is enough
-        once = sizes.where(F.col("size") <= NODE_ROWS).groupBy("size", "first", "members").agg(F.min("node").alias("node"))
-        found = placed.join(once.select("node"), "node").select("node", "doc_id")
-        small = found if small is None else small.union(found)
-        large = sizes.where(F.col("size") > NODE_ROWS)
+        once = sizes.where("size > 1").groupBy("size", "first", "members").agg(F.min("place").alias("place"))
+        once = stored(once.select("size", "first", "place.*"), "near-duplicate-nodes")
+        nodes = placed.join(once.where(F.col("size") <= NODE_ROWS).select("node"), "node").select("node", "doc_id")
+        nodes = nodes if crossed is None else nodes.union(crossed)
+        large = once.where(F.col("size") > NODE_ROWS)
         if large.isEmpty():
-            return small
-        held = placed.join(large, "node")
-        if depth >= TOKENS:
-            blocks = F.ceil(F.col("size") / (NODE_ROWS - 1))
-            block = F.when(F.col("doc_id") == F.col("first"), F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(
-                F.array(F.pmod(F.xxhash64("doc_id"), blocks))
-            )
-            dealt = held.select("node", "doc_id", F.explode(block).alias("block"))
-            return small.union(dealt.select(F.xxhash64("node", "block").alias("node"), "doc_id"))
-        rows = held.select("doc_id", "tree").join(sets.select("doc_id", "tokens"), "doc_id").select("doc_id", "tokens", "tree")
-        depth = min(TOKENS, 2 * depth)
+            return _compared(nodes, sets, parts, docs, size, likeness, links)
+        large = stored(placed.drop("tree").join(large, "node"), "near-duplicate-nodes")
+        # a few trees connect near copies; the others then only look for what those missed
+        dealt = _dealt(large.where(F.col("tree") < DEALT_TREES))
+        links = _compared(nodes.union(dealt), sets, parts, docs, size, likeness, links)
+        components = connected_components(links, "doc_id", "other").withColumnRenamed("id", "doc_id")
+        parts = sets.select("doc_id").join(components, "doc_id", "left")
+        parts = stored(parts.select("doc_id", F.coalesce("component_id", "doc_id").alias("part")), "near-duplicate-groups")
+        rest = stored(_with_outsiders(large, parts), "near-duplicate-nodes")
+        few = F.lit(depth == DEPTHS[-1]) | (F.col("outsiders") <= NODE_ROWS // 2)
+        crossed, many = _crossed(rest.where(few)), rest.where(~few)
+        if many.isEmpty():
+            break
+        waiting = sets.join(many.select("doc_id").distinct(), "doc_id")
+    return links if rest.isEmpty() else _compared(crossed, sets, parts, docs, size, likeness, links)
+
+
+def _compared(
+    nodes: DataFrame, sets: DataFrame, parts: DataFrame, docs: DataFrame, size: int, likeness: float, links: DataFrame | None
+) -> DataFrame:
+    """The links found so far and those within ``nodes``."""
+    groups = stored(_likely(nodes, sets.join(parts, "doc_id"), likeness), "near-duplicate-groups")
+    members = groups.groupBy("node").agg(
+        F.count("*").alias("size"), F.min("doc_id").alias("least"), F.sum(F.xxhash64("doc_id") % 2**40).alias("members")
+    )
+    once = members.where("size > 1").groupBy("size", "least", "members").agg(F.min("node").alias("node"))
+    found = stored(_confirmed(groups.join(once.select("node"), "node"), docs, size, likeness), "near-duplicate-links")
+    return found if links is None else links.union(found)
 
 
 def _likely(nodes: DataFrame, sets: DataFrame, likeness: float) -> DataFrame:
-    """``node, doc_id``: within nodes, the groups of sets that their minwise tokens do not rule out."""
+    """``node, doc_id``: within nodes, the groups of sets that their minwise tokens do not rule out.
+
+    Sets of one ``part`` are connected already and not compared with each other.
+    """
     # four and a half standard deviations below the number of tokens that such sets share on average
     least = likeness * TOKENS - 4.5 * (TOKENS * likeness * (1 - likeness)) ** 0.5
     schema = "node long, doc_id long"
@@ -119,13 +195,15 @@ def _likely(nodes: DataFrame, sets: DataFrame, likeness: float) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, limits in whole_groups(batches, "node"):
             ids, names = table.column("doc_id").to_numpy(), table.column("node").to_numpy()
+            parts = table.column("part").to_numpy()
             marks = np.frombuffer(b"".join(table.column("marks").to_pylist()), np.uint8).reshape(-1, TOKENS)
             groups, docs = [], []
             for a, b in zip(limits, limits[1:]):
-                own = marks[a:b]
+                own, part = marks[a:b], parts[a:b]
                 joined, linked = Joined(b - a), set()
                 for i in range(b - a - 1):
-                    for j in np.flatnonzero((own[i + 1 :] == own[i]).sum(axis=1) >= least).tolist():
+                    alike = (own[i + 1 :] == own[i]).sum(axis=1) >= least
+                    for j in np.flatnonzero(alike & (part[i + 1 :] != part[i])).tolist():
                         joined.join(i, i + 1 + j)
                         linked |= {i, i + 1 + j}
                 for i in linked:
@@ -134,14 +212,16 @@ def _likely(nodes: DataFrame, sets: DataFrame, likeness: float) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(groups, pa.int64()), pa.array(docs, pa.int64())], schema=arrow)
 
     marks = map_batches(
-        sets.select("doc_id", "tokens"),
+        sets.select("doc_id", "tokens", "part"),
         lambda batch: {
             "doc_id": batch.column("doc_id"),
+            "part": batch.column("part"),
             "marks": [np.frombuffer(t, np.uint8)[::8].tobytes() for t in batch.column("tokens").to_pylist()],
         },
-        "doc_id long, marks binary",
+        "doc_id long, part long, marks binary",
     )
-    return nodes.join(marks, "doc_id").select("node", "doc_id", "marks").repartition("node").sortWithinPartitions("node").mapInArrow(run, schema)
+    members = nodes.join(marks, "doc_id").select("node", "doc_id", "part", "marks")
+    return members.repartition("node").sortWithinPartitions("node").mapInArrow(run, schema)
 
 
 def _confirmed(groups: DataFrame, docs: DataFrame, size: int, likeness: float) -> DataFrame:
@@ -181,7 +261,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, likeness: float = 0.8) -> Da
     equal sets are compared as one.  A text with fewer words is one run of them all; a null
     text or one without words has an empty set and links with nothing.  Ids must be distinct
     and not null; other columns are ignored.  Every link is confirmed on full sets.  A pair
-    at the threshold meets in at least one tree with a chance above 0.9999.
+    at a threshold of 0.6 or more is compared, or connected by others, with a chance above 0.9999,
+    however many documents are alike.
     """
     docs = docs.select("doc_id", text_column())
     sets = stored(_described(docs, size), "near-duplicate-sets")
@@ -189,13 +270,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, likeness: float = 0.8) -> Da
     first = stored(full.groupBy("n_shingles", "set_hash").agg(F.min("doc_id").alias("first")), "near-duplicate-sets")
     distinct = full.join(first.select(F.col("first").alias("doc_id")), "doc_id").select("doc_id", "tokens")
     distinct = stored(distinct, "near-duplicate-sets")
-    groups = stored(_likely(_small_nodes(distinct), distinct, likeness), "near-duplicate-groups")
-    members = groups.groupBy("node").agg(
-        F.count("*").alias("size"), F.min("doc_id").alias("least"), F.sum(F.xxhash64("doc_id") % 2**40).alias("members")
-    )
-    once = members.groupBy("size", "least", "members").agg(F.min("node").alias("node"))
-    compared = stored(groups.join(once.select("node", "size"), "node"), "near-duplicate-groups")
-    links = _confirmed(compared.where("size > 1"), docs, size, likeness)
+    links = _links(distinct, docs, size, likeness)
     components = connected_components(links, "doc_id", "other").withColumnRenamed("id", "first")
     owner = sets.join(first, ["n_shingles", "set_hash"], "left").join(components, "first", "left")
     return owner.select(

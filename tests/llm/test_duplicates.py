@@ -67,6 +67,30 @@ def test_near_duplicates(spark, size):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_copies_in_large_groups(spark):
+    """Thousands of edited copies of one text, and two large groups that a single text connects; all made up."""
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(50_000)]
+    base, left = rng.sample(words, 300), rng.sample(words, 200)
+    right = left[:160] + rng.sample(words, 40)  # shares 159 of 239 word pairs with the left
+    between = left[:160] + left[160:180] + right[180:]
+
+    def copies(text: list[str], count: int, edits: int) -> list[str]:
+        found = []
+        for _ in range(count):
+            copy = list(text)
+            for place in rng.sample(range(len(copy)), edits):
+                copy[place] = rng.choice(words)
+            found.append(" ".join(copy))
+        return found
+
+    texts = copies(base, 5000, 3) + copies(left, 600, 1) + copies(right, 600, 1) + copies(rng.sample(words, 200), 300, 1)
+    for extra, components in (([], 4), ([" ".join(between)], 3)):
+        docs = spark.createDataFrame(list(enumerate(texts + extra)), "doc_id long, text string")
+        found = near_duplicates(docs.repartition(8), 2, 0.8)
+        assert found.where("kept").count() == components
+
+
 @pytest.mark.parametrize("block_rows", [90, 5000])
 def test_similar_vectors(spark, block_rows):
     """Scattered vectors, a dense ball, a looser cloud, equal directions and vectors without a direction."""
