@@ -6,6 +6,7 @@ import re
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -169,6 +170,23 @@ def predict_languages(docs: DataFrame, network: ByteNetwork) -> DataFrame:
     return map_batches(docs.select("doc_id", text_column()), predict, "doc_id long, lang_pred string, score double")
 
 
+def with_languages(docs: DataFrame, network: ByteNetwork) -> DataFrame:
+    """The rows whose text has a letter, with the language found as ``lang`` and all other columns as they are.
+
+    A network that knows no language calls them ``und``.
+    """
+    sent = docs.sparkSession.sparkContext.broadcast(network)  # a few thousand weights
+
+    def name(batch):
+        batch = batch.filter(pa.array([bool(_LETTER.search(text or "")) for text in batch.column("text").to_pylist()]))
+        texts, found = batch.column("text").to_pylist(), []
+        for i in range(0, len(texts), 64):
+            found += sent.value.predict(texts[i : i + 64])[0]
+        return {column: batch.column(column) for column in batch.schema.names} | {"lang": found}
+
+    return map_batches(docs, name, docs.schema.toDDL())
+
+
 def is_held_out() -> Column:
     """One document in four, by the CRC-32 of its id, is kept from training to measure accuracy."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))

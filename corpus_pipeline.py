@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.llm.batches import read_documents, start, stored
-from clicktrail.llm.language_id import UNKNOWN, is_held_out, predict_languages, train_on
+from clicktrail.llm.language_id import is_held_out, train_on, with_languages
 from clicktrail.llm.near_duplicates import near_duplicates
 from clicktrail.llm.packing import pack
 from clicktrail.llm.subwords import tokenizer_path
@@ -20,14 +20,12 @@ PASSAGE_BYTES = 240
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents with a recognisable language, and store the language found as ``lang``.
+    """Keep documents whose text has a letter, and store the language found as ``lang``.
 
-    Documents without text or without any letter go.
+    Where no document has a language to learn from, all get ``und``.
     """
     start(spark)
-    found = predict_languages(docs, train_on(docs, ~is_held_out())).where(F.col("lang_pred") != UNKNOWN)
-    kept = docs.drop("lang").join(found.select("doc_id", F.col("lang_pred").alias("lang")), "doc_id")
-    return kept.select(docs.columns)
+    return with_languages(docs, train_on(docs, ~is_held_out()))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -88,3 +88,10 @@ def test_pipeline_keeps_clean_documents_and_drops_copies(spark, tmp_path):
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == {0, 2, 3}
     spark.createDataFrame([], schema).write.parquet(str(tmp_path / "none" / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_pipeline_keeps_documents_without_any_known_language(spark, tmp_path):
+    docs = [(i, t, None, "web", len(t or "")) for i, t in enumerate(["some words", "andere Worte", "12", None])]
+    docs = spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long")
+    found = corpus_pipeline.known_language(spark, docs, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.lang) for r in found] == [(0, "und"), (1, "und")]
