@@ -19,13 +19,33 @@ from clicktrail.llm.text_repeats import remove_repeats
 PASSAGE_BYTES = 240
 
 
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """One row for each document, under an id of its own.
+
+    Rows with the same id and text are one document.  Where texts differ under one id, one of
+    them keeps it.  The others, and documents without an id, get an id below -2**62 that is
+    made from their old id and text, so it is the same in every run.
+    """
+    repeated = docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1")
+    repeated = stored(repeated.select("doc_id"), "repeated-ids")
+    plain = docs.where("doc_id IS NOT NULL").join(repeated, "doc_id", "left_anti")
+    shared = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    owners = shared.groupBy("doc_id").agg(F.min(F.xxhash64("text")).alias("owner"))
+    unnamed = docs.where("doc_id IS NULL").dropDuplicates(["text"]).withColumn("owner", F.lit(None).cast("long"))
+    made = F.lit(-(2**62) - 1) - F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**62 - 1))
+    odd = shared.join(owners, "doc_id").unionByName(unnamed)
+    odd = odd.withColumn("doc_id", F.when(F.xxhash64("text") == F.col("owner"), F.col("doc_id")).otherwise(made))
+    return plain.select(docs.columns).union(odd.select(docs.columns))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose text has a letter, and store the language found as ``lang``.
+    """Keep one row of each document whose text has a letter, and store the language found as ``lang``.
 
-    Where no document has a language to learn from, all get ``und``.
+    Ids are distinct and not null from here on.  Where no document has a language to learn
+    from, all get ``und``.
     """
     start(spark)
-    return with_languages(docs, train_on(docs, ~is_held_out()))
+    return with_languages(with_own_ids(docs), train_on(docs, ~is_held_out()))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -90,6 +90,20 @@ def test_pipeline_keeps_clean_documents_and_drops_copies(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_pipeline_keeps_documents_with_null_or_repeated_ids(spark, tmp_path):
+    """Texts made up for the test, each long enough to be cut if it were taken for a repeat."""
+    a, b, c, d, e = (" ".join(f"{name}{i}" for i in range(90)) for name in ("ant", "bee", "cat", "dog", "eel"))
+    rows = [(1, a), (1, a), (2, b), (2, c), (None, d), (None, d), (None, e), (None, None), (3, "12")]
+    docs = [(i, t, "en", "web", len(t or "")) for i, t in rows]
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    left = spark.createDataFrame(docs, schema).repartition(3)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, left, str(tmp_path))
+        found = {r.doc_id: r.text for r in left.collect()}
+        assert sorted(found.values()) == [a, b, c, d, e] and found[1] == a and found[2] in (b, c)
+        assert left.count() == 5 and None not in found
+
+
 def test_pipeline_keeps_documents_without_any_known_language(spark, tmp_path):
     docs = [(i, t, None, "web", len(t or "")) for i, t in enumerate(["some words", "andere Worte", "12", None])]
     docs = spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long")
