@@ -12,14 +12,74 @@ from pyspark.sql import DataFrame, SparkSession
 from clicktrail.llm.batches import map_batches, read_documents, text_column
 from clicktrail.llm.words import WordHashes, sequences
 
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+    "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+    "distribution. {}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED "
+    "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR "
+    "PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, "
+    "INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS "
+    "OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, "
+    "WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF "
+    "THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+_NOT_ENDORSED = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission. "
+)
+_GNU = (
+    "This {what} is free software; you can redistribute it and/or modify it under the terms of the GNU {name} as published by "
+    "the Free Software Foundation; either version {version} of the License, or (at your option) any later version. This {what} "
+    "is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
+    "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} for more details. You should have received a copy "
+    "of the GNU {name} along with this {what}; if not, "
+)
+_POST = "write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA."
+_SITE = "see <https://www.gnu.org/licenses/>."
+_GPL, _LGPL, _AGPL = (f"{kind}General Public License" for kind in ("", "Lesser ", "Affero "))
+
 #: Common licence notices and short licence texts, as their authors publish them.
 TEMPLATES = {
+    "All-rights-reserved": "All rights reserved.",
+    "BSD-2-Clause-notice": "Released under the BSD 2-Clause License.",
+    "BSD-3-Clause-notice": "Released under the BSD 3-Clause License.",
+    "GPL-2.0-notice": "This work is licensed under the GNU General Public License, version 2.",
+    "LGPL-2.1-notice": "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+    "LGPL-3.0-notice": "This work is licensed under the GNU Lesser General Public License, version 3.",
+    "AGPL-3.0-notice": "This work is licensed under the GNU Affero General Public License, version 3.",
+    "MPL-2.0-notice": "Licensed under the Mozilla Public License, Version 2.0.",
+    **{
+        f"CC-{kind}-{version}-notice": f"Licensed under CC {kind} {version}."
+        for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
+        for version in ("2.0", "2.5", "3.0", "4.0")
+    },
+    "CC0-1.0-notice": "Released under CC0 1.0 Universal.",
+    "BSD-2-Clause": _BSD.format(""),
+    "BSD-3-Clause": _BSD.format(_NOT_ENDORSED),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."
+    ),
+    "CC0-1.0": (
+        "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to "
+        "this software to the public domain worldwide. This software is distributed without any warranty. You should have "
+        "received a copy of the CC0 Public Domain Dedication along with this software. If not, see "
+        "<http://creativecommons.org/publicdomain/zero/1.0/>."
+    ),
+    "Unlicense": (
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, "
+        "compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, "
+        "commercial or non-commercial, and by any means."
+    ),
+    "GPL-2.0-or-later": _GNU.format(what="program", name=_GPL, version="2") + _POST,
+    "LGPL-2.1-or-later": _GNU.format(what="library", name=_LGPL, version="2.1") + _POST,
+    "LGPL-3.0-or-later": _GNU.format(what="program", name=_LGPL, version="3") + _SITE,
+    "AGPL-3.0-or-later": _GNU.format(what="program", name=_AGPL, version="3") + _SITE,
     "MIT-notice": "Released under the MIT License.",
     "Apache-2.0-notice": "Licensed under the Apache License, Version 2.0.",
     "GPL-3.0-notice": "This work is licensed under the GNU General Public License, version 3.",
-    "CC-BY-4.0-notice": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0-notice": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-NC-4.0-notice": "Licensed under CC BY-NC 4.0.",
     "MIT": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
@@ -58,6 +118,7 @@ TEMPLATES = {
 }
 LIKENESS = 0.8
 _WORD = re.compile(r"\w+")
+_BEFORE_VERSION = {"version", "v", "bsd", "cc0", "by", "sa", "nc", "nd"}
 _HASHES = WordHashes()
 
 
@@ -66,6 +127,13 @@ def word_pairs(text: str) -> np.ndarray:
     return sequences(_HASHES.of([w.encode() for w in _WORD.findall(text.lower())]), 2)
 
 
+def _numbered(text: str) -> np.ndarray:
+    """Which of the text's word pairs hold a version: a short number after another, ``version`` or a licence's short name."""
+    words = _WORD.findall(text.lower())
+    short = [w.isdigit() and len(w) < 3 for w in words]
+    return np.array([short[i] and (short[i - 1] or words[i - 1] in _BEFORE_VERSION) for i in range(1, len(words))], bool)
+
+
 @dataclass
 class Found:
     licence: str
@@ -83,6 +151,8 @@ class LicenceScanner:
         self._sets = [np.unique(word_pairs(templates[name])) for name in self._names]
         if not 0 < likeness <= 1 or not all(map(len, self._sets)):
             raise ValueError("templates need two words at least, and a likeness above 0")
+        # a passage must name the template's version, so that others are not taken for it
+        self._versions = [word_pairs(t)[_numbered(t)] for t in templates.values()]
         self._all = np.unique(np.concatenate(self._sets))
         self._has = np.array([np.isin(self._all, own) for own in self._sets])
 
@@ -92,17 +162,18 @@ class LicenceScanner:
         at = np.minimum(np.searchsorted(self._all, pairs), len(self._all) - 1)
         hits = np.flatnonzero(self._all[at] == pairs)
         found = []
-        for name, own, has in zip(self._names, self._sets, self._has):
+        counts = self._has[:, at[hits]].sum(axis=1)
+        for name, own, has, version, count in zip(self._names, self._sets, self._has, self._versions, counts.tolist()):
             # a passage that is alike enough shares at least so many pairs, and is at most so long
             shared = int(np.ceil(len(own) * self._likeness / (2 - self._likeness) - 1e-9))
+            if count < shared:
+                continue
             longest = int(len(own) * (2 - self._likeness) / self._likeness + 1e-9)
             mine = hits[has[at[hits]]]
-            if len(mine) < shared:
-                continue
             ends = np.searchsorted(mine, mine + longest)
             for i in np.flatnonzero(ends - np.arange(len(mine)) >= shared).tolist():
                 best = self._best_end(pairs, own, mine[i : ends[i]], shared)
-                if best:
+                if best and np.isin(version, pairs[mine[i] : mine[i] + best[1] - 1]).all():
                     found.append(Found(name, best[0], int(mine[i]), best[1]))
         kept: list[Found] = []  # in order, never overlapping
         for one in sorted(found, key=lambda f: (-f.likeness, -f.n_words, f.first_word)):

@@ -67,6 +67,17 @@ def test_licences_inside_texts(spark):
     assert licences.scan_licences(table(spark, texts).limit(0)).count() == 0
 
 
+def test_neighbouring_licences_are_told_apart(spark):
+    notice = "This work is licensed under the GNU {}General Public License, version {}."
+    texts = [*licences.TEMPLATES.values(), notice.format("", 1), "Licensed under CC BY 1.0.", "Copyright 2020 A. Writer. All rights reserved."]
+    found = licences.scan_licences(table(spark, texts)).orderBy("doc_id", "first_word").collect()
+    names = [*licences.TEMPLATES, "All-rights-reserved"]
+    assert [r.licence for r in found] == names and [r.doc_id for r in found] == [*range(len(names) - 1), len(texts) - 1]
+    kinds = [("", 2, "GPL-2.0"), ("", 3, "GPL-3.0"), ("Lesser ", 3, "LGPL-3.0"), ("Affero ", 3, "AGPL-3.0")]
+    for kind, version, name in kinds:
+        assert licences.TEMPLATES[f"{name}-notice"] == notice.format(kind, version)
+
+
 def test_pipeline_keeps_clean_documents_and_drops_copies(spark, tmp_path):
     """Texts made up for the test: clean ones, a near copy, a shared passage and texts without letters."""
     def made_up(name: str, count: int) -> str:
