@@ -18,7 +18,7 @@ from clicktrail.functions.text import empty_to_null
 from clicktrail.functions.web import client_ip, header, is_absolute_url, query_param
 from clicktrail.operators.events import one_per_id
 from clicktrail.sources import sinks
-from clicktrail.sources.tables import read_table, table_path
+from clicktrail.sources.tables import read_table, read_with_added, table_path
 
 CODE_ATTEMPTS = 5
 DEFAULT_BASE_URL = "https://go.example.net"
@@ -40,6 +40,8 @@ CREATED_LINK_COLUMNS = [
 CLICK_CONTEXT_COLUMNS = ["ip", "user_agent", "referrer", "country", "city"]
 LOGGED_CLICK_COLUMNS = ["request_id", "id", "link_id", "clicked_at", *CLICK_CONTEXT_COLUMNS, "account_id"]
 LOGGED_TAP_COLUMNS = ["request_id", "id", "button_name", "mobile_number", "clicked_at", "account_id"]
+RAW_TAP_COLUMNS = ["received_at", "method", "query", "body"]
+UNKNOWN_BUTTON = "unknown_button"
 
 
 # --------------------------------------------------------------------------- links
@@ -261,12 +263,18 @@ def parse_tap_requests(requests: DataFrame) -> DataFrame:
     are JSON strings.  Reasons: ``invalid_json`` for an unreadable body,
     ``button_required`` for a missing or empty button.  An empty mobile is NULL.
     """
+    return _parsed_taps(requests).drop("query", "body")
+
+
+def _parsed_taps(requests: DataFrame) -> DataFrame:
+    """:func:`parse_tap_requests` with the raw request kept beside what was read from it."""
     reqs = one_per_id(requests, "request_id")
     staged = reqs.select(
         "request_id",
         "method",
         "received_at",
         "query",
+        "body",
         F.upper(F.col("method")).alias("_method"),
         *J.parsed_columns("body"),
     ).select(
@@ -274,6 +282,7 @@ def parse_tap_requests(requests: DataFrame) -> DataFrame:
         "method",
         "received_at",
         "query",
+        "body",
         "_method",
         J.object_of(F.col("_json"), F.col("_single")).alias("_obj"),
         J.is_json(F.col("_json"), F.col("_single")).alias("_body_ok"),
@@ -288,7 +297,7 @@ def parse_tap_requests(requests: DataFrame) -> DataFrame:
         is_post & body_ok, J.string_field(obj, "mobile_number")
     )
     parsed = staged.select(
-        "request_id", "method", "received_at", button.alias("button_name"), empty_to_null(mobile).alias("mobile_number"),
+        "request_id", *RAW_TAP_COLUMNS, button.alias("button_name"), empty_to_null(mobile).alias("mobile_number"),
         (is_post & ~body_ok).alias("_bad_json"),
     )
     reason = F.when(F.col("_bad_json"), F.lit("invalid_json")).when(
@@ -301,25 +310,33 @@ def parse_tap_requests(requests: DataFrame) -> DataFrame:
         F.when(~F.col("_bad_json"), F.col("mobile_number")).alias("mobile_number"),
         reason.alias("reason"),
         "received_at",
+        "query",
+        "body",
     )
 
 
 def known_buttons(campaigns: DataFrame) -> DataFrame:
     """One row per stored button name with its campaign's tenant (newest campaign on a clash)."""
     order = F.struct((-F.unix_micros("created_at")).alias("age"), F.col("id"))
-    return campaigns.groupBy("button_name").agg(F.min_by("account_id", order).alias("campaign_account_id"))
+    return campaigns.groupBy("button_name").agg(
+        F.min_by("account_id", order).alias("campaign_account_id"), F.min("created_at").alias("known_since")
+    )
 
 
-def classify_taps(requests: DataFrame, campaigns: DataFrame) -> DataFrame:
+def classify_taps(requests: DataFrame, campaigns: DataFrame, *, at_arrival: bool = False) -> DataFrame:
     """Every distinct tap request with its tap columns and a reason, NULL when accepted.
 
     The button must equal a stored campaign button byte for byte; the tap takes that
-    campaign's tenant.  The button list joins like any table: adaptive execution
-    broadcasts it once it has measured it small, and shuffles otherwise.
+    campaign's tenant.  With ``at_arrival`` the campaign must also have been created by
+    the time the request arrived.  The button list joins like any table: adaptive
+    execution broadcasts it once it has measured it small, and shuffles otherwise.
     """
-    parsed = parse_tap_requests(requests)
+    parsed = _parsed_taps(requests)
     matched = parsed.join(known_buttons(campaigns).withColumn("_known", F.lit(True)), "button_name", "left")
-    reason = F.coalesce(F.col("reason"), F.when(F.col("_known").isNull(), F.lit("unknown_button")))
+    known = F.col("_known").isNotNull()
+    if at_arrival:
+        known = F.coalesce(F.col("known_since") <= F.col("received_at"), F.lit(False))
+    reason = F.coalesce(F.col("reason"), F.when(~known, F.lit(UNKNOWN_BUTTON)))
     return matched.select(
         "request_id",
         uuid_from(F.lit("tap"), F.col("request_id")).alias("id"),
@@ -328,19 +345,19 @@ def classify_taps(requests: DataFrame, campaigns: DataFrame) -> DataFrame:
         F.col("received_at").alias("clicked_at"),
         F.col("campaign_account_id").alias("account_id"),
         reason.alias("reason"),
-        "received_at",
+        *RAW_TAP_COLUMNS,
     )
 
 
 def split_taps(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Accepted taps, and rejected requests with their reason and arrival time."""
+    """Accepted taps, and rejected requests kept whole, with their reason."""
     accepted = classified.where(F.col("reason").isNull()).select(*LOGGED_TAP_COLUMNS)
-    rejected = classified.where(F.col("reason").isNotNull()).select("request_id", "reason", "received_at")
+    rejected = classified.where(F.col("reason").isNotNull()).select("request_id", "reason", *RAW_TAP_COLUMNS)
     return accepted, rejected
 
 
 def log_button_taps(requests: DataFrame, campaigns: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Accepted taps of known buttons, and rejected requests (request_id, reason, received_at)."""
+    """Accepted taps of known buttons, and the rejected requests, whole and with a reason."""
     return split_taps(classify_taps(requests, campaigns))
 
 
@@ -362,13 +379,6 @@ def allocate_link_codes_job(
     return allocate_codes(valid, read_table(spark, base_dir, "links"), seed=seed, length=length)
 
 
-def _stored(spark: SparkSession, base_table: DataFrame, folder: str, schema) -> DataFrame:
-    stored = sinks.read_if_exists(spark, folder, schema)
-    if stored is None:
-        return base_table
-    return base_table.unionByName(stored.select(*base_table.columns))
-
-
 def create_links_job(
     spark: SparkSession,
     base_dir: str,
@@ -385,7 +395,7 @@ def create_links_job(
     session.prepare(spark)
     store = store_dir or session.run_folder(spark, "create_links")
     target, refused = table_path(store, "links"), f"{store}/link_requests_rejected"
-    links = _stored(spark, read_table(spark, base_dir, "links"), target, schemas.LINKS)
+    links = read_with_added(spark, base_dir, store, "links")
     requests = sinks.not_stored(read_table(spark, base_dir, "link_requests"), target, refused)
     accepted, rejected = create_links(requests, links, base_url=base_url, seed=seed)
     fresh = sinks.materialize(accepted.join(links.select("id"), "id", "left_anti"))
@@ -404,9 +414,12 @@ def extract_click_context_job(spark: SparkSession, base_dir: str, **headers) ->
     return extract_click_context(read_table(spark, base_dir, "redirect_hits"), **headers)
 
 
-def log_link_clicks_job(spark: SparkSession, base_dir: str, store_dir: str | None = None, **headers) -> DataFrame:
+def log_link_clicks_job(
+    spark: SparkSession, base_dir: str, store_dir: str | None = None, links: DataFrame | None = None, **headers
+) -> DataFrame:
     """Log clicks from the stored redirect hits into ``store_dir``.
 
+    Hits resolve against ``links``; by default all stored ones, those in ``store_dir`` included.
     Clicks are appended to ``store_dir``/link_clicks.parquet partitioned by UTC day; hits on
     unknown codes go to ``store_dir``/redirect_hits_rejected.  Hits whose click is
     already stored are skipped, so reruns add nothing.  The classified hits are
@@ -415,8 +428,9 @@ def log_link_clicks_job(spark: SparkSession, base_dir: str, store_dir: str | Non
     session.prepare(spark)
     store = store_dir or session.run_folder(spark, "log_link_clicks")
     target, refused = table_path(store, "link_clicks"), f"{store}/redirect_hits_rejected"
+    links = read_with_added(spark, base_dir, store, "links") if links is None else links
     hits = sinks.not_stored(read_table(spark, base_dir, "redirect_hits"), target, refused)
-    classified = classify_hits(hits, read_table(spark, base_dir, "links"), **headers)
+    classified = classify_hits(hits, links, **headers)
     clicks, unknown = split_hits(sinks.materialize(classified))
     sinks.append_by_day(clicks, target, "clicked_at", sort_by="link_id")
     sinks.append(unknown, refused)
@@ -428,18 +442,21 @@ def parse_tap_requests_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return parse_tap_requests(read_table(spark, base_dir, "tap_requests")).drop("received_at")
 
 
-def log_button_taps_job(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+def log_button_taps_job(
+    spark: SparkSession, base_dir: str, store_dir: str | None = None, at_arrival: bool = False
+) -> DataFrame:
     """Log taps from the stored tap requests into ``store_dir``.
 
     Taps are appended to ``store_dir``/button_clicks.parquet partitioned by UTC day; rejected
-    requests go to ``store_dir``/tap_requests_rejected.  Requests already stored are
-    skipped, so reruns add nothing.
+    requests go whole to ``store_dir``/tap_requests_rejected.  Requests already stored are
+    skipped, so reruns add nothing.  Campaigns stored in ``store_dir`` count; ``at_arrival``
+    is that of :func:`classify_taps`.
     """
     session.prepare(spark)
     store = store_dir or session.run_folder(spark, "log_button_taps")
     target, refused = table_path(store, "button_clicks"), f"{store}/tap_requests_rejected"
     requests = sinks.not_stored(read_table(spark, base_dir, "tap_requests"), target, refused)
-    classified = classify_taps(requests, read_table(spark, base_dir, "campaigns"))
+    classified = classify_taps(requests, read_with_added(spark, base_dir, store, "campaigns"), at_arrival=at_arrival)
     taps, rejected = split_taps(sinks.materialize(classified))
     sinks.append_by_day(taps, target, "clicked_at", sort_by="button_name")
     sinks.append(rejected, refused)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail import schemas
+from clicktrail.sources.sinks import read_if_exists
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -25,6 +26,18 @@ def read_tables(spark: SparkSession, base_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, base_dir, name) for name in names]
 
 
+def read_with_added(spark: SparkSession, base_dir: str, store_dir: str, name: str) -> DataFrame:
+    """A stored table together with the rows that jobs have appended to it under ``store_dir``.
+
+    The files are listed now: rows that are appended later don't appear in the result.
+    """
+    table = read_table(spark, base_dir, name)
+    if base_dir.rstrip("/") == store_dir.rstrip("/"):
+        return table
+    added = read_if_exists(spark, table_path(store_dir, name), schemas.TABLES[name])
+    return table if added is None else table.unionByName(added.select(*table.columns))
+
+
 def _is_directory(spark: SparkSession, path: str) -> bool:
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
