@@ -57,6 +57,11 @@ def for_tenant(df: DataFrame, account_id: str) -> DataFrame:
     return df.where(F.col("account_id") == F.lit(account_id))
 
 
+def of_tenant(account_id: str | None, tables: list[DataFrame]) -> list[DataFrame]:
+    """The tables with one tenant's rows only, or unchanged without a tenant."""
+    return tables if account_id is None else [for_tenant(table, account_id) for table in tables]
+
+
 # --------------------------------------------------------------------------- summary
 
 
@@ -342,9 +347,9 @@ def busiest_tenant(links: DataFrame) -> str | None:
     return row[0] if row else None
 
 
-def _load(spark: SparkSession, base_dir: str):
+def _load(spark: SparkSession, base_dir: str, account_id: str | None = None):
     session.prepare(spark)
-    return read_tables(spark, base_dir, "links", "link_clicks")
+    return of_tenant(account_id, read_tables(spark, base_dir, "links", "link_clicks"))
 
 
 def click_summary_job(spark: SparkSession, base_dir: str, **filters) -> DataFrame:
@@ -391,31 +396,31 @@ def links_report_for_tenant_job(spark: SparkSession, base_dir: str, account_id:
     return links_report(for_tenant(links, tenant), for_tenant(clicks, tenant), **filters)
 
 
-def link_click_log_job(spark: SparkSession, base_dir: str, code: str | None = None) -> DataFrame:
+def link_click_log_job(spark: SparkSession, base_dir: str, code: str | None = None, account_id: str | None = None) -> DataFrame:
     """Click log of one link (default: the most clicked link)."""
-    links, clicks = _load(spark, base_dir)
+    links, clicks = _load(spark, base_dir, account_id)
     return link_click_log(links, clicks, code if code is not None else most_clicked_code(links, clicks))
 
 
-def link_click_log_page_job(spark: SparkSession, base_dir: str, code: str | None = None, **params) -> DataFrame:
-    links, clicks = _load(spark, base_dir)
+def link_click_log_page_job(spark: SparkSession, base_dir: str, code: str | None = None, account_id: str | None = None, **params) -> DataFrame:
+    links, clicks = _load(spark, base_dir, account_id)
     code = code if code is not None else most_clicked_code(links, clicks)
     return link_click_log_page(links, clicks, code=code, **params)
 
 
-def campaign_click_detail_job(spark: SparkSession, base_dir: str, button: str | None = None, **filters) -> DataFrame:
+def campaign_click_detail_job(spark: SparkSession, base_dir: str, button: str | None = None, account_id: str | None = None, **filters) -> DataFrame:
     """Click detail of one button (default: the button on the most links)."""
-    links, clicks = _load(spark, base_dir)
+    links, clicks = _load(spark, base_dir, account_id)
     return campaign_click_detail(links, clicks, button=busiest_button(links) if button is None else button, **filters)
 
 
-def campaign_click_detail_page_job(spark: SparkSession, base_dir: str, button: str | None = None, **params) -> DataFrame:
-    links, clicks = _load(spark, base_dir)
+def campaign_click_detail_page_job(spark: SparkSession, base_dir: str, button: str | None = None, account_id: str | None = None, **params) -> DataFrame:
+    links, clicks = _load(spark, base_dir, account_id)
     return campaign_click_detail_page(links, clicks, button=busiest_button(links) if button is None else button, **params)
 
 
-def all_buttons_click_detail_job(spark: SparkSession, base_dir: str, **filters) -> DataFrame:
-    links, clicks = _load(spark, base_dir)
+def all_buttons_click_detail_job(spark: SparkSession, base_dir: str, account_id: str | None = None, **filters) -> DataFrame:
+    links, clicks = _load(spark, base_dir, account_id)
     return all_buttons_click_detail(links, clicks, **filters)
 
 

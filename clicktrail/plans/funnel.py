@@ -25,7 +25,7 @@ from clicktrail.functions.text import contains_term
 from clicktrail.operators import paging
 from clicktrail.operators.filters import where_all
 from clicktrail.operators.events import clicks_in_range, link_click_times, one_per_id, taps_in_range
-from clicktrail.plans.clicks import for_tenant
+from clicktrail.plans.clicks import for_tenant, of_tenant
 from clicktrail.sources.tables import read_tables
 
 ACTIVITY_COLUMNS = ["button_name", "mobile_number", "taps", "first_tap", "last_tap", "clicks", "first_click", "last_click"]
@@ -52,6 +52,7 @@ def activity(
     mobile_term: str | None = None,
     exact_button: str | None = None,
     identified_only: bool = False,
+    by: tuple[str, ...] = (),
 ) -> DataFrame:
     """Per (button, mobile): taps, first and last tap, clicks, first and last click.
 
@@ -59,7 +60,8 @@ def activity(
     attributed to the link's button and mobile.  ``exact_button`` restricts both sides
     to one button (pushed down to both scans); ``identified_only`` drops events
     without a mobile.  Groups with a NULL mobile are kept otherwise, because the
-    funnel totals count anonymous events.
+    funnel totals count anonymous events.  ``by`` names further columns of taps and links,
+    such as the tenant, whose values are kept apart.
     """
     tap_conds = [contains_term("button_name", button_term), contains_term("mobile_number", mobile_term)]
     link_conds = [
@@ -75,8 +77,9 @@ def activity(
         link_conds.append(F.col("mobile_number").isNotNull())
 
     tap_rows = where_all(
-        taps_in_range(taps, start, end, ["button_name", "mobile_number", "clicked_at"]), *tap_conds
+        taps_in_range(taps, start, end, [*by, "button_name", "mobile_number", "clicked_at"]), *tap_conds
     ).select(
+        *by,
         "button_name",
         "mobile_number",
         F.lit(1).cast("bigint").alias("taps"),
@@ -88,7 +91,7 @@ def activity(
     )
 
     kept_links = where_all(links, *link_conds).select(
-        F.col("id").alias("link_id"), F.col("campaign_button_name").alias("button_name"), "mobile_number"
+        *by, F.col("id").alias("link_id"), F.col("campaign_button_name").alias("button_name"), "mobile_number"
     )
     if exact_button is not None:
         # One button's links are a small share of all links: keep only their clicks
@@ -96,6 +99,7 @@ def activity(
         clicks = clicks.join(kept_links.select("link_id"), "link_id", "left_semi")
     per_link = link_click_times(clicks_in_range(clicks, start, end, ["link_id", "clicked_at"]))
     click_rows = per_link.join(kept_links, "link_id").select(
+        *by,
         "button_name",
         "mobile_number",
         F.lit(0).cast("bigint").alias("taps"),
@@ -108,7 +112,7 @@ def activity(
 
     return (
         tap_rows.unionByName(click_rows)
-        .groupBy("button_name", "mobile_number")
+        .groupBy(*by, "button_name", "mobile_number")
         .agg(
             F.sum("taps").alias("taps"),
             F.min("first_tap").alias("first_tap"),
@@ -125,7 +129,7 @@ def button_mobile_activity(taps, links, clicks, *, start=None, end=None) -> Data
     return activity(taps, links, clicks, start=start, end=end, identified_only=True).select(*ACTIVITY_COLUMNS)
 
 
-def funnel_from_activity(act: DataFrame, approx_rsd: float | None = None) -> DataFrame:
+def funnel_from_activity(act: DataFrame, approx_rsd: float | None = None, by: tuple[str, ...] = ()) -> DataFrame:
     identified = F.col("mobile_number").isNotNull()
     tapped = identified & (F.col("taps") > 0)
     clicked = identified & (F.col("clicks") > 0)
@@ -139,7 +143,7 @@ def funnel_from_activity(act: DataFrame, approx_rsd: float | None = None) -> Dat
         clickers = F.approx_count_distinct(F.when(clicked, F.col("mobile_number")), approx_rsd).alias(
             "unique_url_clickers_est"
         )
-    return act.groupBy("button_name").agg(
+    return act.groupBy(*by, "button_name").agg(
         F.sum("taps").cast("bigint").alias("total_button_clicks"),
         tappers,
         F.sum("clicks").cast("bigint").alias("total_url_clicks"),
@@ -283,12 +287,13 @@ def button_not_url_detail(taps, links, clicks, *, button: str, start=None, end=N
 def button_not_url_page(taps, links, clicks, *, button: str, page=1, page_size=1000, **filters) -> DataFrame:
     """One page of the never-clicked tappers, latest tap first; default size 1,000, no maximum."""
     report = button_not_url_detail(taps, links, clicks, button=button, **filters)
-    return paging.paginate(
+    rows = paging.paginate(
         report,
         [F.col("last_button_click").desc(), F.col("mobile_number").asc()],
         paging.clamp_page(page),
         paging.clamp_page_size(page_size, 1000, None),
     )
+    return rows.select("row_number", *report.columns, "total_count")
 
 
 def all_buttons_not_url_detail(taps, links, clicks, *, start=None, end=None) -> DataFrame:
@@ -325,9 +330,9 @@ def busiest_tap_tenant(taps: DataFrame) -> str | None:
     return row[0] if row else None
 
 
-def _load(spark: SparkSession, base_dir: str):
+def _load(spark: SparkSession, base_dir: str, account_id: str | None = None):
     session.prepare(spark)
-    return read_tables(spark, base_dir, "button_clicks", "links", "link_clicks")
+    return of_tenant(account_id, read_tables(spark, base_dir, "button_clicks", "links", "link_clicks"))
 
 
 def button_mobile_activity_job(spark: SparkSession, base_dir: str, **params) -> DataFrame:
@@ -381,14 +386,24 @@ def button_recipient_page_job(spark: SparkSession, base_dir: str, button: str |
     return button_recipient_page(taps, links, clicks, button=busiest_tap_button(taps) if button is None else button, **params)
 
 
-def button_not_url_detail_job(spark: SparkSession, base_dir: str, button: str | None = None, **params) -> DataFrame:
-    taps, links, clicks = _load(spark, base_dir)
+def button_not_url_detail_job(
+    spark: SparkSession, base_dir: str, button: str | None = None, account_id: str | None = None, **params
+) -> DataFrame:
+    taps, links, clicks = _load(spark, base_dir, account_id)
     return button_not_url_detail(taps, links, clicks, button=busiest_tap_button(taps) if button is None else button, **params)
 
 
-def all_buttons_recipient_detail_job(spark: SparkSession, base_dir: str, **params) -> DataFrame:
-    return all_buttons_recipient_detail(*_load(spark, base_dir), **params)
+def button_not_url_page_job(
+    spark: SparkSession, base_dir: str, button: str | None = None, account_id: str | None = None, **params
+) -> DataFrame:
+    """A page of one button's tappers who never clicked (default: the button with the most taps)."""
+    taps, links, clicks = _load(spark, base_dir, account_id)
+    return button_not_url_page(taps, links, clicks, button=busiest_tap_button(taps) if button is None else button, **params)
+
+
+def all_buttons_recipient_detail_job(spark: SparkSession, base_dir: str, account_id: str | None = None, **params) -> DataFrame:
+    return all_buttons_recipient_detail(*_load(spark, base_dir, account_id), **params)
 
 
-def all_buttons_not_url_detail_job(spark: SparkSession, base_dir: str, **params) -> DataFrame:
-    return all_buttons_not_url_detail(*_load(spark, base_dir), **params)
+def all_buttons_not_url_detail_job(spark: SparkSession, base_dir: str, account_id: str | None = None, **params) -> DataFrame:
+    return all_buttons_not_url_detail(*_load(spark, base_dir, account_id), **params)

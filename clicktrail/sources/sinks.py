@@ -89,6 +89,17 @@ def write_csv(df: DataFrame, folder: str, headers: list[str]) -> None:
     writer.csv(folder)
 
 
+def write_csv_by(df: DataFrame, folder: str, keys: list[str], *, header: bool = True) -> None:
+    """Add ``df`` as CSV to ``folder``, split into a subfolder for each value of ``keys``.
+
+    ``keys`` are the first columns of ``df`` and aren't repeated in the files.
+    """
+    writer = df.write.mode("append").partitionBy(*keys)
+    for key, value in (CSV_OPTIONS | {"header": str(header).lower()}).items():
+        writer = writer.option(key, value)
+    writer.csv(folder)
+
+
 def write_page_json(page: DataFrame, folder: str) -> None:
     """Write a page (rows carrying their page figures) as JSON lines, in page order.
 
