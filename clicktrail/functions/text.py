@@ -54,6 +54,15 @@ def empty_to_null(column: Column | str) -> Column:
     return F.nullif(col, F.lit(""))
 
 
+def digits(column: Column | str) -> Column:
+    """The digits 0-9 of a phone number, in order; NULL when there is none.
+
+    It names a person whatever spaces, signs and brackets their number is written with.
+    """
+    col = F.col(column) if isinstance(column, str) else column
+    return empty_to_null(F.regexp_replace(col, "[^0-9]", ""))
+
+
 def js_trim(column: Column | str) -> Column:
     """Remove outer whitespace, tabs and line breaks included."""
     col = F.col(column) if isinstance(column, str) else column

@@ -26,6 +26,15 @@ def read_tables(spark: SparkSession, base_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, base_dir, name) for name in names]
 
 
+def read_whole(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Every column that a stored table's files hold, for jobs that rewrite the table.
+
+    Loggers store more than the declared columns, such as the request behind an event, by
+    which a repeated request is known.  The ``day`` of the folders is left out.
+    """
+    return spark.read.option("mergeSchema", "true").parquet(table_path(base_dir, name)).drop("day")
+
+
 def read_with_added(spark: SparkSession, base_dir: str, store_dir: str, name: str) -> DataFrame:
     """A stored table together with the rows that jobs have appended to it under ``store_dir``.
 
