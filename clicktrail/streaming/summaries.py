@@ -4,12 +4,12 @@ A click or tap of any age can change a summary (a late click can even convert an
 tap), so no watermark could keep these exact.  Instead each stream keeps exact,
 compact state in Spark's state store: ``dropDuplicates`` on the event id (so a
 repeated row counts once, even across batches and restarts) feeding a per-key
-aggregate in update mode.  Each micro-batch merges the changed keys into the
-previous version of the per-key state, writes that as a new version, and rebuilds
-the stored summary from it.  Versions are named by batch id; a batch re-run after a
-restart appends a newer attempt of its version, and readers take the newest
-attempt.  Nothing is overwritten or deleted; older versions are left for a
-retention policy to remove.
+aggregate in update mode.  Each micro-batch appends the keys it changed to a log
+(see ``state_log``) and rebuilds the stored summary, a row per button, from the
+current values.  ``merge_changes`` shortens the log as a job of its own.  Summaries
+are versions named by batch id; a batch re-run after a restart appends a newer attempt
+of its version, and readers take the newest attempt.  Nothing is overwritten or
+deleted; older versions are left for a retention policy to remove.
 """
 
 from __future__ import annotations
@@ -19,12 +19,14 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from clicktrail import session
 from clicktrail.plans.clicks import summary_from_link_totals
 from clicktrail.plans.funnel import FUNNEL_COLUMNS, funnel_from_activity
 from clicktrail.sources.tables import read_table, stream_table
+from clicktrail.streaming import state_log
+
+STATE_KEYS = {"link_totals": ["link_id"], "activity": ["kind", "link_id", "button_name", "mobile_number"]}
 
 
 def _write_version(df: DataFrame, folder: str, batch_id: int) -> None:
@@ -49,35 +51,6 @@ def _newest_attempt(versions: DataFrame, batch_id: int) -> DataFrame:
     return rows.where(F.col("attempt") == newest).drop("batch", "attempt")
 
 
-def _version_before(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
-    """The newest version written under ``folder`` by an earlier batch, if any."""
-    try:
-        versions = spark.read.parquet(folder)
-    except AnalysisException:
-        return None
-    previous = versions.where(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
-    return None if previous is None else _newest_attempt(versions, previous)
-
-
-def merge_state(changed: DataFrame, folder: str, batch_id: int, keys: list[str], values: list[str]) -> DataFrame:
-    """Write the current value of every key as version ``batch_id`` and return it.
-
-    ``changed`` holds the full current values of the keys this batch touched (the
-    update-mode output of a streaming aggregate).  They replace the same keys of the
-    previous version; keys may be NULL, so rows are matched by grouping rather than
-    by an equi-join.  Each batch reads one version, not the whole history.
-    """
-    spark = changed.sparkSession
-    rows = changed.select(*keys, *values, F.lit(1).alias("_newer"))
-    previous = _version_before(spark, folder, batch_id)
-    if previous is not None:
-        rows = rows.unionByName(previous.select(*keys, *values, F.lit(0).alias("_newer")))
-    newest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("_newer"))
-    merged = rows.groupBy(*keys).agg(newest.alias("v")).select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
-    _write_version(merged, folder, batch_id)
-    return _newest_attempt(spark.read.parquet(folder), batch_id)
-
-
 def latest_version(spark: SparkSession, folder: str) -> DataFrame:
     """The newest version written under ``folder``."""
     versions = spark.read.parquet(folder)
@@ -85,6 +58,12 @@ def latest_version(spark: SparkSession, folder: str) -> DataFrame:
     return _newest_attempt(versions, newest)
 
 
+def merge_changes(spark: SparkSession, store_dir: str) -> None:
+    """Shorten the logs of the live summaries under ``store_dir``; run it as often as reading should stay fast."""
+    for name, keys in STATE_KEYS.items():
+        state_log.merge_changes(spark, f"{store_dir}/{name}", keys)
+
+
 def start_click_summary(
     clicks: DataFrame, load_links, store_dir: str, *, available_now: bool = True
 ) -> StreamingQuery:
@@ -95,7 +74,8 @@ def start_click_summary(
     )
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        current = merge_state(changed, f"{store_dir}/link_totals", batch_id, ["link_id"], ["n", "last"])
+        state_log.append_changes(changed, f"{store_dir}/link_totals", batch_id)
+        current = state_log.current(changed.sparkSession, f"{store_dir}/link_totals", STATE_KEYS["link_totals"])
         _write_version(summary_from_link_totals(load_links(), current), f"{store_dir}/summary", batch_id)
 
     writer = (
@@ -140,13 +120,14 @@ def start_button_funnel(
     tap_events = taps.select("id", none.alias("link_id"), "button_name", "mobile_number", "clicked_at")
     click_events = clicks.select("id", "link_id", none.alias("button_name"), none.alias("mobile_number"), "clicked_at")
     events = tap_events.withColumn("kind", F.lit("tap")).unionByName(click_events.withColumn("kind", F.lit("click")))
-    keys = ["kind", "link_id", "button_name", "mobile_number"]
+    keys = STATE_KEYS["activity"]
     state = events.dropDuplicates(["kind", "id"]).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.max("clicked_at").alias("last")
     )
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        current = merge_state(changed, f"{store_dir}/activity", batch_id, keys, ["n", "last"])
+        state_log.append_changes(changed, f"{store_dir}/activity", batch_id)
+        current = state_log.current(changed.sparkSession, f"{store_dir}/activity", keys)
         act = _activity_from_totals(load_links(), current)
         _write_version(funnel_from_activity(act).select(*FUNNEL_COLUMNS), f"{store_dir}/funnel", batch_id)
 
