@@ -193,14 +193,26 @@ def links_report_order(sort: str | None) -> list[Column]:
     return order
 
 
-def links_report_page(links, clicks, *, sort="recent", page=1, page_size=25, **filters) -> DataFrame:
-    report = links_report(links, clicks, **filters)
-    return paging.paginate(
-        report,
-        links_report_order(sort),
-        paging.clamp_page(page),
-        paging.clamp_page_size(page_size, 25, 100),
-    )
+def links_report_page(
+    links, clicks, *, sort="recent", page=1, page_size=25, start=None, end=None, mobile=None, button=None, exact=False
+) -> DataFrame:
+    """One page of :func:`links_report` with totals.
+
+    The recent order depends on the links alone, so the page's links are chosen first, and only
+    their clicks are read: a page has 100 links at most, whose ids reach the scan as a filter.
+    """
+    order, page, page_size = links_report_order(sort), paging.clamp_page(page), paging.clamp_page_size(page_size, 25, 100)
+    if sort == "no_clicks_first":
+        report = links_report(links, clicks, start=start, end=end, mobile=mobile, button=button, exact=exact)
+        return paging.paginate(report, order, page, page_size)
+    kept = select_links(links, mobile, button, exact).select(*LINK_COLUMNS)
+    chosen = sinks.materialize(paging.paginate(kept, order, page, page_size, stored=False))
+    ids = [row.id for row in chosen.select("id").collect()]
+    figures = links_report(chosen, clicks.where(F.col("link_id").isin(ids)), start=start, end=end)
+    counts = ["total_clicks", "unique_clicks", "last_clicked_at"]
+    placed = chosen.join(figures.select("id", *counts), "id")
+    rest = [c for c in chosen.columns if c not in LINK_COLUMNS and c != "row_number"]
+    return placed.select("row_number", *LINK_COLUMNS, *counts, *rest)
 
 
 # --------------------------------------------------------------------------- click log
@@ -236,15 +248,18 @@ def _click_detail(kept: DataFrame, clicks: DataFrame, start, end, keep_button: b
     Clicked rows come from an inner join, which adaptive execution may split when one
     link holds a large share of clicks; unclicked links come from the per-link
     statistics, which have exactly one row per link.  The two parts are disjoint.
-    The distinct in-range clicks of the kept links feed both the statistics and the
-    rows, so they are checkpointed once instead of being deduplicated twice.
+    The distinct in-range clicks feed both the statistics and the rows, so they are
+    stored once instead of being deduplicated twice.  One button's links have few of all
+    clicks, so the others are dropped before that; when all buttons are wanted, nearly every
+    click counts, and the join with the links drops the rest.
     """
     link_cols = ["id", "mobile_number", "code", "long_url", "created_at"] + (
         ["campaign_button_name"] if keep_button else []
     )
     kept = kept.select(*link_cols)
-    kept_clicks = clicks.join(kept.select(F.col("id").alias("link_id")), "link_id", "left_semi")
-    in_range_clicks = sinks.materialize(clicks_in_range(kept_clicks, start, end, ["link_id", *DETAIL_CLICK_COLUMNS]))
+    if not keep_button:
+        clicks = clicks.join(kept.select(F.col("id").alias("link_id")), "link_id", "left_semi")
+    in_range_clicks = sinks.store(clicks_in_range(clicks, start, end, ["link_id", *DETAIL_CLICK_COLUMNS]), "click_detail")
     stats = link_click_stats(in_range_clicks)
     with_stats = kept.join(stats, kept["id"] == stats["link_id"], "left").select(
         *[kept[c] for c in link_cols],

@@ -129,25 +129,15 @@ def button_mobile_activity(taps, links, clicks, *, start=None, end=None) -> Data
     return activity(taps, links, clicks, start=start, end=end, identified_only=True).select(*ACTIVITY_COLUMNS)
 
 
-def funnel_from_activity(act: DataFrame, approx_rsd: float | None = None, by: tuple[str, ...] = ()) -> DataFrame:
+def funnel_from_activity(act: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     identified = F.col("mobile_number").isNotNull()
     tapped = identified & (F.col("taps") > 0)
     clicked = identified & (F.col("clicks") > 0)
-    if approx_rsd is None:
-        tappers = F.count_if(tapped).alias("unique_button_clickers")
-        clickers = F.count_if(clicked).alias("unique_url_clickers")
-    else:
-        tappers = F.approx_count_distinct(F.when(tapped, F.col("mobile_number")), approx_rsd).alias(
-            "unique_button_clickers_est"
-        )
-        clickers = F.approx_count_distinct(F.when(clicked, F.col("mobile_number")), approx_rsd).alias(
-            "unique_url_clickers_est"
-        )
     return act.groupBy(*by, "button_name").agg(
         F.sum("taps").cast("bigint").alias("total_button_clicks"),
-        tappers,
+        F.count_if(tapped).alias("unique_button_clickers"),
         F.sum("clicks").cast("bigint").alias("total_url_clicks"),
-        clickers,
+        F.count_if(clicked).alias("unique_url_clickers"),
         F.count_if(tapped & (F.col("clicks") == 0)).alias("clicked_button_not_url"),
         F.max("last_tap").alias("last_button_click"),
         F.max("last_click").alias("last_url_click"),
@@ -164,21 +154,14 @@ def button_funnel_summary(taps, links, clicks, *, button=None, mobile=None, star
     return funnel_from_activity(act).select(*FUNNEL_COLUMNS)
 
 
-def approx_button_funnel_summary(
-    taps, links, clicks, *, button=None, mobile=None, start=None, end=None, rsd: float = 0.01
-) -> DataFrame:
-    """The funnel with both distinct counts estimated by HyperLogLog++; totals and gap exact."""
-    act = activity(taps, links, clicks, start=start, end=end, button_term=button, mobile_term=mobile)
-    return funnel_from_activity(act, approx_rsd=rsd).select(
-        "button_name",
-        "total_button_clicks",
-        "unique_button_clickers_est",
-        "total_url_clicks",
-        "unique_url_clickers_est",
-        "clicked_button_not_url",
-        "last_button_click",
-        "last_url_click",
-    )
+def approx_button_funnel_summary(taps, links, clicks, **filters) -> DataFrame:
+    """The funnel with its distinct counts under the names that dashboards know for estimates.
+
+    The gap must be exact, which takes a row per button and person.  Counting those rows costs
+    nothing more, so the estimates are exact, too.
+    """
+    counts = {f"unique_{kind}_clickers": f"unique_{kind}_clickers_est" for kind in ("button", "url")}
+    return button_funnel_summary(taps, links, clicks, **filters).withColumnsRenamed(counts)
 
 
 def funnel_order() -> list[Column]:
@@ -287,13 +270,12 @@ def button_not_url_detail(taps, links, clicks, *, button: str, start=None, end=N
 def button_not_url_page(taps, links, clicks, *, button: str, page=1, page_size=1000, **filters) -> DataFrame:
     """One page of the never-clicked tappers, latest tap first; default size 1,000, no maximum."""
     report = button_not_url_detail(taps, links, clicks, button=button, **filters)
-    rows = paging.paginate(
+    return paging.paginate(
         report,
         [F.col("last_button_click").desc(), F.col("mobile_number").asc()],
         paging.clamp_page(page),
         paging.clamp_page_size(page_size, 1000, None),
     )
-    return rows.select("row_number", *report.columns, "total_count")
 
 
 def all_buttons_not_url_detail(taps, links, clicks, *, start=None, end=None) -> DataFrame:
@@ -398,7 +380,8 @@ def button_not_url_page_job(
 ) -> DataFrame:
     """A page of one button's tappers who never clicked (default: the button with the most taps)."""
     taps, links, clicks = _load(spark, base_dir, account_id)
-    return button_not_url_page(taps, links, clicks, button=busiest_tap_button(taps) if button is None else button, **params)
+    page = button_not_url_page(taps, links, clicks, button=busiest_tap_button(taps) if button is None else button, **params)
+    return page.drop("page", "page_size", "total_pages")
 
 
 def all_buttons_recipient_detail_job(spark: SparkSession, base_dir: str, account_id: str | None = None, **params) -> DataFrame:

@@ -233,10 +233,13 @@ NOT_NULL = {
 }
 UNIQUE = {"links": "code", "campaigns": "button_name", "accounts": "account_name"}
 FLOW_TYPES = ["CTA", "QR"]
+OWNED_TABLES = ["links", "link_clicks", "campaigns", "button_clicks"]
 
 
-def _row_rules(name: str, df: DataFrame) -> DataFrame:
-    """Not-null and check violations of one table in a single scan.
+def _row_rules(name: str, df: DataFrame, accounts: DataFrame | None) -> DataFrame:
+    """Not-null, check and tenant violations of one table in a single scan.
+
+    There are few accounts, so they are broadcast once Spark has measured them.
 
     Each row yields the names of the rules it breaks; rows breaking none yield
     nothing, so the output is as small as the violations.
@@ -246,6 +249,10 @@ def _row_rules(name: str, df: DataFrame) -> DataFrame:
         rules.append(
             F.when(F.col("flow_type").isNotNull() & ~F.col("flow_type").isin(*FLOW_TYPES), F.lit("check:flow_type"))
         )
+    if accounts is not None and name in OWNED_TABLES:
+        known = accounts.select(F.col("id").alias("account_id"), F.lit(True).alias("_known")).distinct()
+        df = df.join(known, "account_id", "left")
+        rules.append(F.when(F.col("account_id").isNotNull() & F.col("_known").isNull(), F.lit("foreign_key:account_id")))
     broken = F.array_compact(F.array(*rules))
     return (
         df.select(F.col("id").alias("key"), broken.alias("_broken"))
@@ -270,14 +277,14 @@ def _orphans(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """Every (table_name, rule, key) that breaks a key, unique, not-null, check or reference rule.
 
-    Row-level rules (not-null, check) take one scan per table.  Key and uniqueness
+    Row-level rules (not-null, check, tenant) take one scan per table.  Key and uniqueness
     checks are aggregates with map-side partial counts; reference checks find the
     missing keys among the distinct referencing values before touching rows.  The
     result is distinct.
     """
     parts: list[DataFrame] = []
     for name, df in tables.items():
-        parts.append(_row_rules(name, df))
+        parts.append(_row_rules(name, df, tables.get("accounts")))
         parts.append(
             _violations(
                 name,
@@ -305,13 +312,6 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
         parts.append(
             _violations("link_clicks", "foreign_key:link_id", _orphans(tables["link_clicks"], "link_id", link_ids))
         )
-    if "accounts" in tables:
-        account_ids = tables["accounts"].select(F.col("id").alias("account_id"))
-        for name in ["links", "link_clicks", "campaigns", "button_clicks"]:
-            if name in tables:
-                parts.append(
-                    _violations(name, "foreign_key:account_id", _orphans(tables[name], "account_id", account_ids))
-                )
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

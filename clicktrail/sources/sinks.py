@@ -35,6 +35,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def store(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
+
+    Unlike :func:`materialize`, later steps read only the columns they need.
+    """
+    folder = session.run_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def read_if_exists(spark: SparkSession, folder: str | None, schema) -> DataFrame | None:
     """A previously written table folder, or ``None`` when nothing was written there yet."""
     if not folder:

@@ -76,3 +76,17 @@ def test_click_log_reaches_the_scan_as_a_literal_filter(spark, small_dir):
     plan = executed_plan(C.link_click_log(links, clicks, code))
     assert "PushedFilters: [In(link_id" in plan or "PushedFilters: [IsNotNull(link_id), EqualTo(link_id" in plan
     assert C.link_click_log(links, clicks, "no-such-code").count() == 0
+
+
+def test_a_page_of_links_reads_only_their_clicks(spark, small_dir):
+    plan = executed_plan(C.links_report_page_job(spark, small_dir, page_size=3))
+    assert "PushedFilters: [In(link_id" in plan or "link_id IN" in plan or "In(link_id" in plan
+
+
+def test_long_pages_are_numbered_across_tasks(spark, monkeypatch):
+    from clicktrail.operators import paging
+
+    rows = spark.range(500).repartition(7)
+    expected = paging.paginate(rows, [rows["id"].desc()], 3, 120).collect()
+    monkeypatch.setattr(paging, "MOST_IN_ONE_TASK", 50)
+    assert sorted(paging.paginate(rows, [rows["id"].desc()], 3, 120).collect()) == sorted(expected)
