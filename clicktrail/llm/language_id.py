@@ -142,11 +142,15 @@ def _slopes(network: ByteNetwork, windows: np.ndarray, target: np.ndarray) -> di
 def train_on(docs: DataFrame, usable: Column, rows: int = SAMPLE_ROWS) -> ByteNetwork:
     """Learn from at most ``rows`` documents with a language, each by one passage of up to 300 characters.
 
-    The sample is chosen by a hash of ``doc_id``, and so is the passage.
+    The sample is chosen by a hash of ``doc_id``, and so is the passage.  Only hashes below a limit
+    are looked at, set so that a little more than the sample is left: however many tasks there are,
+    they send no more than that to the driver.
     """
     chance = F.xxhash64("doc_id")
     place = F.pmod(chance, F.greatest(F.length("text") - 300, F.lit(1))).cast("int") + 1
     known = docs.where(usable & F.col("lang").isNotNull() & (F.length("text") > 0))
+    limit = int(2**64 * min(1.0, 1.2 * rows / max(known.count(), 1))) - 2**63
+    known = known.where(chance <= min(limit, 2**63 - 1))
     sample = known.select("doc_id", chance.alias("chance"), F.substring("text", place, F.lit(300)).alias("text"), "lang")
     sample = sample.orderBy("chance", "doc_id").limit(rows).collect()
     return train([r.text for r in sample], [r.lang for r in sample])
