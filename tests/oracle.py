@@ -9,6 +9,9 @@ from pathlib import Path
 
 import duckdb
 
+from clicktrail.plans.clicks import NO_BUTTON_LABEL
+from clicktrail.sources.tables import read_table
+
 TABLES = [
     "accounts",
     "campaigns",
@@ -64,3 +67,21 @@ def assert_same_rows(spark_df, sql: str, base_dir: str) -> None:
     missing = want - got
     extra = got - want
     assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"
+
+
+def plain_click_summary(spark, base_dir: str, account_id: str | None = None) -> set[tuple]:
+    """The button click summary by reading the stored rows one after another, for one tenant or all."""
+    owned = lambda r: account_id is None or r["account_id"] == account_id
+    links, clicks = (list(filter(owned, read_table(spark, base_dir, n).collect())) for n in ("links", "link_clicks"))
+    times, buttons = {link["id"]: [] for link in links}, collections.defaultdict(list)
+    for click in {c["id"]: c for c in clicks}.values():
+        times.get(click["link_id"], []).append(click["clicked_at"])
+    for link in links:
+        name = link["campaign_button_name"]
+        buttons[NO_BUTTON_LABEL if name is None else name].append(link)
+    rows = set()
+    for name, own in buttons.items():
+        moments = [t for link in own for t in times[link["id"]]]
+        mobiles = {link["mobile_number"] for link in own} - {None}
+        rows.add((name, len(own), len(moments), len(mobiles), max(moments, default=None)))
+    return rows

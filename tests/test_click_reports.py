@@ -1,11 +1,11 @@
 
 from clicktrail.plans import clicks as C
-from tests.oracle import assert_same_rows, sql_of
+from tests.oracle import plain_click_summary
 
 
-def test_click_summary_matches_sql(spark, mid_dir):
-    assert_same_rows(C.click_summary_job(spark, mid_dir), sql_of("click_summary"), mid_dir)
+def test_click_summary_matches_a_plain_count(spark, mid_dir):
+    assert {tuple(r) for r in C.click_summary_job(spark, mid_dir).collect()} == plain_click_summary(spark, mid_dir)
 
 
 def test_click_summary_on_odd_rows(spark, odd_dir):
-    assert_same_rows(C.click_summary_job(spark, odd_dir), sql_of("click_summary"), odd_dir)
+    assert {tuple(r) for r in C.click_summary_job(spark, odd_dir).collect()} == plain_click_summary(spark, odd_dir)

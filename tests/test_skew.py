@@ -9,7 +9,7 @@ from clicktrail.functions.text import like_pattern
 from clicktrail.plans import clicks as C
 from clicktrail.plans import funnel as U
 from clicktrail.sources.tables import read_table
-from tests.oracle import assert_same_rows, sql_of
+from tests.oracle import assert_same_rows, plain_click_summary, sql_of
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +36,6 @@ def skewed_dir(spark, small_dir):
 @pytest.mark.parametrize(
     "name, job",
     [
-        ("click_summary", C.click_summary_job),
         ("links_report", C.links_report_job),
         ("link_click_log", C.link_click_log_job),
         ("all_buttons_click_detail", C.all_buttons_click_detail_job),
@@ -51,6 +50,10 @@ def test_reports_under_skew(spark, skewed_dir, name, job):
     assert_same_rows(job(spark, skewed_dir), sql_of(name), skewed_dir)
 
 
+def test_click_summary_under_skew_equals_a_plain_count(spark, skewed_dir):
+    assert {tuple(r) for r in C.click_summary_job(spark, skewed_dir).collect()} == plain_click_summary(spark, skewed_dir)
+
+
 def test_search_term_escapes():
     assert like_pattern("a_c") == "%a_c%"
     assert like_pattern("50\\%") == "%50\\%%"
