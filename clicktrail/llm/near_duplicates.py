@@ -4,14 +4,18 @@ Chosen-path similarity join: every distinct set is described by 64 minwise token
 each of several independent trees, documents branch by one chosen token after another;
 two sets stay together at each branching with a chance equal to their likeness.  A node
 small enough for one task is compared exhaustively, first by its minwise tokens and then,
-where those leave a chance, on the full sets.  Larger nodes are parted further until every
-pair that could connect two groups has met.
+where those leave a chance, on the full sets.
+
+A few trees come first and connect most near copies.  From then on only pairs of different
+groups matter, and what the other trees find near a group is compared with it once, however
+many trees find it.  Where too much lies near a group for that, the documents branch deeper.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +26,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clicktrail.llm.batches import map_batches, read_documents, stored, text_column, whole_groups
-from clicktrail.llm.components import Joined, connected_components
+from clicktrail.llm.components import connected_components
 from clicktrail.llm.words import WordHashes, mixed, shingle_set
 
 TOKENS = 64
 DEPTHS = (3, 6, 8)
-DEALT_TREES = 4
+FIRST_TREES = 4
 MISSED = 2e-5
-MOST_TREES = 320
-NODE_ROWS = 200
+NODE_ROWS = 1000
+SHARED_MEMBERS = 8
 _FACTORS = mixed(np.arange(1, TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
 _HASHES = WordHashes()
 
@@ -62,157 +66,163 @@ def _described(docs: DataFrame, size: int) -> DataFrame:
 
 
 def trees_needed(depth: int, likeness: float) -> int:
-    """So many trees that two sets of this likeness share a node at ``depth`` in one of them, but for a chance of 0.00002.
-
-    At most 320, which is enough from a likeness of 0.6 at the first depth.
-    """
-    chances = [math.comb(TOKENS, n) * likeness**n * (1 - likeness) ** (TOKENS - n) for n in range(TOKENS + 1)]
-    meet = np.array([math.comb(n, depth) for n in range(TOKENS + 1)]) / math.comb(TOKENS, depth)
-    return next((trees for trees in range(1, MOST_TREES) if np.dot(chances, (1 - meet) ** trees) < MISSED), MOST_TREES)
+    """So many trees that two sets of this likeness share a node at ``depth`` in one of them, but for a chance of 0.00002."""
+    shared = np.arange(TOKENS + 1)
+    chances = np.array([math.comb(TOKENS, n) for n in shared]) * likeness**shared * (1 - likeness) ** (TOKENS - shared)
+    apart = 1 - np.array([math.comb(n, depth) for n in shared]) / math.comb(TOKENS, depth)
+    trees = 1
+    while np.dot(chances, apart**trees) >= MISSED:
+        trees += 1
+    return trees
 
 
-def _nodes(sets: DataFrame, depth: int, trees: int) -> DataFrame:
-    """``node, doc_id, tree``: the node that each set reaches at ``depth`` in every tree."""
-    orders = [np.random.default_rng((depth, tree)).permutation(TOKENS)[:depth] for tree in range(trees)]
+def _nodes(sets: DataFrame, depth: int, trees: range) -> DataFrame:
+    """``node, doc_id``: the node that each set reaches at ``depth`` in every tree."""
+    orders = [np.random.default_rng((depth, tree)).permutation(TOKENS)[:depth] for tree in trees]
+    seeds = np.array(trees, np.uint64)[:, None] + np.uint64(depth << 32)
 
     def place(batch):
         tokens = np.frombuffer(b"".join(batch.column("tokens").to_pylist()), np.uint64).reshape(-1, TOKENS)
-        paths = np.repeat(np.arange(trees, dtype=np.uint64)[:, None] + np.uint64(depth << 32), len(tokens), axis=1)
+        paths = np.repeat(seeds, len(tokens), axis=1)
         for path, order in zip(paths, orders):
             for chosen in order:
                 path[:] = mixed(path + tokens[:, chosen])
-        return {
-            "node": paths.reshape(-1).view(np.int64),
-            "doc_id": np.tile(batch.column("doc_id").to_numpy(), trees),
-            "tree": np.repeat(np.arange(trees, dtype=np.int32), len(tokens)),
-        }
+        return {"node": paths.reshape(-1).view(np.int64), "doc_id": np.tile(batch.column("doc_id").to_numpy(), len(orders))}
+
+    return map_batches(sets.select("doc_id", "tokens"), place, "node long, doc_id long")
+
 
-    return map_batches(sets.select("doc_id", "tokens"), place, "node long, doc_id long, tree int")
+def _once(nodes: DataFrame) -> DataFrame:
+    """``node, size``: nodes of two documents and more; of those that gather the same documents, one."""
+    sizes = nodes.groupBy("node").agg(
+        F.count("*").alias("size"), F.min("doc_id").alias("least"), F.sum(F.xxhash64("doc_id") % 2**40).alias("members")
+    )
+    return sizes.where("size > 1").groupBy("size", "least", "members").agg(F.min("node").alias("node")).select("node", "size")
 
 
 def _dealt(large: DataFrame) -> DataFrame:
-    """``node, doc_id``: large nodes dealt into small ones that share one member, which joins what is alike throughout."""
-    blocks = F.ceil(F.col("size") / (NODE_ROWS - 1))
-    block = F.when(F.col("doc_id") == F.col("first"), F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(
+    """``node, doc_id``: large nodes dealt into small ones, which share about eight members that connect them."""
+    blocks = F.ceil(F.col("size") / (NODE_ROWS - 4 * SHARED_MEMBERS))
+    shared = F.pmod(F.xxhash64("doc_id", "node"), F.col("size")) < SHARED_MEMBERS
+    block = F.when(shared, F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(
         F.array(F.pmod(F.xxhash64("node", "doc_id"), blocks))
     )
     return large.select("node", "doc_id", F.explode(block).alias("block")).select(F.xxhash64("node", "block").alias("node"), "doc_id")
 
 
-def _with_outsiders(large: DataFrame, parts: DataFrame) -> DataFrame:
-    """``node, doc_id, inside, insiders, outsiders`` of large nodes whose members are not all connected yet.
-
-    Insiders belong to the node's largest part.
-    """
+def _by_largest_part(large: DataFrame, parts: DataFrame) -> DataFrame:
+    """``node, doc_id, part``: members of large nodes that hold several parts, under the name of the largest part."""
     named = large.select("node", "doc_id").join(parts, "doc_id")
     counted = named.groupBy("node", "part").agg(F.count("*").alias("count"))
-    most = counted.groupBy("node").agg(F.max(F.struct("count", "part")).alias("most"), F.sum("count").alias("size"))
-    most = most.select("node", F.col("most.part").alias("main"), F.col("most.count").alias("insiders"), "size")
-    open_nodes = most.where("size > insiders").withColumn("outsiders", F.col("size") - F.col("insiders"))
-    return named.join(open_nodes, "node").select("node", "doc_id", (F.col("part") == F.col("main")).alias("inside"), "insiders", "outsiders")
+    most = counted.groupBy("node").agg(F.max(F.struct("count", "part")).alias("most"), F.count("*").alias("parts"))
+    most = most.where("parts > 1").select("node", F.col("most.part").alias("main"))
+    return named.join(most, "node").select(F.col("main").alias("node"), "doc_id", "part")
 
 
-def _crossed(nodes: DataFrame) -> DataFrame:
-    """``node, doc_id``: small nodes in which every outsider meets every insider and every other outsider."""
+def _cells(groups: DataFrame) -> DataFrame:
+    """``node, doc_id, part``: groups in cells of bounded size, in which all members of different parts meet.
+
+    The group's own part is connected already, so only the others, the outsiders, must meet
+    everyone.
+    """
     half = NODE_ROWS // 2
-    dealt = nodes.select(
-        "node", "doc_id", "inside", F.ceil(F.col("insiders") / half).alias("ins"), F.ceil(F.col("outsiders") / half).alias("outs")
-    ).withColumn("own", F.pmod(F.xxhash64("node", "doc_id"), F.when(F.col("inside"), F.col("ins")).otherwise(F.col("outs"))))
+    inside = F.col("part") == F.col("node")
+    dealt = groups.withColumns({"ins": F.ceil(F.col("insiders") / half), "outs": F.ceil(F.col("outsiders") / half), "inside": inside})
+    dealt = dealt.withColumn("own", F.pmod(F.xxhash64("node", "doc_id"), F.when(inside, F.col("ins")).otherwise(F.col("outs"))))
     cells = F.expr(
         """CASE WHEN inside THEN transform(sequence(0L, outs - 1), o -> struct(o AS a, own AS b))
         ELSE concat(transform(sequence(0L, ins - 1), i -> struct(own AS a, i AS b)),
             transform(filter(sequence(0L, outs - 1), o -> o != own), o -> struct(least(o, own) AS a, ins + greatest(o, own) AS b))) END"""
     )
-    return dealt.select("node", "doc_id", F.explode(cells).alias("cell")).select(F.xxhash64("node", "cell").alias("node"), "doc_id")
+    return dealt.select("node", "doc_id", "part", F.explode(cells).alias("cell")).select(
+        F.xxhash64("node", "cell").alias("node"), "doc_id", "part"
+    )
 
 
 def _links(sets: DataFrame, docs: DataFrame, size: int, likeness: float) -> DataFrame:
-    """``doc_id, other``: confirmed links, enough of them to connect what is linked.
-
-    Small nodes are compared at once.  Large ones are first dealt into small ones, which
-    connects groups of near copies however large.  Then only pairs with an outsider of the
-    node's largest group can matter: few outsiders meet all members, and where they are many,
-    the node's sets branch again, deeper and in more trees.  What the last depth leaves
-    is compared in full.
-    """
-    waiting, crossed, links = sets, None, None
+    """``doc_id, other``: confirmed links, enough of them to connect what is linked."""
     parts = sets.select("doc_id", F.col("doc_id").alias("part"))
+    nodes = stored(_nodes(sets, DEPTHS[0], range(FIRST_TREES)), "near-duplicate-nodes")
+    nodes = nodes.join(stored(_once(nodes), "near-duplicate-nodes"), "node")
+    small = nodes.where(F.col("size") <= NODE_ROWS).select("node", "doc_id")
+    near = _likely(small.union(_dealt(nodes.where(F.col("size") > NODE_ROWS))), sets, parts, likeness, False)
+    near = stored(near, "near-duplicate-groups")
+    links = stored(_confirmed(near.join(_once(near).select("node"), "node"), docs, size, likeness), "near-duplicate-links")
+    waiting = sets
     for depth in DEPTHS:
-        placed = stored(_nodes(waiting, depth, trees_needed(depth, likeness)), "near-duplicate-nodes")
-        sizes = placed.groupBy("node").agg(
-            F.count("*").alias("size"),
-            F.min("doc_id").alias("first"),
-            F.sum(F.xxhash64("doc_id") % 2**40).alias("members"),
-            F.struct(F.min("tree").alias("tree"), "node").alias("place"),
-        )
-        # trees often gather the same documents again; one such node is enough
-        once = sizes.where("size > 1").groupBy("size", "first", "members").agg(F.min("place").alias("place"))
-        once = stored(once.select("size", "first", "place.*"), "near-duplicate-nodes")
-        nodes = placed.join(once.where(F.col("size") <= NODE_ROWS).select("node"), "node").select("node", "doc_id")
-        nodes = nodes if crossed is None else nodes.union(crossed)
-        large = once.where(F.col("size") > NODE_ROWS)
-        if large.isEmpty():
-            return _compared(nodes, sets, parts, docs, size, likeness, links)
-        large = stored(placed.drop("tree").join(large, "node"), "near-duplicate-nodes")
-        # a few trees connect near copies; the others then only look for what those missed
-        dealt = _dealt(large.where(F.col("tree") < DEALT_TREES))
-        links = _compared(nodes.union(dealt), sets, parts, docs, size, likeness, links)
         components = connected_components(links, "doc_id", "other").withColumnRenamed("id", "doc_id")
         parts = sets.select("doc_id").join(components, "doc_id", "left")
-        parts = stored(parts.select("doc_id", F.coalesce("component_id", "doc_id").alias("part")), "near-duplicate-groups")
-        rest = stored(_with_outsiders(large, parts), "near-duplicate-nodes")
-        few = F.lit(depth == DEPTHS[-1]) | (F.col("outsiders") <= NODE_ROWS // 2)
-        crossed, many = _crossed(rest.where(few)), rest.where(~few)
+        parts = stored(parts.select("doc_id", F.coalesce("component_id", "doc_id").alias("part")), "near-duplicate-parts")
+        trees = range(FIRST_TREES if depth == DEPTHS[0] else 0, trees_needed(depth, likeness))
+        nodes = stored(_nodes(waiting, depth, trees), "near-duplicate-nodes")
+        nodes = nodes.join(stored(_once(nodes), "near-duplicate-nodes"), "node")
+        near = _likely(nodes.where(F.col("size") <= NODE_ROWS).select("node", "doc_id"), sets, parts, likeness, True)
+        near = near.union(_by_largest_part(nodes.where(F.col("size") > NODE_ROWS), parts))
+        near = stored(near.distinct(), "near-duplicate-groups")
+        inside = F.count_if(F.col("part") == F.col("node"))
+        counts = near.groupBy("node").agg(inside.alias("insiders"), (F.count("*") - inside).alias("outsiders"))
+        groups = near.join(stored(counts, "near-duplicate-groups"), "node")
+        few = F.lit(depth == DEPTHS[-1]) | (F.col("outsiders") <= NODE_ROWS)
+        found = stored(_confirmed(_cells(groups.where(few)), docs, size, likeness), "near-duplicate-links")
+        links = links.union(found)
+        many = groups.where(~few)
         if many.isEmpty():
             break
         waiting = sets.join(many.select("doc_id").distinct(), "doc_id")
-    return links if rest.isEmpty() else _compared(crossed, sets, parts, docs, size, likeness, links)
+    return links
 
 
-def _compared(
-    nodes: DataFrame, sets: DataFrame, parts: DataFrame, docs: DataFrame, size: int, likeness: float, links: DataFrame | None
-) -> DataFrame:
-    """The links found so far and those within ``nodes``."""
-    groups = stored(_likely(nodes, sets.join(parts, "doc_id"), likeness), "near-duplicate-groups")
-    members = groups.groupBy("node").agg(
-        F.count("*").alias("size"), F.min("doc_id").alias("least"), F.sum(F.xxhash64("doc_id") % 2**40).alias("members")
-    )
-    once = members.where("size > 1").groupBy("size", "least", "members").agg(F.min("node").alias("node"))
-    found = stored(_confirmed(groups.join(once.select("node"), "node"), docs, size, likeness), "near-duplicate-links")
-    return found if links is None else links.union(found)
+def connecting_links(parts: np.ndarray, alike: Callable[[int], np.ndarray]) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Links that connect all that is alike, and the group of each member after that.
 
-
-def _likely(nodes: DataFrame, sets: DataFrame, likeness: float) -> DataFrame:
-    """``node, doc_id``: within nodes, the groups of sets that their minwise tokens do not rule out.
-
-    Sets of one ``part`` are connected already and not compared with each other.
+    ``alike(i)`` tells which members are like member i.  Members of one part are connected from
+    the start.  Of two members that are alike, one at least is looked at, or both lie in the largest group.
+    """
+    group = np.unique(parts, return_inverse=True)[1]
+    waiting, links = np.ones(len(parts), bool), []
+    while True:
+        outside = waiting & (group != np.bincount(group).argmax())
+        i = int(outside.argmax())
+        if not outside[i]:
+            return links, group
+        waiting[i] = False
+        found = np.flatnonzero(alike(i) & (group != group[i]))
+        if len(found):
+            reached, firsts = np.unique(group[found], return_index=True)
+            links += [(i, int(j)) for j in found[firsts]]
+            group[np.isin(group, reached)] = group[i]
+
+
+def _likely(nodes: DataFrame, sets: DataFrame, parts: DataFrame, likeness: float, by_part: bool) -> DataFrame:
+    """``node, doc_id, part``: within nodes, the groups of sets that their minwise tokens do not rule out.
+
+    Groups of a single part are left out.  A group is named by its largest part if ``by_part``,
+    so that what several trees find near a part comes together; else each has a name of its own.
     """
     # four and a half standard deviations below the number of tokens that such sets share on average
     least = likeness * TOKENS - 4.5 * (TOKENS * likeness * (1 - likeness)) ** 0.5
-    schema = "node long, doc_id long"
+    schema = "node long, doc_id long, part long"
     arrow = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, limits in whole_groups(batches, "node"):
-            ids, names = table.column("doc_id").to_numpy(), table.column("node").to_numpy()
-            parts = table.column("part").to_numpy()
+            ids, names, parts = (table.column(c).to_numpy() for c in ("doc_id", "node", "part"))
             marks = np.frombuffer(b"".join(table.column("marks").to_pylist()), np.uint8).reshape(-1, TOKENS)
-            groups, docs = [], []
+            found = [np.empty((3, 0), np.int64)]
             for a, b in zip(limits, limits[1:]):
                 own, part = marks[a:b], parts[a:b]
-                joined, linked = Joined(b - a), set()
-                for i in range(b - a - 1):
-                    alike = (own[i + 1 :] == own[i]).sum(axis=1) >= least
-                    for j in np.flatnonzero(alike & (part[i + 1 :] != part[i])).tolist():
-                        joined.join(i, i + 1 + j)
-                        linked |= {i, i + 1 + j}
-                for i in linked:
-                    groups.append(int(names[a]) ^ joined.root(i))
-                    docs.append(int(ids[a + i]))
-            yield pa.RecordBatch.from_arrays([pa.array(groups, pa.int64()), pa.array(docs, pa.int64())], schema=arrow)
+                if (part == part[0]).all():
+                    continue
+                links, group = connecting_links(part, lambda i: (own == own[i]).sum(axis=1) >= least)
+                for g in {int(group[i]) for i, _ in links}:
+                    members = np.flatnonzero(group == g)
+                    values, counts = np.unique(part[members], return_counts=True)
+                    name = values[counts.argmax()] if by_part else names[a] ^ members[0]
+                    found.append(np.stack([np.full(len(members), name), ids[a + members], part[members]]))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found, axis=1)], schema=arrow)
 
     marks = map_batches(
-        sets.select("doc_id", "tokens", "part"),
+        sets.select("doc_id", "tokens").join(parts, "doc_id"),
         lambda batch: {
             "doc_id": batch.column("doc_id"),
             "part": batch.column("part"),
@@ -224,32 +234,41 @@ def _likely(nodes: DataFrame, sets: DataFrame, likeness: float) -> DataFrame:
     return members.repartition("node").sortWithinPartitions("node").mapInArrow(run, schema)
 
 
+def linked_sets(sets: list[np.ndarray], parts: np.ndarray, likeness: float) -> list[tuple[int, int]]:
+    """Links between sets of different parts with this Jaccard likeness, enough of them to connect what is linked."""
+    sizes = np.array([len(s) for s in sets])
+    values, place = np.unique(np.concatenate(sets), return_inverse=True)
+    owners = np.repeat(np.arange(len(sets)), sizes)[np.argsort(place, kind="stable")]
+    ends = np.cumsum(np.bincount(place, minlength=len(values)))
+    limits, own = np.concatenate([[0], ends]), np.cumsum(sizes)
+    share, whole = round(likeness * 10_000), 10_000
+
+    def alike(i: int) -> np.ndarray:
+        held = place[own[i] - sizes[i] : own[i]]
+        first, count = limits[held], limits[held + 1] - limits[held]
+        at = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+        shared = np.bincount(owners[at], minlength=len(sets))
+        return whole * shared >= share * (sizes + sizes[i] - shared)
+
+    return connecting_links(parts, alike)[0]
+
+
 def _confirmed(groups: DataFrame, docs: DataFrame, size: int, likeness: float) -> DataFrame:
     """``doc_id, other``: links within groups, checked on the full sets; enough of them to connect what is linked."""
     schema = "doc_id long, other long"
     arrow = to_arrow_schema(StructType.fromDDL(schema))
-    parts, whole = round(likeness * 10_000), 10_000
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, limits in whole_groups(batches, "node"):
-            ids, texts = table.column("doc_id").to_numpy(), table.column("text")
-            links = []
-            for a, b in zip(limits, limits[1:]):
-                sets = [shingles(texts[i].as_py(), size) for i in range(a, b)]
-                joined = Joined(b - a)
-                for i, one in enumerate(sets):
-                    for j in range(i + 1, len(sets)):
-                        small, large = sorted((len(one), len(sets[j])))
-                        if whole * small < parts * large or joined.root(i) == joined.root(j):
-                            continue
-                        shared = len(np.intersect1d(one, sets[j], assume_unique=True))
-                        if whole * shared >= parts * (small + large - shared):
-                            joined.join(i, j)
-                            links.append((int(ids[a + i]), int(ids[a + j])))
+        rows = (row for batch in batches for row in zip(*(batch.column(c) for c in ("node", "doc_id", "part", "text"))))
+        for _, members in groupby(rows, lambda row: row[0].as_py()):
+            # only the sets are held, not the texts
+            ids, parts, sets = zip(*((i.as_py(), part.as_py(), shingles(text.as_py(), size)) for _, i, part, text in members))
+            links = linked_sets(list(sets), np.array(parts), likeness)
             if links:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links)], schema=arrow)
+                columns = zip(*((ids[i], ids[j]) for i, j in links))
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], schema=arrow)
 
-    members = groups.join(docs, "doc_id").select("node", "doc_id", "text")
+    members = groups.join(docs, "doc_id").select("node", "doc_id", "part", "text")
     return members.repartition("node").sortWithinPartitions("node").mapInArrow(run, schema)
 
 
@@ -260,9 +279,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, likeness: float = 0.8) -> Da
     the smallest id that links reach from it, and whether that is its own.  Documents with
     equal sets are compared as one.  A text with fewer words is one run of them all; a null
     text or one without words has an empty set and links with nothing.  Ids must be distinct
-    and not null; other columns are ignored.  Every link is confirmed on full sets.  A pair
-    at a threshold of 0.6 or more is compared, or connected by others, with a chance above 0.9999,
-    however many documents are alike.
+    and not null; other columns are ignored.  Every link is confirmed on full sets.  A pair of
+    this likeness is compared, or connected by others, with a chance above 0.9999, however many
+    documents are alike.
     """
     docs = docs.select("doc_id", text_column())
     sets = stored(_described(docs, size), "near-duplicate-sets")
