@@ -40,6 +40,20 @@ _POST = "write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth
 _SITE = "see <https://www.gnu.org/licenses/>."
 _GPL, _LGPL, _AGPL = (f"{kind}General Public License" for kind in ("", "Lesser ", "Affero "))
 
+_CC_NAMES = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_CC_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+_SPDX = (
+    "MIT", "ISC", "Unlicense", "Apache-2.0", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "CC-BY-4.0", "CC-BY-SA-4.0",
+    *(f"{name}-{which}" for name in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0") for which in ("only", "or-later")),
+)
+
 #: Common licence notices and short licence texts, as their authors publish them.
 TEMPLATES = {
     "All-rights-reserved": "All rights reserved.",
@@ -50,10 +64,22 @@ TEMPLATES = {
     "LGPL-3.0-notice": "This work is licensed under the GNU Lesser General Public License, version 3.",
     "AGPL-3.0-notice": "This work is licensed under the GNU Affero General Public License, version 3.",
     "MPL-2.0-notice": "Licensed under the Mozilla Public License, Version 2.0.",
+    **{f"CC-{kind}-{version}-notice": f"Licensed under CC {kind} {version}." for kind in _CC_NAMES for version in _CC_VERSIONS},
+    **{
+        f"CC-{kind}-{version}-named": f"This work is licensed under a Creative Commons {name} {version} {scope} License."
+        for kind, name in _CC_NAMES.items()
+        for version, scope in _CC_VERSIONS.items()
+    },
     **{
-        f"CC-{kind}-{version}-notice": f"Licensed under CC {kind} {version}."
-        for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
-        for version in ("2.0", "2.5", "3.0", "4.0")
+        f"CC-{kind}-{version}-available": f"Available under the Creative Commons {name} License {version}."
+        for kind, name in _CC_NAMES.items()
+        for version in _CC_VERSIONS
+    },
+    **{f"{name}-identifier": f"SPDX-License-Identifier: {name}" for name in _SPDX},
+    **{
+        f"{kind}-{version}.0-short-{'gnu-' if maker else ''}notice": f"Licensed under the {maker}{kind} v{version}."
+        for kind, version in (("GPL", 2), ("GPL", 3), ("LGPL", 3), ("AGPL", 3))
+        for maker in ("", "GNU ")
     },
     "CC0-1.0-notice": "Released under CC0 1.0 Universal.",
     "BSD-2-Clause": _BSD.format(""),
@@ -118,6 +144,7 @@ TEMPLATES = {
 }
 LIKENESS = 0.8
 _WORD = re.compile(r"\w+")
+_SHORT = re.compile(r"v\d")
 _BEFORE_VERSION = {"version", "v", "bsd", "cc0", "by", "sa", "nc", "nd"}
 _HASHES = WordHashes()
 
@@ -127,11 +154,21 @@ def word_pairs(text: str) -> np.ndarray:
     return sequences(_HASHES.of([w.encode() for w in _WORD.findall(text.lower())]), 2)
 
 
-def _numbered(text: str) -> np.ndarray:
-    """Which of the text's word pairs hold a version: a short number after another, ``version`` or a licence's short name."""
+def _telling(text: str) -> np.ndarray:
+    """Which of the text's word pairs tell licences apart.
+
+    They hold a version, which is a short number after another, ``version`` or a licence's short name, or one
+    like ``v3``, or they hold the name after ``identifier``.
+    """
     words = _WORD.findall(text.lower())
     short = [w.isdigit() and len(w) < 3 for w in words]
-    return np.array([short[i] and (short[i - 1] or words[i - 1] in _BEFORE_VERSION) for i in range(1, len(words))], bool)
+    return np.array(
+        [
+            short[i] and (short[i - 1] or words[i - 1] in _BEFORE_VERSION) or words[i - 1] == "identifier" or bool(_SHORT.fullmatch(words[i]))
+            for i in range(1, len(words))
+        ],
+        bool,
+    )
 
 
 @dataclass
@@ -151,8 +188,8 @@ class LicenceScanner:
         self._sets = [np.unique(word_pairs(templates[name])) for name in self._names]
         if not 0 < likeness <= 1 or not all(map(len, self._sets)):
             raise ValueError("templates need two words at least, and a likeness above 0")
-        # a passage must name the template's version, so that others are not taken for it
-        self._versions = [word_pairs(t)[_numbered(t)] for t in templates.values()]
+        # a passage must name the template's version or identifier, so that others are not taken for it
+        self._versions = [word_pairs(t)[_telling(t)] for t in templates.values()]
         self._all = np.unique(np.concatenate(self._sets))
         self._has = np.array([np.isin(self._all, own) for own in self._sets])
 

@@ -78,6 +78,22 @@ def test_neighbouring_licences_are_told_apart(spark):
         assert licences.TEMPLATES[f"{name}-notice"] == notice.format(kind, version)
 
 
+def test_notices_as_people_write_them(spark):
+    notices = {
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "CC-BY-4.0-named",
+        "Text is available under the Creative Commons Attribution-ShareAlike License 3.0.": "CC-BY-SA-3.0-available",
+        "// SPDX-License-Identifier: Apache-2.0": "Apache-2.0-identifier",
+        "# SPDX-License-Identifier: MIT": "MIT-identifier",
+        "Licensed under the GNU GPL v3.": "GPL-3.0-short-gnu-notice",
+        "Licensed under the GPL v2.": "GPL-2.0-short-notice",
+        "SPDX-License-Identifier: Unknown-9": None,
+        "Licensed under the GNU GPL v1.": None,
+        "She works in the creative field and commons.": None,
+    }
+    found = licences.scan_licences(table(spark, [f"Some words. {n} More words." for n in notices])).collect()
+    assert sorted((r.doc_id, r.licence) for r in found) == [(i, name) for i, name in enumerate(notices.values()) if name]
+
+
 def test_pipeline_keeps_clean_documents_and_drops_copies(spark, tmp_path):
     """Texts made up for the test: clean ones, a near copy, a shared passage and texts without letters."""
     def made_up(name: str, count: int) -> str:
