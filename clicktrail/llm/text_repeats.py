@@ -133,12 +133,13 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     runs as ``start`` and ``end`` in bytes, and the bytes that are left.  Matches may overlap and
     lie in one document, but never run across two; all are judged on the texts as given, so every
     copy of a passage goes.  A null text counts as empty, and a text shorter than ``length`` stays
-    whole.  Ids must be distinct and not null; other columns are ignored.
+    whole.  A row stored twice is a copy of itself.  A text without an id stays whole and is not
+    searched.  Different texts need different ids; other columns are ignored.
     """
     if length < 30:
         raise ValueError("length must be at least 30 bytes")
     docs = docs.select("doc_id", text_column())
-    every = stored(_segments(docs, length), "repeats")
+    every = stored(_segments(docs.where("doc_id is not null"), length), "repeats")
     common = stored(every.groupBy("anchor").count().where("count > 1").select("anchor"), "repeats")
     held = stored(every.join(common, "anchor"), "repeats")
     kinds = held.groupBy("anchor", "content", "count", "place").agg(

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from clicktrail.llm.components import connected_components
-from clicktrail.llm.near_duplicates import near_duplicates
+from clicktrail.llm.near_duplicates import linked_sets, near_duplicates
 from clicktrail.llm import text_repeats
 from clicktrail.llm.vector_duplicates import vector_duplicates
 
@@ -91,6 +91,21 @@ def test_near_copies_in_large_groups(spark):
         assert found.where("kept").count() == components
 
 
+@pytest.mark.parametrize("likeness", [0.5, 0.8])
+def test_linked_sets_connect_what_is_alike(likeness):
+    rng = np.random.default_rng(9)
+    base = rng.choice(10_000, 60, replace=False)
+    sets = [np.unique(np.concatenate([rng.choice(base, rng.integers(20, 60), replace=False), rng.integers(0, 10_000, 6)])) for _ in range(70)]
+    alike = [
+        (i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i])
+        if len(np.intersect1d(a, b)) >= likeness * len(np.union1d(a, b))
+    ]
+    parts = np.arange(len(sets))
+    links = linked_sets([s.astype(np.uint64) for s in sets], parts, likeness)
+    assert {(max(link), min(link)) for link in links} <= set(alike)
+    assert smallest_reachable(parts.tolist(), links) == smallest_reachable(parts.tolist(), alike)
+
+
 @pytest.mark.parametrize("block_rows", [90, 5000])
 def test_similar_vectors(spark, block_rows):
     """Scattered vectors, a dense ball, a looser cloud, equal directions and vectors without a direction."""
@@ -139,3 +154,13 @@ def test_repeated_passages(spark, monkeypatch, together):
     assert [(r.n_bytes, bytes(r.kept), sum(s.end - s.start for s in r.spans)) for r in found] == expected
     assert all(a.end < b.start for r in found for a, b in zip(r.spans, r.spans[1:]))
     assert text_repeats.remove_repeats(docs.limit(0), length).count() == 0
+
+
+def test_repeats_in_rows_without_an_id_or_stored_twice(spark):
+    """Made-up texts: one without an id, one stored twice, one alone."""
+    rng = random.Random(6)
+    unnamed, twice, alone = ("".join(rng.choices("abcde ", k=200)) for _ in range(3))
+    docs = spark.createDataFrame([(None, unnamed), (1, twice), (1, twice), (2, alone)], "doc_id long, text string")
+    found = text_repeats.remove_repeats(docs, 60).collect()
+    left = sorted((r.doc_id or 0, bytes(r.kept).decode()) for r in found)
+    assert left == [(0, unnamed), (1, ""), (1, ""), (2, alone)]
