@@ -30,11 +30,13 @@ def with_own_ids(docs: DataFrame) -> DataFrame:
     repeated = stored(repeated.select("doc_id"), "repeated-ids")
     plain = docs.where("doc_id IS NOT NULL").join(repeated, "doc_id", "left_anti")
     shared = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    # extra columns may have any name, so the owner is told by rows and not by a column beside them
     owners = shared.groupBy("doc_id").agg(F.min(F.xxhash64("text")).alias("owner"))
-    unnamed = docs.where("doc_id IS NULL").dropDuplicates(["text"]).withColumn("owner", F.lit(None).cast("long"))
     made = F.lit(-(2**62) - 1) - F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**62 - 1))
-    odd = shared.join(owners, "doc_id").unionByName(unnamed)
-    odd = odd.withColumn("doc_id", F.when(F.xxhash64("text") == F.col("owner"), F.col("doc_id")).otherwise(made))
+    is_owner = (F.col("d.doc_id") == F.col("o.doc_id")) & (F.xxhash64("d.text") == F.col("o.owner"))
+    others = shared.alias("d").join(owners.alias("o"), is_owner, "left_anti")
+    odd = others.unionByName(docs.where("doc_id IS NULL").dropDuplicates(["text"])).withColumn("doc_id", made)
+    odd = odd.unionByName(shared.alias("d").join(owners.alias("o"), is_owner, "left_semi"))
     return plain.select(docs.columns).union(odd.select(docs.columns))
 
 
