@@ -136,3 +136,11 @@ def test_pipeline_keeps_documents_without_any_known_language(spark, tmp_path):
     docs = spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long")
     found = corpus_pipeline.known_language(spark, docs, str(tmp_path)).orderBy("doc_id").collect()
     assert [(r.doc_id, r.lang) for r in found] == [(0, "und"), (1, "und")]
+
+
+def test_own_ids_beside_columns_of_any_name(spark):
+    """Made-up rows: a repeated row, two texts under one id, and rows without an id."""
+    rows = [(1, "a", 7), (1, "a", 7), (2, "b", 7), (2, "c", 8), (None, "x", 1), (None, "x", 1), (None, None, 1), (4, None, 0)]
+    found = corpus_pipeline.with_own_ids(spark.createDataFrame(rows, "doc_id long, text string, owner int")).collect()
+    assert len({r.doc_id for r in found}) == len(found) == 6
+    assert {(r.text, r.owner) for r in found} == {("a", 7), ("b", 7), ("c", 8), ("x", 1), (None, 1), (None, 0)}
