@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clicktrail import session
 from clicktrail.functions.text import digits
-from clicktrail.operators.events import one_per_id
+from clicktrail.operators.events import hash_side, one_per_id
 from clicktrail.sources import sinks
 from clicktrail.sources.tables import read_whole, table_path
 
@@ -81,15 +81,15 @@ def purge_inactive_recipients_job(
     session.prepare(spark)
     target = target_dir or session.run_folder(spark, "purge_inactive_recipients")
     links, clicks, taps = [read_whole(spark, base_dir, name) for name in ("links", "link_clicks", "button_clicks")]
-    gone = sinks.materialize(inactive_recipients(links, clicks, taps, days, as_of))
+    gone = sinks.store(inactive_recipients(links, clicks, taps, days, as_of), "inactive_recipients")
 
     def split(table: DataFrame, key, removed: DataFrame) -> tuple[DataFrame, DataFrame]:
         keyed = table.withColumn("_key", key)
-        removed = removed.toDF("_key")
+        removed = hash_side(removed.toDF("_key"))
         return keyed.join(removed, "_key", "left_anti").drop("_key"), keyed.join(removed, "_key", "left_semi").select("id").distinct()
 
     kept_links, gone_links = split(links, digits("mobile_number"), gone)
-    gone_links = sinks.materialize(gone_links)
+    gone_links = sinks.store(gone_links, "inactive_recipients")
     kept_clicks, gone_clicks = split(clicks, F.col("link_id"), gone_links)
     kept_taps, gone_taps = split(taps, digits("mobile_number"), gone)
     kept_links.write.mode("errorifexists").parquet(table_path(target, "links"))

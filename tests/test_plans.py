@@ -6,6 +6,7 @@ from clicktrail.plans import clicks as C
 from clicktrail.plans import funnel as U
 from clicktrail.plans import ingest as I
 from clicktrail.plans import campaigns as P
+from clicktrail.plans import retention as R
 
 JOBS = {
     "click_summary": C.click_summary_job,
@@ -90,3 +91,19 @@ def test_long_pages_are_numbered_across_tasks(spark, monkeypatch):
     expected = paging.paginate(rows, [rows["id"].desc()], 3, 120).collect()
     monkeypatch.setattr(paging, "MOST_IN_ONE_TASK", 50)
     assert sorted(paging.paginate(rows, [rows["id"].desc()], 3, 120).collect()) == sorted(expected)
+
+
+#: Reports whose clicks meet their link, which may hold a large share of all clicks.
+BUSY_LINK_REPORTS = {
+    "purge_inactive_recipients": lambda spark, folder: R.purge_inactive_recipients_job(spark, folder, days=10),
+}
+
+
+@pytest.mark.parametrize("name", sorted(BUSY_LINK_REPORTS))
+def test_clicks_are_not_sorted_to_meet_their_link(spark, small_dir, name):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        plan = executed_plan(BUSY_LINK_REPORTS[name](spark, small_dir))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
