@@ -7,6 +7,7 @@ from clicktrail.plans import funnel as U
 from clicktrail.plans import ingest as I
 from clicktrail.plans import campaigns as P
 from clicktrail.plans import retention as R
+from clicktrail.sources.tables import read_tables
 
 JOBS = {
     "click_summary": C.click_summary_job,
@@ -93,8 +94,14 @@ def test_long_pages_are_numbered_across_tasks(spark, monkeypatch):
     assert sorted(paging.paginate(rows, [rows["id"].desc()], 3, 120).collect()) == sorted(expected)
 
 
+def click_detail_with_key(spark, folder):
+    links, clicks = read_tables(spark, folder, "links", "link_clicks")
+    return C.campaign_click_detail_with_key(links, clicks, button=C.busiest_button(links))
+
+
 #: Reports whose clicks meet their link, which may hold a large share of all clicks.
 BUSY_LINK_REPORTS = {
+    "rows of a page": click_detail_with_key,
     "purge_inactive_recipients": lambda spark, folder: R.purge_inactive_recipients_job(spark, folder, days=10),
 }
 
