@@ -3,6 +3,7 @@
 import pytest
 
 from clicktrail.plans import clicks as C
+from clicktrail.plans import exports as X
 from clicktrail.plans import funnel as U
 from clicktrail.plans import ingest as I
 from clicktrail.plans import campaigns as P
@@ -94,6 +95,11 @@ def test_long_pages_are_numbered_across_tasks(spark, monkeypatch):
     assert sorted(paging.paginate(rows, [rows["id"].desc()], 3, 120).collect()) == sorted(expected)
 
 
+def click_detail_rows(spark, folder):
+    links, clicks = read_tables(spark, folder, "links", "link_clicks")
+    return X.click_detail_rows(links, clicks, button=C.busiest_button(links))[0]
+
+
 def click_detail_with_key(spark, folder):
     links, clicks = read_tables(spark, folder, "links", "link_clicks")
     return C.campaign_click_detail_with_key(links, clicks, button=C.busiest_button(links))
@@ -102,6 +108,7 @@ def click_detail_with_key(spark, folder):
 #: Reports whose clicks meet their link, which may hold a large share of all clicks.
 BUSY_LINK_REPORTS = {
     "rows of a page": click_detail_with_key,
+    "rows of an export": click_detail_rows,
     "purge_inactive_recipients": lambda spark, folder: R.purge_inactive_recipients_job(spark, folder, days=10),
 }
 
