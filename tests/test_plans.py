@@ -109,6 +109,7 @@ def click_detail_with_key(spark, folder):
 BUSY_LINK_REPORTS = {
     "rows of a page": click_detail_with_key,
     "rows of an export": click_detail_rows,
+    "sheet": lambda spark, folder: X.export_click_detail_sheet_job(spark, folder, cap=5),
     "purge_inactive_recipients": lambda spark, folder: R.purge_inactive_recipients_job(spark, folder, days=10),
 }
 
