@@ -48,7 +48,8 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
         least = both.groupBy("id").agg(F.min("other").alias("least"))
         least = least.select("id", F.least("id", "least").alias("least"))
         large = both.where(F.col("other") > F.col("id")).join(least, "id")
-        large = large.select(F.col("other").alias("high"), F.col("least").alias("low")).distinct()
+        # dealt by one column, so that the next three steps need no shuffle of their own
+        large = large.select(F.col("other").alias("high"), F.col("least").alias("low")).repartition("high").distinct()
         lowest = large.groupBy("high").agg(F.min("low").alias("lowest"))
         rest = large.join(lowest, "high").where(F.col("low") > F.col("lowest")).select("low", "lowest")
         edges = stored(rest.union(lowest).toDF("high", "low").distinct(), "components")

@@ -111,12 +111,12 @@ def _dealt(large: DataFrame) -> DataFrame:
 
 
 def _by_largest_part(large: DataFrame, parts: DataFrame) -> DataFrame:
-    """``node, doc_id, part``: members of large nodes that hold several parts, under the name of the largest part."""
+    """``node, doc_id, part``: what lies outside the largest part of large nodes, under the name of that part."""
     named = large.select("node", "doc_id").join(parts, "doc_id")
     counted = named.groupBy("node", "part").agg(F.count("*").alias("count"))
     most = counted.groupBy("node").agg(F.max(F.struct("count", "part")).alias("most"), F.count("*").alias("parts"))
     most = most.where("parts > 1").select("node", F.col("most.part").alias("main"))
-    return named.join(most, "node").select(F.col("main").alias("node"), "doc_id", "part")
+    return named.join(most, "node").where("part != main").select(F.col("main").alias("node"), "doc_id", "part")
 
 
 def _cells(groups: DataFrame) -> DataFrame:
@@ -139,37 +139,44 @@ def _cells(groups: DataFrame) -> DataFrame:
     )
 
 
-def _links(sets: DataFrame, docs: DataFrame, size: int, likeness: float) -> DataFrame:
-    """``doc_id, other``: confirmed links, enough of them to connect what is linked."""
+def _merged(parts: DataFrame, links: DataFrame) -> DataFrame:
+    """``doc_id, part`` after links between parts; a part is named by its smallest document."""
+    if links.isEmpty():
+        return parts
+    components = connected_components(links, "part", "other").withColumnRenamed("id", "part")
+    merged = parts.join(components, "part", "left").select("doc_id", F.coalesce("component_id", "part").alias("part"))
+    return stored(merged, "near-duplicate-parts")
+
+
+def _parts(sets: DataFrame, docs: DataFrame, size: int, likeness: float) -> DataFrame:
+    """``doc_id, part``: the smallest document that confirmed links reach from each set."""
     parts = sets.select("doc_id", F.col("doc_id").alias("part"))
     nodes = stored(_nodes(sets, DEPTHS[0], range(FIRST_TREES)), "near-duplicate-nodes")
     nodes = nodes.join(stored(_once(nodes), "near-duplicate-nodes"), "node")
     small = nodes.where(F.col("size") <= NODE_ROWS).select("node", "doc_id")
     near = _likely(small.union(_dealt(nodes.where(F.col("size") > NODE_ROWS))), sets, parts, likeness, False)
     near = stored(near, "near-duplicate-groups")
-    links = stored(_confirmed(near.join(_once(near).select("node"), "node"), docs, size, likeness), "near-duplicate-links")
+    parts = _merged(parts, _confirmed(near.join(_once(near).select("node"), "node"), docs, size, likeness))
     waiting = sets
     for depth in DEPTHS:
-        components = connected_components(links, "doc_id", "other").withColumnRenamed("id", "doc_id")
-        parts = sets.select("doc_id").join(components, "doc_id", "left")
-        parts = stored(parts.select("doc_id", F.coalesce("component_id", "doc_id").alias("part")), "near-duplicate-parts")
         trees = range(FIRST_TREES if depth == DEPTHS[0] else 0, trees_needed(depth, likeness))
         nodes = stored(_nodes(waiting, depth, trees), "near-duplicate-nodes")
         nodes = nodes.join(stored(_once(nodes), "near-duplicate-nodes"), "node")
         near = _likely(nodes.where(F.col("size") <= NODE_ROWS).select("node", "doc_id"), sets, parts, likeness, True)
         near = near.union(_by_largest_part(nodes.where(F.col("size") > NODE_ROWS), parts))
         near = stored(near.distinct(), "near-duplicate-groups")
-        inside = F.count_if(F.col("part") == F.col("node"))
-        counts = near.groupBy("node").agg(inside.alias("insiders"), (F.count("*") - inside).alias("outsiders"))
-        groups = near.join(stored(counts, "near-duplicate-groups"), "node")
+        # many trees find the same outsiders, so the part itself joins them once, after that
+        insiders = parts.groupBy(F.col("part").alias("node")).agg(F.count("*").alias("insiders"))
+        counts = stored(near.groupBy("node").agg(F.count("*").alias("outsiders")).join(insiders, "node"), "near-duplicate-groups")
+        groups = near.union(parts.select(F.col("part").alias("node"), "doc_id", "part")).join(counts, "node")
         few = F.lit(depth == DEPTHS[-1]) | (F.col("outsiders") <= NODE_ROWS)
-        found = stored(_confirmed(_cells(groups.where(few)), docs, size, likeness), "near-duplicate-links")
-        links = links.union(found)
+        links = _confirmed(_cells(groups.where(few)), docs, size, likeness)
         many = groups.where(~few)
         if many.isEmpty():
-            break
+            return _merged(parts, links)
         waiting = sets.join(many.select("doc_id").distinct(), "doc_id")
-    return links
+        parts = _merged(parts, links)
+    return parts
 
 
 def connecting_links(parts: np.ndarray, alike: Callable[[int], np.ndarray]) -> tuple[list[tuple[int, int]], np.ndarray]:
@@ -196,8 +203,9 @@ def connecting_links(parts: np.ndarray, alike: Callable[[int], np.ndarray]) -> t
 def _likely(nodes: DataFrame, sets: DataFrame, parts: DataFrame, likeness: float, by_part: bool) -> DataFrame:
     """``node, doc_id, part``: within nodes, the groups of sets that their minwise tokens do not rule out.
 
-    Groups of a single part are left out.  A group is named by its largest part if ``by_part``,
-    so that what several trees find near a part comes together; else each has a name of its own.
+    Groups of a single part are left out.  If ``by_part``, a group is named by its largest part, so
+    that what several trees find near a part comes together, and that part's own members are left
+    out; else each group has a name of its own and all its members.
     """
     # four and a half standard deviations below the number of tokens that such sets share on average
     least = likeness * TOKENS - 4.5 * (TOKENS * likeness * (1 - likeness)) ** 0.5
@@ -218,6 +226,8 @@ def _likely(nodes: DataFrame, sets: DataFrame, parts: DataFrame, likeness: float
                     members = np.flatnonzero(group == g)
                     values, counts = np.unique(part[members], return_counts=True)
                     name = values[counts.argmax()] if by_part else names[a] ^ members[0]
+                    if by_part:
+                        members = members[part[members] != name]
                     found.append(np.stack([np.full(len(members), name), ids[a + members], part[members]]))
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found, axis=1)], schema=arrow)
 
@@ -254,22 +264,23 @@ def linked_sets(sets: list[np.ndarray], parts: np.ndarray, likeness: float) -> l
 
 
 def _confirmed(groups: DataFrame, docs: DataFrame, size: int, likeness: float) -> DataFrame:
-    """``doc_id, other``: links within groups, checked on the full sets; enough of them to connect what is linked."""
-    schema = "doc_id long, other long"
+    """``part, other``: parts linked within groups, checked on the full sets; enough links to connect what is linked."""
+    schema = "part long, other long"
     arrow = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(batch.column(c) for c in ("node", "doc_id", "part", "text"))))
+        rows = (row for batch in batches for row in zip(*(batch.column(c) for c in ("node", "part", "text"))))
         for _, members in groupby(rows, lambda row: row[0].as_py()):
             # only the sets are held, not the texts
-            ids, parts, sets = zip(*((i.as_py(), part.as_py(), shingles(text.as_py(), size)) for _, i, part, text in members))
+            parts, sets = zip(*((part.as_py(), shingles(text.as_py(), size)) for _, part, text in members))
             links = linked_sets(list(sets), np.array(parts), likeness)
             if links:
-                columns = zip(*((ids[i], ids[j]) for i, j in links))
+                columns = zip(*((parts[i], parts[j]) for i, j in links))
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], schema=arrow)
 
-    members = groups.join(docs, "doc_id").select("node", "doc_id", "part", "text")
-    return members.repartition("node").sortWithinPartitions("node").mapInArrow(run, schema)
+    # once stored, few members are known to be few, and only their texts are shuffled
+    members = stored(groups, "near-duplicate-groups").join(docs, "doc_id").select("node", "part", "text")
+    return stored(members.repartition("node").sortWithinPartitions("node").mapInArrow(run, schema), "near-duplicate-links")
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, likeness: float = 0.8) -> DataFrame:
@@ -289,11 +300,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, likeness: float = 0.8) -> Da
     first = stored(full.groupBy("n_shingles", "set_hash").agg(F.min("doc_id").alias("first")), "near-duplicate-sets")
     distinct = full.join(first.select(F.col("first").alias("doc_id")), "doc_id").select("doc_id", "tokens")
     distinct = stored(distinct, "near-duplicate-sets")
-    links = _links(distinct, docs, size, likeness)
-    components = connected_components(links, "doc_id", "other").withColumnRenamed("id", "first")
-    owner = sets.join(first, ["n_shingles", "set_hash"], "left").join(components, "first", "left")
+    parts = _parts(distinct, docs, size, likeness).withColumnRenamed("doc_id", "first")
+    owner = sets.join(first, ["n_shingles", "set_hash"], "left").join(parts, "first", "left")
     return owner.select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "first", "doc_id").alias("component_id")
+        "doc_id", "n_shingles", F.coalesce("part", "doc_id").alias("component_id")
     ).withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 

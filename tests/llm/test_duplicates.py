@@ -10,7 +10,7 @@ import pytest
 
 from clicktrail.llm.components import connected_components
 from clicktrail.llm.near_duplicates import linked_sets, near_duplicates
-from clicktrail.llm import text_repeats
+from clicktrail.llm import near_duplicates as groups_of_sets, text_repeats
 from clicktrail.llm.vector_duplicates import vector_duplicates
 
 
@@ -91,6 +91,16 @@ def test_near_copies_in_large_groups(spark):
         assert found.where("kept").count() == components
 
 
+def test_trees_report_only_what_lies_outside_a_group(spark):
+    """However many trees find one text near a large group, the group's own members are not repeated."""
+    tokens = bytearray(np.arange(groups_of_sets.TOKENS, dtype=np.uint64).tobytes())
+    sets = spark.createDataFrame([(i, tokens) for i in range(50)], "doc_id long, tokens binary")
+    parts = spark.createDataFrame([(i, 49 if i == 49 else 0) for i in range(50)], "doc_id long, part long")
+    nodes = spark.createDataFrame([(tree, i) for tree in range(6) for i in range(50)], "node long, doc_id long")
+    found = groups_of_sets._likely(nodes, sets, parts, 0.8, True).collect()
+    assert [tuple(r) for r in found] == [(0, 49, 49)] * 6
+
+
 @pytest.mark.parametrize("likeness", [0.5, 0.8])
 def test_linked_sets_connect_what_is_alike(likeness):
     rng = np.random.default_rng(9)
