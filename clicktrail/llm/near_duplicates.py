@@ -150,7 +150,7 @@ def _merged(parts: DataFrame, links: DataFrame) -> DataFrame:
 
 def _parts(sets: DataFrame, docs: DataFrame, size: int, likeness: float) -> DataFrame:
     """``doc_id, part``: the smallest document that confirmed links reach from each set."""
-    parts = sets.select("doc_id", F.col("doc_id").alias("part"))
+    parts = sets.select("doc_id").distinct().select("doc_id", F.col("doc_id").alias("part"))
     nodes = stored(_nodes(sets, DEPTHS[0], range(FIRST_TREES)), "near-duplicate-nodes")
     nodes = nodes.join(stored(_once(nodes), "near-duplicate-nodes"), "node")
     small = nodes.where(F.col("size") <= NODE_ROWS).select("node", "doc_id")

@@ -91,6 +91,12 @@ def test_near_copies_in_large_groups(spark):
         assert found.where("kept").count() == components
 
 
+def test_a_document_stored_twice_keeps_two_rows(spark):
+    rows = [(i, f"text {i} of its own words {i * i}") for i in (1, 1, 2, 3)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 2).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(1, 1), (1, 1), (2, 2), (3, 3)]
+
+
 def test_trees_report_only_what_lies_outside_a_group(spark):
     """However many trees find one text near a large group, the group's own members are not repeated."""
     tokens = bytearray(np.arange(groups_of_sets.TOKENS, dtype=np.uint64).tobytes())
