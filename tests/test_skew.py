@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicktrail.functions.text import like_pattern
+from clicktrail.operators import events
 from clicktrail.plans import clicks as C
+from clicktrail.plans import exports as X
 from clicktrail.plans import funnel as U
 from clicktrail.sources.tables import read_table
 from tests.oracle import assert_same_rows, plain_click_summary, sql_of
@@ -75,3 +77,29 @@ def test_funnel_under_skew_equals_a_plain_count(spark, skewed_dir):
         expected[button] = (len(own_taps), len(tappers), len(own_clicks), len(clickers), len(tappers - clickers))
     found = U.button_funnel_summary_job(spark, skewed_dir).collect()
     assert {r.button_name: tuple(r)[1:6] for r in found} == expected
+
+
+#: Reports that give a row for each click of a button's links.
+CLICK_ROWS = {
+    "export_click_detail": X.export_click_detail_job,
+}
+
+
+@pytest.mark.parametrize("name", sorted(CLICK_ROWS))
+def test_no_task_gathers_the_clicks_of_a_busy_link(spark, skewed_dir, monkeypatch, name):
+    links, clicks = (read_table(spark, skewed_dir, table) for table in ("links", "link_clicks"))
+    hot = clicks.groupBy("link_id").count().orderBy(F.col("count").desc()).first()
+    link = links.where(F.col("id") == hot.link_id).first()
+    monkeypatch.setattr(events, "BUSY_CLICKS", 100, raising=False)
+    small = ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize"]
+    for setting in small:
+        spark.conf.set(setting, "1k")
+    try:
+        rows = CLICK_ROWS[name](spark, skewed_dir, button=link.campaign_button_name)
+        own = rows.where(F.col("code" if "code" in rows.columns else "short_link").endswith(link.code))
+        by_task = [r["count"] for r in own.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for setting in small:
+            spark.conf.unset(setting)
+    assert sum(by_task) == clicks.where(F.col("link_id") == hot.link_id).select("id").distinct().count()
+    assert max(by_task) < sum(by_task) / 2
