@@ -79,9 +79,17 @@ def test_funnel_under_skew_equals_a_plain_count(spark, skewed_dir):
     assert {r.button_name: tuple(r)[1:6] for r in found} == expected
 
 
+def sheet_rows(spark, folder, button):
+    """What a sheet of the click detail is cut from."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(X, "sheet", lambda rows, *_: rows)
+        return X.export_click_detail_sheet_job(spark, folder, button=button)
+
+
 #: Reports that give a row for each click of a button's links.
 CLICK_ROWS = {
     "export_click_detail": X.export_click_detail_job,
+    "rows of a sheet": sheet_rows,
 }
 
 
