@@ -278,8 +278,9 @@ def _confirmed(groups: DataFrame, docs: DataFrame, size: int, likeness: float) -
                 columns = zip(*((parts[i], parts[j]) for i, j in links))
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], schema=arrow)
 
-    # once stored, few members are known to be few, and only their texts are shuffled
-    members = stored(groups, "near-duplicate-groups").join(docs, "doc_id").select("node", "part", "text")
+    # only the members' texts are shuffled: Spark drops the others first if the members' side has a comparison
+    members = stored(groups.withColumn("needed", F.lit(1)), "near-duplicate-groups").where("needed > 0")
+    members = members.join(docs, "doc_id").select("node", "part", "text")
     return stored(members.repartition("node").sortWithinPartitions("node").mapInArrow(run, schema), "near-duplicate-links")
 
 

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from clicktrail.llm.batches import read_documents, stored
 from clicktrail.llm.components import connected_components
 from clicktrail.llm.near_duplicates import linked_sets, near_duplicates
 from clicktrail.llm import near_duplicates as groups_of_sets, text_repeats
@@ -107,6 +108,29 @@ def test_trees_report_only_what_lies_outside_a_group(spark):
     assert [tuple(r) for r in found] == [(0, 49, 49)] * 6
 
 
+def test_texts_that_are_not_compared_are_not_shuffled(spark, tmp_path, monkeypatch):
+    """Texts without any likeness, made up for the test."""
+    rng = random.Random(4)
+    rows = [(i, " ".join(f"{rng.getrandbits(40):x}" for _ in range(150))) for i in range(2000)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    docs = read_documents(spark, str(tmp_path))
+    plans = []
+
+    def planned(df, purpose):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return stored(df, purpose)
+
+    monkeypatch.setattr(groups_of_sets, "stored", planned)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        groups = spark.createDataFrame([(1, 5, 5), (1, 6, 6)], "node long, doc_id long, part long")
+        assert groups_of_sets._confirmed(groups, docs, 5, 0.8).count() == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "might_contain" in plans[-1]
+
+
 @pytest.mark.parametrize("likeness", [0.5, 0.8])
 def test_linked_sets_connect_what_is_alike(likeness):
     rng = np.random.default_rng(9)
