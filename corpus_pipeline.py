@@ -59,14 +59,8 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that several documents share; documents with nothing left go."""
     start(spark)
-    left = remove_repeats(docs, PASSAGE_BYTES).where(F.length("kept") > 0)
-
-    # a removed run may begin or end inside a character, whose remaining bytes go too
-    @F.pandas_udf("string")
-    def as_text(kept):
-        return kept.map(lambda data: bytes(data).decode("utf-8", "ignore"))
-
-    left = left.select("doc_id", as_text("kept").alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+    left = remove_repeats(docs, PASSAGE_BYTES, whole_characters=True).where(F.length("kept") > 0)
+    left = left.select("doc_id", F.col("kept").cast("string").alias("text")).withColumn("n_chars", F.length("text").cast("long"))
     return docs.drop("text", "n_chars").join(left, "doc_id").select(docs.columns)
 
 

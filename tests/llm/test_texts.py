@@ -138,6 +138,15 @@ def test_pipeline_keeps_documents_without_any_known_language(spark, tmp_path):
     assert [(r.doc_id, r.lang) for r in found] == [(0, "und"), (1, "und")]
 
 
+def test_cut_passages_leave_whole_characters_with_one_python_worker_a_task(spark):
+    """The last bytes of é and ũ are equal, so the repeated passage begins inside them; made up for the test."""
+    passage = " ".join(f"w{i}" for i in range(100))
+    rows = [(1, f"start é{passage}", 0), (2, f"other ũ{passage}", 0), (3, "alone ß", 0)]
+    left = corpus_pipeline.without_repeats(spark, spark.createDataFrame(rows, "doc_id long, text string, n_chars long"), "")
+    assert {tuple(r) for r in left.collect()} == {(1, "start ", 6), (2, "other ", 6), (3, "alone ß", 7)}
+    assert "EvalPython" not in left._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_own_ids_beside_columns_of_any_name(spark):
     """Made-up rows: a repeated row, two texts under one id, and rows without an id."""
     rows = [(1, "a", 7), (1, "a", 7), (2, "b", 7), (2, "c", 8), (None, "x", 1), (None, "x", 1), (None, None, 1), (4, None, 0)]
