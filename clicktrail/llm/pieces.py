@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,12 @@ from clicktrail.llm.batches import map_batches, read_documents, text_column
 from clicktrail.llm.subwords import tokenizer_path
 
 _SPACE = "▁"
-_MOST = 250_000
+_MOST_WORDS = 1_000_000
+_MOST_PAIRS = 250_000
+_LETTER = re.compile("[a-zà-ÿ]")
+_MARKS = "\n!\"#$%&()*+,-./:;<=>?@[]^_{|}~"
 _NORMAL, _BYTE = 1, 6
+_SINGLE = (1,)
 
 
 class PieceTransducer:
@@ -44,31 +49,41 @@ class PieceTransducer:
         self._ranks = {p.piece: -p.score for p in model.pieces if p.type == _NORMAL}
         self._bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(model.pieces) if p.type == _BYTE}
         self._values = {i: value for value, i in self._bytes.items()}
-        self._longest = max(map(len, self._ids))
+        self._lengths = self._lengths_by_start()
         self._apart: dict[tuple[str, str], bool] = {}
         self._known: dict[str, bytes] = {}
+        spanned = any(re.search(f"[^{_SPACE}]{_SPACE}", piece) for piece in self._ids)
+        self._words = re.compile("(?s).+" if spanned else f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
         self._cut = re.compile(self._boundaries())
 
+    def _lengths_by_start(self) -> dict[str, tuple[int, ...]]:
+        """For the first two characters of longer pieces, the lengths of the pieces that start so, longest first."""
+        found: dict[str, set[int]] = {}
+        for piece in self._ids:
+            if len(piece) > 1:
+                found.setdefault(piece[:2], {1}).add(len(piece))
+        return {start: tuple(sorted(lengths, reverse=True)) for start, lengths in found.items()}
+
     def _boundaries(self) -> str:
-        """Places that no piece spans, so that both sides are encoded by themselves."""
-        places = [f"(?<=[^{_SPACE}])(?={_SPACE})", "(?<=[a-zà-ÿ])(?=[,.\n])"]
-        spanned = [re.compile(place) for place in places]
-        free = [place for place, span in zip(places, spanned) if not any(span.search(piece) for piece in self._ids)]
-        return "|".join(free) or r"(?!)"
+        """Places inside a word that no piece spans, so that both sides are encoded by themselves."""
+        after_letter = {piece[i + 1] for piece in self._ids for i in range(len(piece) - 1) if _LETTER.match(piece[i])}
+        free = "".join(mark for mark in _MARKS if mark not in after_letter)
+        return f"(?<={_LETTER.pattern})(?=[{re.escape(free)}])" if free else r"(?!)"
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
         if not text:
             return b""
-        if len(self._known) > _MOST:
+        if len(self._known) > _MOST_WORDS:
             self._known.clear()
-        found = []
-        for part in self._cut.split(self._prefix + text.replace(" ", _SPACE)):
-            ids = self._known.get(part)
-            if ids is None:
-                ids = self._known[part] = np.array(self._shortest(part), "<u4").tobytes()
-            found.append(ids)
-        return b"".join(found)
+        known, words = self._known, self._words.findall(self._prefix + text.replace(" ", _SPACE))
+        for word in set(words).difference(known):
+            parts = self._cut.split(word)
+            for part in set(parts).difference(known):
+                known[part] = array("I", self._shortest(part)).tobytes()
+            if len(parts) > 1:
+                known[word] = b"".join(map(known.__getitem__, parts))
+        return b"".join(map(known.__getitem__, words))
 
     def decode(self, ids: bytes) -> str:
         found = bytearray()
@@ -78,22 +93,26 @@ class PieceTransducer:
         return text.removeprefix(self._prefix).replace(_SPACE, " ")
 
     def _shortest(self, part: str) -> list[int]:
-        """Ids on the path without weight.  One such path leads to each place, so its last piece is enough."""
-        last: list[str] = [""] * (len(part) + 1)
-        ids, apart = self._ids, self._stay_apart
-        for end in range(1, len(part) + 1):
-            for begin in range(max(0, end - self._longest), end):
-                piece = part[begin:end]
-                if piece in ids and (not begin or apart(last[begin], piece)):
-                    last[end] = piece
+        """Ids on the path without weight, found by taking the longest piece that fits and going back where none does.
+
+        One such path leads to each place, so a place that it cannot leave is never tried again.
+        """
+        ids, lengths, known = self._ids, self._lengths, self._apart
+        path, begin, left = [], 0, set()
+        while begin < len(part):
+            for length in lengths.get(part[begin : begin + 2], _SINGLE):
+                piece, end = part[begin : begin + length], begin + length
+                if length > 1 and piece not in ids or end in left or end > len(part):
+                    continue
+                pair = (path[-1], piece) if path else None
+                if not pair or (known[pair] if pair in known else self._stay_apart(*pair)):
+                    path.append(piece)
+                    begin = end
                     break
             else:
-                last[end] = part[end - 1]
-        path, end = [], len(part)
-        while end:
-            path.append(last[end])
-            end -= len(last[end])
-        return [i for piece in reversed(path) for i in self._arc(piece)]
+                left.add(begin)
+                begin -= len(path.pop())
+        return [i for piece in path for i in self._arc(piece)]
 
     def _arc(self, piece: str) -> list[int]:
         return [self._ids[piece]] if piece in self._ids else [self._bytes[b] for b in piece.encode()]
@@ -102,7 +121,7 @@ class PieceTransducer:
         key = (left, right)
         known = self._apart.get(key)
         if known is None:
-            if len(self._apart) > _MOST:
+            if len(self._apart) > _MOST_PAIRS:
                 self._apart.clear()
             known = self._apart[key] = self._merged(left + right) == [left, right]
         return known

@@ -90,6 +90,20 @@ def test_pieces_equal_the_library(docs):
     assert [r.text for r in found] == [text or "" for text in ODD]
 
 
+def test_a_new_word_is_searched_by_pieces_not_by_characters():
+    """Long made-up words: few places are left by way of a piece that fits nowhere."""
+    import sentencepiece
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    encode, looked = pieces.PieceTransducer(path), []
+    lengths = encode._lengths
+    encode._lengths = type("Counted", (dict,), {"get": lambda self, *key: looked.append(1) or dict.get(self, *key)})(lengths)
+    text = "thersting undscheinkeit ciónmente, lynthordtion%%% " * 3 + "▁ a▁▁b  c\n\nd.e-f"
+    assert np.frombuffer(encode.encode(text), "<u4").tolist() == library.encode(text)
+    assert len(looked) < 60
+
+
 def test_empty_table(spark, docs, tmp_path):
     none = docs.limit(0)
     assert token_counts.token_counts(none, tokenizer_path("byte_bpe_50k.json")).count() == 0
