@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.llm.batches import map_batches, read_documents, text_column
+from clicktrail.llm.memory import forget
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -164,6 +165,7 @@ def predict_languages(docs: DataFrame, network: ByteNetwork) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(network)  # a few thousand weights
 
     def predict(batch):
+        forget()
         found, scores = [], []
         texts = batch.column("text").to_pylist()
         for i in range(0, len(texts), 64):
@@ -182,6 +184,7 @@ def with_languages(docs: DataFrame, network: ByteNetwork) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(network)  # a few thousand weights
 
     def name(batch):
+        forget()
         batch = batch.filter(pa.array([bool(_LETTER.search(text or "")) for text in batch.column("text").to_pylist()]))
         texts, found = batch.column("text").to_pylist(), []
         for i in range(0, len(texts), 64):

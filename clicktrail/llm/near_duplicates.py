@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 
 from clicktrail.llm.batches import map_batches, read_documents, stored, text_column, whole_groups
 from clicktrail.llm.components import connected_components
+from clicktrail.llm.memory import kept
 from clicktrail.llm.words import WordHashes, mixed, shingle_set
 
 TOKENS = 64
@@ -36,12 +37,11 @@ MISSED = 2e-5
 NODE_ROWS = 1000
 SHARED_MEMBERS = 8
 _FACTORS = mixed(np.arange(1, TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
-_HASHES = WordHashes()
 
 
 def shingles(text: str, size: int) -> np.ndarray:
     """Hashes of the distinct runs of ``size`` words; A-Z count as a-z, ASCII white space parts words."""
-    return shingle_set(_HASHES.of(text.encode().lower().split()), size)
+    return shingle_set(kept("word hashes", WordHashes).of(text.encode().lower().split()), size)
 
 
 def minwise_tokens(found: np.ndarray) -> np.ndarray:

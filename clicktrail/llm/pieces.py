@@ -18,6 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail.llm.batches import map_batches, read_documents, text_column
+from clicktrail.llm.memory import kept
 from clicktrail.llm.subwords import tokenizer_path
 
 _SPACE = "▁"
@@ -137,14 +138,9 @@ class PieceTransducer:
         return parts
 
 
-_MODELS: dict[str, PieceTransducer] = {}
-
-
 def transducer(path: str) -> PieceTransducer:
-    """The worker's transducer for ``path``, compiled once."""
-    if path not in _MODELS:
-        _MODELS[path] = PieceTransducer(path)
-    return _MODELS[path]
+    """The worker's transducer for ``path``, compiled once for all tasks that follow each other."""
+    return kept(path, lambda: PieceTransducer(path))
 
 
 def encode_pieces(docs: DataFrame, model: str) -> DataFrame:

@@ -13,6 +13,7 @@ import re
 from array import array
 from collections.abc import Iterable
 
+from clicktrail.llm.memory import kept
 
 _LETTER = "A-Za-zÀ-ÖØ-öø-ɏ"
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
@@ -116,11 +117,6 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b if b in printable else 256 + others.index(b)) for b in range(256)}
 
 
-_ENCODERS: dict[str, WordEncoder] = {}
-
-
 def encoder(path: str) -> WordEncoder:
-    """The worker's encoder for ``path``, loaded once."""
-    if path not in _ENCODERS:
-        _ENCODERS[path] = WordEncoder(path)
-    return _ENCODERS[path]
+    """The worker's encoder for ``path``, loaded once for all tasks that follow each other."""
+    return kept(path, lambda: WordEncoder(path))

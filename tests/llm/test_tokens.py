@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import weakref
 import zlib
 
 import numpy as np
 import pytest
 
 from clicktrail.llm import packing, pieces, token_counts, token_files
+from clicktrail.llm.near_duplicates import shingles
 from clicktrail.llm.subwords import encoder, tokenizer_path
 
 ODD = [
@@ -110,3 +112,11 @@ def test_empty_table(spark, docs, tmp_path):
     assert packing.pack(none, tokenizer_path("word_bpe_49k.json")).count() == 0
     token_files.write_token_files(none, tokenizer_path("byte_bpe_50k.json"), str(tmp_path / "none"))
     assert token_files.read_token_files(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_a_worker_keeps_an_encoder_only_until_another_operator_runs():
+    path = tokenizer_path("word_bpe_49k.json")
+    held = weakref.ref(encoder(path))
+    assert encoder(path) is held()
+    assert len(shingles("one two three", 2)) == 2
+    assert held() is None
